@@ -1,0 +1,40 @@
+"""Working folders under ``spark.checkpoint.dir``, the shared folder that the cluster names."""
+
+import tempfile
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path on shared storage that no other job uses."""
+    return f"{_shared_root(spark)}/duebook/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Store ``rows`` on shared storage and read them back.
+
+    This cuts the lineage in a way that outlives any executor, and lets several readers prune
+    columns from one computation.
+    """
+    spark = rows.sparkSession
+    path = new_folder(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(_SHARED_FOLDER_SETTING, None)
+    if configured:
+        return configured.rstrip("/")
+    if not spark.conf.get("spark.master").startswith("local"):
+        raise RuntimeError(f"set {_SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _single_machine_root()
+
+
+@cache
+def _single_machine_root() -> str:
+    return tempfile.mkdtemp(prefix="duebook-")
