@@ -15,7 +15,7 @@ type Job = Callable[..., DataFrame]
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every public function that returns a DataFrame given only ``spark`` and ``data_dir``."""
+    """Every public function that takes ``spark`` and ``data_dir`` and returns a DataFrame."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming, models)
@@ -31,9 +31,8 @@ def jobs() -> dict[str, Job]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
-    required = [name for name, item in signature.parameters.items() if item.default is item.empty]
     return (
         not function.__name__.startswith("_")
-        and required == ["spark", "data_dir"]
+        and list(signature.parameters)[:2] == ["spark", "data_dir"]
         and signature.return_annotation is DataFrame
     )

@@ -26,8 +26,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="duebook", description="Loan collections analytics.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder that holds the input tables")
         _add_job_options(command, job)
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
@@ -50,11 +50,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    readers = {int: int, date: date.fromisoformat, Policy: read_policy}
+    by_type = {
+        bool: {"action": "store_true"},
+        int: {"type": int},
+        date: {"type": date.fromisoformat},
+        Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
+        Policy: {"type": read_policy, "metavar": "JSON_FILE"},
+    }
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        flag = "--" + parameter.name.replace("_", "-")
-        if parameter.annotation is bool:
-            command.add_argument(flag, action="store_true")
-        else:
-            reader = readers.get(parameter.annotation, str)
-            command.add_argument(flag, type=reader, default=parameter.default)
+        command.add_argument(
+            "--" + parameter.name.replace("_", "-"),
+            required=parameter.default is parameter.empty,
+            default=parameter.default,
+            help="default: %(default)s" if parameter.annotation in (int, date) else None,
+            **by_type.get(parameter.annotation, {}),
+        )

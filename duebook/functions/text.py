@@ -63,9 +63,3 @@ def wording(narration: ColumnOrName) -> Column:
 def file_suffix(path: ColumnOrName) -> Column:
     """What follows the last dot of a path; empty if there is no dot."""
     return F.regexp_extract(path, r"\.([^.]*)\z", 1)
-
-
-def fingerprint(*columns: ColumnOrName) -> Column:
-    """A SHA-256 digest that stands in for wide values; null and empty text differ in it."""
-    cells = F.array(*[as_column(column).cast("string") for column in columns])
-    return F.unhex(F.sha2(F.to_json(cells), 256))

@@ -1,118 +1,144 @@
 """Ranking payments by how unlike their contract's other payments they are.
 
 Each contract has a profile of its amounts, modes and times of day. A payment is scored against the
-profile of all the contract's other payments, so it cannot vouch for itself. Profiles are shrunk
-toward the habits of the whole book, which is what a contract with little history is judged by.
-Every profile is a handful of sums, so the work is aggregations and joins however many payments
-one contract has.
+profile of the contract's other payments, so it cannot vouch for itself. Profiles are shrunk toward
+that of the whole book, which is all that a contract without history is judged by.
+
+A profile is a fixed set of sums. Learning is therefore one aggregation and scoring one join,
+however many payments a single contract has.
 """
 
+import math
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.conditions import fill_null, first_match
-from duebook.functions.numbers import MONEY_TOTAL
+from duebook.functions.numbers import MONEY_TOTAL, clamp
 from duebook.functions.text import is_auto_debit, tidy_mode
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import descending_ranks
 from duebook.operators.payments import all_receipts
+from duebook.sources.sinks import write_table
 from duebook.sources.tables import read_tables
-from duebook.sources.workspace import materialize
+from duebook.workspace import materialize, new_folder
 
-# The whole book's habits weigh as much as this many of a contract's own payments.
+# The whole book's profile weighs as much as this many of a contract's own payments.
 _PRIOR_PAYMENTS = 3
-# Amounts follow a Student's t on the log scale, whose heavy tails forgive a part-payment.
+# Modes other than the most common ones count as one rare mode.
+_COMMON_MODES = 6
+_DAY_PARTS = 4
+# Sizes are taken to follow a Student's t on the log scale, at least ten percent wide.
 _TAIL_DEGREES = 8
-# No contract is expected to be steadier than about ten percent.
 _LEAST_VARIANCE = 0.01
-_HOURS_PER_DAY_PART = 6
+# While learning, sizes are limited to this range, so that slips do not come to look usual.
+_USUAL_SIZES = (math.log(1 / 100), math.log(4))
 _SCORES_PER_RANK_BLOCK = 0.01
-_SURPRISES = ("amount", "mode", "timing")
+
+_RECEIPT = ("feed", "contract_id", "payment_ref", "posted_at", "payment_mode", "amount")
 
 
 def distinct_receipts(payments: DataFrame, hybrid: DataFrame, prior: DataFrame) -> DataFrame:
-    """Each receipt of either feed once across all extracts, with its contract's instalment."""
-    instalments = prior.filter(F.col("emi") > 0).groupBy("contract_id").agg(F.max("emi").alias("emi"))
+    """Each receipt of either feed once across all extracts, with its contract's ``emi``."""
+    instalments = (
+        prior.filter(F.col("emi") > 0).groupBy("contract_id").agg(F.max("emi").alias("emi"))
+    )
+    mode = F.when(is_auto_debit("payment_mode"), "auto debit").otherwise(tidy_mode("payment_mode"))
     receipts = (
         all_receipts(payments, hybrid)
         .filter(F.col("contract_id").isNotNull() & (F.col("worth") > 0))
-        .select(
-            "feed",
-            "contract_id",
-            "payment_ref",
-            "posted_at",
-            tidy_mode("payment_mode").alias("payment_mode"),
-            F.col("worth").cast(MONEY_TOTAL).alias("amount"),
-        )
+        .withColumns({"payment_mode": mode, "amount": F.col("worth").cast(MONEY_TOTAL)})
+        .select(*_RECEIPT)
         .distinct()
     )
     return lookup(receipts, instalments, ["contract_id"])
 
 
-def with_amount_surprise(scored: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Add the contract's ``usual_amount`` and the ``amount_surprise``, in nats, of missing it."""
-    # Sizes are measured against the instalment, or the book's typical payment without one.
-    anchor = F.coalesce(F.log("emi"), receipts.agg(F.avg(F.log("amount"))).scalar())
-    size = F.log("amount") - F.col("anchor")
-    sized = receipts.withColumn("anchor", anchor)
-    book_variance = sized.agg(F.avg(size * size)).scalar()
-    profiles = sized.groupBy("contract_id").agg(
-        (F.count("*") - 1).alias("others"),
-        F.sum(size).alias("size_sum"),
-        F.sum(size * size).alias("square_sum"),
-    )
-    weight = F.col("others") + _PRIOR_PAYMENTS
-    mean = (F.col("size_sum") - size) / weight
-    mean_square = (F.col("square_sum") - size * size + _PRIOR_PAYMENTS * book_variance) / weight
-    variance = F.greatest(mean_square - mean * mean, F.lit(_LEAST_VARIANCE))
-    surprise = (_TAIL_DEGREES + 1) / 2 * F.log1p((size - mean) ** 2 / variance / _TAIL_DEGREES)
-    return lookup(scored.withColumn("anchor", anchor), profiles, ["contract_id"]).withColumns(
-        {"usual_amount": F.exp(F.col("anchor") + mean), "amount_surprise": surprise}
+def describe_receipts(receipts: DataFrame) -> DataFrame:
+    """Add the ``size``, ``mode`` and ``timing`` that a profile is made of.
+
+    ``size`` is the logarithm of the amount in instalments, or in typical payments of the book if
+    there is no instalment. The other two are small numbers; ``timing`` is null without a time.
+    """
+    modes = receipts.groupBy("payment_mode").count().orderBy(F.desc("count"), "payment_mode")
+    common = F.lit([row.payment_mode for row in modes.head(_COMMON_MODES)]).cast("array<string>")
+    (typical,) = receipts.agg(F.round(F.avg(F.log("amount")), 6)).first()
+    return receipts.withColumns(
+        {
+            "size": F.log("amount") - fill_null(F.log("emi"), typical),
+            "mode": F.array_position(common, F.col("payment_mode")),
+            "timing": F.floor(F.hour("posted_at") * _DAY_PARTS / 24),
+        }
     )
 
 
-def with_habit_surprise(
-    scored: DataFrame, receipts: DataFrame, habit: Column, name: str
-) -> DataFrame:
-    """Add the surprise, in nats, of a payment's value of a ``habit`` with few possible values."""
-    own = receipts.groupBy("contract_id", habit.alias("habit")).agg(F.count("*").alias("alike"))
-    book_size = receipts.agg(F.count("*")).scalar()
-    book = own.groupBy("habit").agg(F.sum("alike").alias("book_alike"))
-    expected = _PRIOR_PAYMENTS * F.col("book_alike") / book_size
-    support = lookup(own, book, ["habit"]).select(
-        "contract_id", "habit", (F.col("alike") - 1 + expected).alias("support")
-    )
-    return (
-        lookup(scored.withColumn("habit", habit), support, ["contract_id", "habit"])
-        .withColumn(name, F.log((F.col("others") + _PRIOR_PAYMENTS) / F.col("support")))
-        .drop("habit", "support")
-    )
+def learn_profiles(described: DataFrame) -> DataFrame:
+    """Each contract's number of payments, and the sum of each of their traits."""
+    sums = [F.sum(trait).alias(name) for name, trait in _traits().items()]
+    return described.groupBy("contract_id").agg(F.count("*").alias("payments"), *sums)
 
 
-def score_receipts(receipts: DataFrame) -> DataFrame:
-    """Add the three surprises, their sum ``anomaly_score`` and the ``main_reason`` among them."""
-    mode = F.when(is_auto_debit("payment_mode"), "auto debit").otherwise(F.col("payment_mode"))
-    day_part = fill_null(F.floor(F.hour("posted_at") / _HOURS_PER_DAY_PART), -1)
-    scored = with_amount_surprise(receipts, receipts)
-    scored = with_habit_surprise(scored, receipts, mode, "mode_surprise")
-    scored = with_habit_surprise(scored, receipts, day_part, "timing_surprise")
-
-    surprises = {reason: F.col(f"{reason}_surprise") for reason in _SURPRISES}
-    greatest = F.greatest(*surprises.values())
-    main_reason = first_match([(value == greatest, reason) for reason, value in surprises.items()])
-    return scored.select(
-        *receipts.drop("emi").columns,
-        "usual_amount",
-        *surprises.values(),
-        F.round(sum(surprises.values()), 6).alias("anomaly_score"),
-        main_reason.alias("main_reason"),
+def score_receipts(described: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each receipt's three surprises in nats, their sum and the ``main_reason`` among them."""
+    traits = _traits()
+    book = profiles.agg(*[(F.sum(name) / F.sum("payments")).alias(name) for name in traits]).first()
+    weight = F.col("payments") - 1 + _PRIOR_PAYMENTS
+    usual = {
+        name: (F.col(name) - trait + _PRIOR_PAYMENTS * F.lit(book[name])) / weight
+        for name, trait in traits.items()
+    }
+    surprises = {
+        "amount": _size_surprise(usual),
+        "mode": _habit_surprise(usual, "mode", range(_COMMON_MODES + 1)),
+        "timing": _habit_surprise(usual, "timing", range(_DAY_PARTS)),
+    }
+    scores = [F.round(value, 4).alias(f"{reason}_surprise") for reason, value in surprises.items()]
+    scored = lookup(described, profiles, ["contract_id"]).select(*_RECEIPT, *scores)
+    by_reason = {reason: F.col(f"{reason}_surprise") for reason in surprises}
+    greatest = F.greatest(*by_reason.values())
+    main_reason = first_match([(value == greatest, reason) for reason, value in by_reason.items()])
+    return scored.withColumns(
+        {"anomaly_score": F.round(sum(by_reason.values()), 4), "main_reason": main_reason}
     )
 
 
-def payment_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_anomaly_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rank every receipt of both feeds for review, the least usual for its contract first."""
+    output_dir = output_dir or new_folder(spark, "anomalies")
     tables = read_tables(spark, data_dir, "payments", "hybrid_events", "prior_report")
-    receipts = materialize(distinct_receipts(*tables), "receipts")
-    scored = materialize(score_receipts(receipts), "anomaly-scores")
+    described = describe_receipts(materialize(distinct_receipts(*tables), "receipts"))
+    profiles = write_table(learn_profiles(described), f"{output_dir}/payment_profiles")
+    scored = write_table(score_receipts(described, profiles), f"{output_dir}/anomaly_scores")
     ranks = descending_ranks(scored, "anomaly_score", _SCORES_PER_RANK_BLOCK, "review_rank")
     return lookup(scored, ranks, ["anomaly_score"]).select("review_rank", *scored.columns)
+
+
+def _traits() -> dict[str, Column]:
+    """What a profile adds up: squared size above and below the instalment, and habit counts."""
+    smallest, largest = _USUAL_SIZES
+    habits = {"mode": _COMMON_MODES + 1, "timing": _DAY_PARTS}
+    return {
+        "spread_above": clamp("size", 0.0, largest) ** 2,
+        "spread_below": clamp("size", smallest, 0.0) ** 2,
+        **{
+            f"{habit}_{value}": F.col(habit).eqNullSafe(value).cast("int")
+            for habit, values in habits.items()
+            for value in range(values)
+        },
+    }
+
+
+def _size_surprise(usual: Mapping[str, Column]) -> Column:
+    """Small payments are common and overpayments are not, so each side has its own spread."""
+    size = F.col("size")
+    spread = F.when(size > 0, usual["spread_above"]).otherwise(usual["spread_below"])
+    variance = F.greatest(2 * spread, F.lit(_LEAST_VARIANCE))
+    return (_TAIL_DEGREES + 1) / 2 * F.log1p(size**2 / variance / _TAIL_DEGREES)
+
+
+def _habit_surprise(usual: Mapping[str, Column], habit: str, values: Sequence[int]) -> Column:
+    chances = [(F.col(habit) == value, usual[f"{habit}_{value}"]) for value in values]
+    return F.log(1 / first_match(chances, 1))

@@ -25,7 +25,7 @@ from duebook.operators.months import attach_next_bucket
 from duebook.operators.payments import payment_worth
 from duebook.operators.runs import LOAN_KEY, calendar_table, on_dates, run_dates_of
 from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
-from duebook.sources.workspace import materialize
+from duebook.workspace import materialize
 
 # The run from which a month ahead is forecast when the caller names none.
 DEFAULT_FORECAST_RUN = date(2024, 5, 24)

@@ -13,7 +13,7 @@ from duebook.models.features import loans_by_run, log_scale, with_bounces
 from duebook.models.training import model_path, save_and_reload
 from duebook.session import cached, concurrently
 from duebook.sources.tables import read_tables
-from duebook.sources.workspace import materialize
+from duebook.workspace import materialize
 
 PROFILE_FEATURES = ("log_emi", "log_peak_dpd", "late_share", "bounce_share")
 
@@ -64,7 +64,7 @@ def repayment_segments(
     """Divide loans into segments of like size and behaviour, to plan collection strategies."""
     prior, bounces = read_tables(spark, data_dir, "prior_report", "bounces")
     profiles = materialize(repayment_profiles(prior, bounces), "profiles")
-    if profiles.isEmpty():
+    if len(profiles.select(*PROFILE_FEATURES).distinct().head(2)) < 2:
         return profiles.withColumn("segment", F.lit(0))
     path = model_path(spark, output_dir, "repayment-segments")
     model = save_and_reload(fit_segments(profiles, segments), path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from duebook.session import cached
 from duebook.sources.storage import SharedPath
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 _RIDGE = 1e-5
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
-from duebook.sources.workspace import materialize
+from duebook.workspace import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

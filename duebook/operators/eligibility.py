@@ -13,21 +13,9 @@ from duebook.functions.conditions import first_match
 from duebook.functions.dates import days_between, parse_mixed_date
 from duebook.functions.numbers import MONEY, money_total
 from duebook.functions.text import is_auto_debit
-from duebook.operators.columns import (
-    ensure_column,
-    project_columns,
-    require_columns,
-    union_feeds,
-)
+from duebook.operators.columns import ensure_column, project_columns, require_columns, union_feeds
 from duebook.operators.joins import fan_out, lookup, mark_listed
-from duebook.operators.payments import (
-    HYBRID_FEED,
-    NORMAL_FEED,
-    PAYMENT_KEYS,
-    as_ledger,
-    candidate_payments,
-    screening_verdict,
-)
+from duebook.operators.payments import HYBRID_FEED, NORMAL_FEED, PAYMENT_KEYS, candidate_payments
 from duebook.operators.runs import LOAN_KEY
 from duebook.policy import STANDARD, Policy
 
@@ -62,13 +50,6 @@ def tag_ots(ledger: DataFrame, old_payments: DataFrame) -> DataFrame:
     return mark_listed(ledger, old_payments, ["feed", "payment_ref"], "is_ots")
 
 
-def tagged_ledger(
-    payments: DataFrame, hybrid: DataFrame, ots_normal: DataFrame, ots_hybrid: DataFrame
-) -> DataFrame:
-    """Every row of both feeds as a ledger line with ``is_ots``."""
-    return tag_ots(as_ledger(payments, hybrid), old_payment_keys(ots_normal, ots_hybrid))
-
-
 def filter_ots_tagged(ledger: DataFrame) -> DataFrame:
     """Keep the lines that :func:`tag_ots` tagged."""
     return ledger.filter(F.col("is_ots"))
@@ -120,13 +101,13 @@ def judge_payments(enriched: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return include_ots(exclude_pre_bounce(exclude_auto_debit(enriched, policy)))
 
 
-def verdict(policy: Policy = STANDARD) -> Column:
-    """The name of the rule that decided a judged line."""
+def verdict() -> Column:
+    """The name of the rule that decided a screened and judged line."""
     by_loan = first_match(
         [(F.col("exclusion").isNull(), COUNTED), (F.col("is_ots"), OTS_EXEMPT)],
         F.col("exclusion"),
     )
-    return F.coalesce(screening_verdict(policy), by_loan)
+    return F.coalesce("screened_out", by_loan)
 
 
 def filter_counted(ledger: DataFrame) -> DataFrame:

@@ -42,7 +42,9 @@ def in_adjacent_month(name: str, months: int) -> Column:
 def attach_next_bucket(loans: DataFrame, prior: DataFrame) -> DataFrame:
     """Add the ``next_bucket`` in which each dated loan opened the following month, if it did."""
     following = monthly_openings(prior).select(
-        "contract_id", F.add_months("month", -1).alias("month"), F.col("bucket").alias("next_bucket")
+        "contract_id",
+        F.add_months("month", -1).alias("month"),
+        F.col("bucket").alias("next_bucket"),
     )
     dated = loans.withColumn("month", month_start("run_date"))
     return lookup(dated, following, ["contract_id", "month"]).drop("month")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from duebook.functions.conditions import ColumnOrName
 from duebook.operators.joins import lookup
+from duebook.workspace import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+_POSITION = "_position"
 _TOP_SALTS = 256
 _BANDS_PER_DOUBLING = 128
 
@@ -19,14 +21,22 @@ def first_row(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     return rows.orderBy(*order).limit(1)
 
 
-def sort_evenly(stored_rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+def with_position(stored_rows: DataFrame) -> DataFrame:
+    """Note each row's place in its input for :func:`sort_evenly`, unless that is done already.
+
+    Pass rows read straight from files, whose places stay the same when a lost task is run again.
+    """
+    if _POSITION in stored_rows.columns:
+        return stored_rows
+    return stored_rows.withColumn(_POSITION, F.monotonically_increasing_id())
+
+
+def sort_evenly(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Sort a whole table so that a long stretch of equal keys still spreads over many tasks.
 
-    Ties are cut by input position. Pass rows read from files, whose positions stay the same when
-    a lost task is run again.
+    Ties are cut by position, so ``rows`` must come from files or from :func:`with_position`.
     """
-    positioned = stored_rows.withColumn("_position", F.monotonically_increasing_id())
-    return positioned.orderBy(*order, "_position").drop("_position")
+    return with_position(rows).orderBy(*order, _POSITION).drop(_POSITION)
 
 
 def top_per_group(
@@ -103,7 +113,7 @@ def exact_quantiles(
     )
     band_keys = [*groups, "_band"]
     targets = _bands_holding(banded.groupBy(*band_keys).count(), groups, points)
-    candidates = lookup(banded, targets, band_keys, "inner")
+    candidates = lookup(banded, materialize(targets, "quantile-bands"), band_keys, "inner")
     counts = candidates.groupBy(*groups, "_point", "_place", value).count()
     reached = F.sum("count").over(Window.partitionBy(*groups, "_point").orderBy(value))
     quantiles = [

@@ -23,6 +23,17 @@ RECEIPT_EVENT, BOUNCE_EVENT = "transaction", "bounce"
 INSTALMENT_PARTS = ("principal_paid", "interest_paid", "excess")
 MONEY_PARTS = (*INSTALMENT_PARTS, "charges_paid")
 
+# What the eligibility rules need of a ledger line.
+LINE_COLUMNS = (
+    "feed",
+    *LOAN_KEY,
+    "payment_ref",
+    "payment_mode",
+    "received_on",
+    "emi_amount",
+    "lpp_amount",
+)
+
 # The column that identifies a payment, and the one that dates its receipt, on each feed.
 PAYMENT_KEYS = {NORMAL_FEED: "transaction_id", HYBRID_FEED: "narration"}
 _RECEIPT_DATES = {NORMAL_FEED: "receipt_date", HYBRID_FEED: "event_date"}
@@ -89,10 +100,13 @@ def candidate_payments(
     return as_ledger(normal, filter_receipts(hybrid)).filter(F.col("contract_id").isNotNull())
 
 
-def screening_verdict(policy: Policy = STANDARD) -> Column:
-    """Why :func:`candidate_payments` leaves a ledger line out; null if it does not."""
+def screen_payments(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
+    """Add ``screened_out``: why :func:`candidate_payments` would drop the line, or null.
+
+    Call this before any join, so that long narrations need not be shuffled.
+    """
     normal = F.col("feed") == NORMAL_FEED
-    return first_match(
+    reason = first_match(
         [
             (~normal & ~holds(equals_ci("event_type", RECEIPT_EVENT)), "not_transaction"),
             (normal & ~holds(_from_run_month()), "out_of_month"),
@@ -101,6 +115,7 @@ def screening_verdict(policy: Policy = STANDARD) -> Column:
             (F.col("contract_id").isNull(), "no_contract"),
         ]
     )
+    return ledger.withColumn("screened_out", reason)
 
 
 def all_receipts(payments: DataFrame, hybrid: DataFrame) -> DataFrame:

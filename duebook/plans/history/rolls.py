@@ -32,7 +32,7 @@ STATES = range(LEFT_THE_BOOK, WORST_BUCKET + 1)
 def bucket_moves(prior: DataFrame, months: Sequence[date]) -> DataFrame:
     """Count the contracts that moved between each two buckets from one month to the next.
 
-    A month whose successor is not among ``months`` is skipped, or all its loans would seem to leave.
+    A month without a successor in ``months`` is skipped, or all its loans would seem to leave.
     """
     followed = [month for month in months if (month + timedelta(31)).replace(day=1) in months]
     return (

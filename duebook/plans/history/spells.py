@@ -81,7 +81,7 @@ def cure_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def entry_cohort_curves(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each monthly intake, counting the loans that have ever been over 30 or 90 days late."""
+    """Follow each monthly intake, counting the loans that were ever over 30 or 90 days late."""
     prior = read_table(spark, data_dir, "prior_report").dropna(subset=["contract_id"])
     latest_run = max(run_dates_of(prior), default=date.max)
     month = month_start("run_date")

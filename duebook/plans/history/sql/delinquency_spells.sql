@@ -11,8 +11,8 @@ spells AS (
   GROUP BY contract_id, stretch
 )
 SELECT spells.*,
-  CASE WHEN later.dpd <= 0 THEN 'cured' WHEN end_month = (SELECT max(month) FROM openings) THEN 'open'
-    ELSE 'left' END AS outcome
+  CASE WHEN later.dpd <= 0 THEN 'cured'
+    WHEN end_month = (SELECT max(month) FROM openings) THEN 'open' ELSE 'left' END AS outcome
 FROM spells
 LEFT JOIN openings later
   ON later.contract_id = spells.contract_id AND later.month = end_month + INTERVAL 1 MONTH

@@ -8,7 +8,7 @@ from duebook.sources.layouts import UPLOAD_FEEDS
 from duebook.sources.sinks import write_table
 from duebook.sources.tables import read_table
 from duebook.sources.uploads import UPLOAD_IDENTITY, judge_files
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 DELIVERY_KEY = ("feed", "run_date", "digest")
 

@@ -12,7 +12,7 @@ from duebook.sources.layouts import BOUNCES, UPLOAD_FEEDS
 from duebook.sources.tables import read_table
 from duebook.sources.uploads import decode_files
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 _FEED = "bounce"
 _COPY_KEY = ("run_date", "suffix", "digest")

@@ -20,7 +20,7 @@ from duebook.sources import layouts
 from duebook.sources.sinks import quarantine, write_table
 from duebook.sources.tables import read_table
 from duebook.sources.uploads import DecodedFiles, decode_files
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 ROW_IDENTITY = ("file_id", "row_no", "run_date")
 

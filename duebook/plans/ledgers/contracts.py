@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from duebook.errors import InputError
 from duebook.functions.conditions import holds
 from duebook.functions.numbers import MONEY
 from duebook.operators.columns import require_columns, union_feeds
@@ -14,7 +13,7 @@ from duebook.operators.runs import LOAN_KEY, date_array, on_dates, run_dates_of,
 from duebook.sources.sinks import quarantine
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 MASTER_SCHEMA = {
     "contract_id": "string",
@@ -114,11 +113,13 @@ def extended_history(history: DataFrame, prior: DataFrame, run_date: date) -> Da
     before, after = F.col("before"), F.col("after")
     is_candidate, label = F.isnull("version_no"), F.col("coll_cat")
 
-    extends_before = before.isNotNull() & before.valid_to.isNull() & before.coll_cat.eqNullSafe(label)
+    open_before = before.isNotNull() & before.valid_to.isNull()
+    extends_before = open_before & before.coll_cat.eqNullSafe(label)
     stays_open = is_candidate | (after.isNotNull() & after.coll_cat.eqNullSafe(label))
     return (
         union_feeds(history, candidates)
-        .withColumns({"before": F.lag(version).over(in_order), "after": F.lead(version).over(in_order)})
+        .withColumn("before", F.lag(version).over(in_order))
+        .withColumn("after", F.lead(version).over(in_order))
         .filter(~(is_candidate & extends_before))
         .withColumns(
             {
@@ -131,11 +132,10 @@ def extended_history(history: DataFrame, prior: DataFrame, run_date: date) -> Da
 
 
 def merge_run(history: VersionedTable, prior: DataFrame, run_date: date) -> None:
-    """Merge the next run into the stored history; merging a run again changes nothing."""
-    change, applied = run_date.isoformat(), history.changes()
-    if change not in applied and change < max(applied, default=""):
-        raise InputError(f"the bucket history is already past {run_date}")
-    history.merge(change, lambda stored: extended_history(stored, prior, run_date))
+    """Merge the next run into the stored history; a run that it already covers changes nothing."""
+    change = run_date.isoformat()
+    if change > max(history.changes(), default=""):
+        history.merge(change, lambda stored: extended_history(stored, prior, run_date))
 
 
 def bucket_history_versions(
@@ -152,10 +152,8 @@ def bucket_history_versions(
     run_dates = run_dates_of(prior)
     if (earlier := run_dates[:-1]) and not history.changes():
         history.append(earlier[-1].isoformat(), bucket_versions(prior, earlier))
-    stored_through = max(map(date.fromisoformat, history.changes()), default=date.min)
     for run_date in run_dates:
-        if run_date > stored_through:
-            merge_run(history, prior, run_date)
+        merge_run(history, prior, run_date)
     return history.read()
 
 

@@ -17,7 +17,7 @@ from duebook.sources.schemas import TABLE_SCHEMAS
 from duebook.sources.sinks import quarantine, write_table
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 _PAYMENT_COLUMNS = list(TABLE_SCHEMAS["payments"])
 

@@ -12,7 +12,7 @@ from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
 from duebook.sources.sinks import write_table
 from duebook.sources.tables import read_payment_feeds
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 TOTALS_SCHEMA = {"contract_id": "string", "emi_collected": MONEY, "lpp_collected": MONEY}
 

@@ -12,11 +12,11 @@ from duebook.operators.delinquency import (
     worst_par_row,
 )
 from duebook.operators.joins import lookup
-from duebook.operators.ordering import descending_ranks
+from duebook.operators.ordering import descending_ranks, with_position
 from duebook.operators.runs import LOAN_KEY
 from duebook.sources.sinks import write_table
 from duebook.sources.tables import read_table
-from duebook.sources.workspace import materialize, new_folder
+from duebook.workspace import materialize, new_folder
 
 AGEING_BANDS = ((1, 30), (31, 60), (61, 90), (91, 180))
 PERCENT_POINTS = (50, 75, 90, 95, 99)
@@ -39,13 +39,16 @@ def par_late_days_ranking(
     Ties share a rank and lines without late days share the last one. Ranks come from the counts
     of the distinct late days, so no task ever sees the whole feed.
     """
-    columns = [*LOAN_KEY, "total_late_days", "installment_amount"]
+    par = read_table(spark, data_dir, "par_lines")
     lateness = fill_null(F.col("total_late_days").cast("bigint"), _BELOW_ANY_DAY_COUNT)
-    lines = read_table(spark, data_dir, "par_lines").withColumn("lateness", lateness)
+    lines = par.withColumn("lateness", lateness)
     ranks = descending_ranks(lines, "lateness", _DAYS_PER_RANK_BLOCK, "late_rank")
-    ranked = materialize(lookup(lines, ranks, ["lateness"]).select("late_rank", *columns), "ranks")
+    ranked = lookup(with_position(lines), materialize(ranks, "ranks"), ["lateness"])
+    ordered = sort_by_late_days(ranked).select(
+        "late_rank", *LOAN_KEY, "total_late_days", "installment_amount"
+    )
     output_dir = output_dir or new_folder(spark, "ranking")
-    return write_table(sort_by_late_days(ranked), f"{output_dir}/late_days_ranking")
+    return write_table(ordered, f"{output_dir}/late_days_ranking")
 
 
 def overdue_ageing_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from duebook.operators.joins import distinct_keys, lookup, mark_listed
 from duebook.operators.matching import one_edit_matches
 from duebook.sources.sinks import quarantine
 from duebook.sources.tables import read_tables
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 MONTH_END_RUN = date(2024, 6, 30)
 
@@ -97,6 +97,6 @@ def override_date_validation(
     quarantine(unreadable, output_dir, "unreadable_sheet_dates")
     if strict and (example := unreadable.first()):
         raise UnreadableDatesError(
-            f"{example.sheet} has dates such as {example.raw_date!r}; all are listed in {output_dir}"
+            f"{example.sheet} has dates such as {example.raw_date!r}; see {output_dir}/quarantine"
         )
     return judged

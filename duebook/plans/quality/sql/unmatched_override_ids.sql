@@ -1,5 +1,6 @@
-WITH known AS (SELECT DISTINCT contract_id AS known_id FROM prior_report WHERE contract_id IS NOT NULL),
-typed AS (
+WITH known AS (
+  SELECT DISTINCT contract_id AS known_id FROM prior_report WHERE contract_id IS NOT NULL
+), typed AS (
   SELECT contract_id AS typed_id, upper(trim(contract_id, ' ')) AS cleaned, count(*) AS entries
   FROM (SELECT contract_id FROM manual_overrides UNION ALL SELECT contract_id FROM cih_removals)
   WHERE contract_id IS NOT NULL AND contract_id NOT IN (SELECT known_id FROM known)

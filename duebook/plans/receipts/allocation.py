@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from duebook.functions.conditions import first_match
 from duebook.functions.numbers import MONEY, MONEY_TOTAL, clamp, money_total
-from duebook.functions.text import fingerprint
 from duebook.operators.components import connected_components
 from duebook.operators.joins import keep_listed, lookup
 from duebook.operators.payments import instalment_worth, payment_worth
@@ -35,7 +34,7 @@ def suspense_reallocation(
     parked = (
         payments.filter(F.col("contract_id") == policy.suspense_contract)
         .withColumn("mentioned", mentioned_contracts("narration", policy))
-        .withColumn("hint", fingerprint("mentioned"))
+        .withColumn("hint", F.sha2(F.array_join("mentioned", ","), 256))
     )
     mentions = parked.select("run_date", "hint", F.explode("mentioned").alias("contract_id"))
     known = (

@@ -20,22 +20,26 @@ from duebook.operators.eligibility import (
     enrich_payments_weighted,
     filter_ots_tagged,
     judge_payments,
-    tagged_ledger,
+    old_payment_keys,
+    tag_ots,
     verdict,
     weighted,
 )
-from duebook.operators.payments import INSTALMENT_PARTS, as_ledger
+from duebook.operators.payments import INSTALMENT_PARTS, as_ledger, screen_payments
 from duebook.operators.runs import LOAN_KEY
 from duebook.policy import STANDARD, Policy
 from duebook.sources.sinks import write_table
 from duebook.sources.tables import read_payment_feeds, read_table, read_tables
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 
 def ots_tagged_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows of either payment feed that its old-payment list names."""
-    feeds = read_tables(spark, data_dir, "payments", "hybrid_events", "ots_normal", "ots_hybrid")
-    return filter_ots_tagged(tagged_ledger(*feeds)).select(
+    payments, hybrid, *lists = read_tables(
+        spark, data_dir, "payments", "hybrid_events", "ots_normal", "ots_hybrid"
+    )
+    tagged = tag_ots(as_ledger(payments, hybrid), old_payment_keys(*lists))
+    return filter_ots_tagged(tagged).select(
         "feed",
         *LOAN_KEY,
         F.col("payment_ref").alias("ots_key"),
@@ -50,9 +54,9 @@ def payment_eligibility(
 ) -> DataFrame:
     """Keep an audit table that names, for every payment, the rule that decided if it counts."""
     feeds = read_payment_feeds(spark, data_dir)
-    judged = judge_payments(enrich_payments(_tagged(feeds), feeds.prior_report), policy)
-    verdicts = judged.select(
-        "feed", *LOAN_KEY, "payment_ref", "emi_amount", "lpp_amount", verdict(policy).alias("verdict")
+    enriched = enrich_payments(_screened_lines(feeds, policy), feeds.prior_report)
+    verdicts = judge_payments(enriched, policy).select(
+        "feed", *LOAN_KEY, "payment_ref", "emi_amount", "lpp_amount", verdict().alias("verdict")
     )
     output_dir = output_dir or new_folder(spark, "eligibility")
     return write_table(verdicts, f"{output_dir}/payment_verdicts", ["run_date"])
@@ -79,9 +83,10 @@ def exclusion_waterfall(spark: SparkSession, data_dir: str, policy: Policy = STA
         return money_total("money", rows)
 
     outcome = F.col("verdict")
+    enriched = enrich_payments_weighted(_screened_lines(feeds, policy), feeds.prior_report)
     judged = (
-        judge_payments(enrich_payments_weighted(_tagged(feeds), feeds.prior_report), policy)
-        .groupBy(*keys, verdict(policy).alias("verdict"))
+        judge_payments(enriched, policy)
+        .groupBy(*keys, verdict().alias("verdict"))
         .agg(F.sum(weighted("emi_amount")).alias("money"))
         .groupBy(*keys)
         .agg(
@@ -154,5 +159,6 @@ def collection_efficiency(
     )
 
 
-def _tagged(feeds: PaymentFeeds) -> DataFrame:
-    return tagged_ledger(feeds.payments, feeds.hybrid_events, feeds.ots_normal, feeds.ots_hybrid)
+def _screened_lines(feeds: PaymentFeeds, policy: Policy) -> DataFrame:
+    ledger = screen_payments(as_ledger(feeds.payments, feeds.hybrid_events), policy)
+    return tag_ots(ledger, old_payment_keys(feeds.ots_normal, feeds.ots_hybrid))

@@ -14,6 +14,7 @@ from duebook.operators.ordering import exact_quantiles
 from duebook.operators.payments import NORMAL_FEED, all_receipts, payment_worth
 from duebook.policy import STANDARD, Policy
 from duebook.sources.tables import read_table, read_tables
+from duebook.workspace import materialize
 
 WEEK_DAYS = 7
 
@@ -76,7 +77,8 @@ def payment_outliers(spark: SparkSession, data_dir: str, fence_ranges: int = 3)
     fence = F.col("q3") + fence_ranges * (F.col("q3") - F.col("q1"))
     quartiles = exact_quantiles(positive, group, "amount", points)
     fences = quartiles.select(*group, fence.cast(MONEY_TOTAL).alias("upper_fence"))
-    return lookup(positive, fences, group, "inner").filter(F.col("amount") > F.col("upper_fence"))
+    fenced = lookup(positive, materialize(fences, "fences"), group, "inner")
+    return fenced.filter(F.col("amount") > F.col("upper_fence"))
 
 
 def approx_paying_contracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from duebook.functions.conditions import fill_null, first_match
 from duebook.functions.dates import days_between, parse_mixed_date, same_month
 from duebook.functions.numbers import MONEY, MONEY_TOTAL, money_total
 from duebook.functions.text import normalize_id, says_yes
-from duebook.operators.joins import lookup
+from duebook.operators.joins import keep_listed, lookup
 from duebook.operators.payments import all_receipts, filter_receipts, payment_worth
 from duebook.operators.runs import LOAN_KEY
 from duebook.policy import STANDARD, Policy
@@ -42,8 +42,16 @@ def cash_notice_reconciliation(
         F.col("posted_at").cast("date").alias("day"),
     )
     amount_key = [*LOAN_KEY, "notice_amount"]
-    exact_days = postings.groupBy(*amount_key).agg(F.collect_set("day").alias("exact_days"))
-    any_days = postings.groupBy(*LOAN_KEY).agg(F.collect_set("day").alias("any_days"))
+    exact_days = (
+        keep_listed(postings, announced, LOAN_KEY)
+        .groupBy(*amount_key)
+        .agg(F.collect_set("day").alias("exact_days"))
+    )
+    any_days = (
+        exact_days.select(*LOAN_KEY, F.explode_outer("exact_days").alias("day"))
+        .groupBy(*LOAN_KEY)
+        .agg(F.collect_set("day").alias("any_days"))
+    )
 
     def in_time(day: Column) -> Column:
         return days_between(day, "transaction_date").between(0, policy.cash_posting_days)
@@ -73,8 +81,9 @@ def bounce_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("contract_id").isNotNull() & same_month("bounced_date", "run_date"))
         .distinct()
     )
+    feeds = [keep_listed(feed, bounces, LOAN_KEY).distinct() for feed in (payments, hybrid)]
     days = (
-        all_receipts(payments.distinct(), hybrid.distinct())
+        all_receipts(*feeds)
         .filter(F.col("worth") > 0)
         .groupBy(*LOAN_KEY, "received_on")
         .agg(F.count("*").alias("receipts"), F.sum("worth").alias("worth"))

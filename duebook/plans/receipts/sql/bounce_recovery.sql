@@ -8,7 +8,8 @@ WITH bounced AS (
   SELECT run_date, contract_id, {{mixed_date event_date}}, amount
   FROM (SELECT DISTINCT * FROM hybrid_events WHERE lower(event_type) = 'transaction')
 )
-SELECT bounced.*, min(day) AS first_receipt_date, min(day - bounced_date)::INTEGER AS days_to_recover,
+SELECT bounced.*, min(day) AS first_receipt_date,
+  min(day - bounced_date)::INTEGER AS days_to_recover,
   count(day) AS receipts, coalesce(sum(worth), 0)::DECIMAL(28, 2) AS recovered
 FROM bounced
 LEFT JOIN receipts ON receipts.run_date = bounced.run_date

@@ -14,7 +14,8 @@ SELECT run_date, contract_id, transaction_date, notice_amount,
     WHEN posting_count > 0 THEN 'other_amount' ELSE 'missing' END AS status,
   posted_on
 FROM (
-  SELECT notices.*, count(day) AS posting_count, min(day) FILTER (worth = notice_amount) AS posted_on
+  SELECT notices.*, count(day) AS posting_count,
+    min(day) FILTER (worth = notice_amount) AS posted_on
   FROM notices
   LEFT JOIN postings ON postings.run_date = notices.run_date
     AND postings.contract_id = notices.contract_id

@@ -8,7 +8,8 @@ WITH RECURSIVE lines AS (
 ), reachable (contract_id, reached_id) AS (
   SELECT contract_id, contract_id FROM links
   UNION
-  SELECT reachable.contract_id, linked_id FROM reachable JOIN links ON links.contract_id = reached_id
+  SELECT reachable.contract_id, linked_id
+  FROM reachable JOIN links ON links.contract_id = reached_id
 )
 SELECT contract_id, group_id, count(*) OVER same_group AS group_size,
   coalesce(sum(exposure) OVER same_group, 0)::DECIMAL(28, 2) AS group_pos

@@ -12,11 +12,11 @@ from duebook.operators.columns import union_feeds
 from duebook.operators.eligibility import TOTAL_COLUMNS
 from duebook.operators.runs import date_array, on_dates, run_dates_of
 from duebook.plans.reporting.publishing import publish_report, published_reports, withdraw_report
-from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
+from duebook.policy import STANDARD, Policy
 from duebook.sources.manifest import listed_dates
 from duebook.sources.storage import SharedPath
 from duebook.sources.tables import read_payment_feeds, read_status_feeds, read_table
-from duebook.sources.workspace import materialize, new_folder
+from duebook.workspace import materialize, new_folder
 
 DATES_PER_PASS = 8
 

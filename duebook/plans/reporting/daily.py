@@ -15,7 +15,7 @@ from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
 from duebook.session import concurrently
 from duebook.sources.landing import read_landed_feeds
 from duebook.sources.tables import read_payment_feeds, read_status_feeds, read_tables
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 
 def daily_report(

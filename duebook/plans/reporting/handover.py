@@ -23,7 +23,7 @@ from duebook.sources.files import read_csv
 from duebook.sources.schemas import TABLE_SCHEMAS, ddl
 from duebook.sources.sinks import write_csv, write_report_partition
 from duebook.sources.tables import read_status_feeds
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 # An exported file stays small enough to open in a spreadsheet.
 ROWS_PER_FILE = 1_000_000

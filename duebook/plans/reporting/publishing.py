@@ -12,6 +12,7 @@ from duebook.operators.delinquency import without_opening_dpd
 from duebook.operators.eligibility import PaymentFeeds
 from duebook.policy import STANDARD, Policy
 from duebook.session import concurrently
+from duebook.sources.schemas import empty_table
 from duebook.sources.sinks import quarantine, read_stored, replace_dates, write_report_partition
 
 
@@ -34,7 +35,7 @@ def publish_report(
 
 def withdraw_report(spark: SparkSession, output_dir: str, run_date: date) -> None:
     """Republish one run as an empty report."""
-    nothing = published_reports(spark, output_dir).limit(0)
+    nothing = empty_table(spark, report.REPORT_SCHEMA)
     write_report_partition(nothing, _report_path(output_dir), run_date)
 
 

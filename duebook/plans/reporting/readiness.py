@@ -15,7 +15,7 @@ from duebook.session import concurrently
 from duebook.sources.manifest import listed_dates, winning_entries
 from duebook.sources.sinks import replace_dates, write_table
 from duebook.sources.tables import read_tables
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 PUBLISHED, REFUSED = "published", "refused"
 

@@ -5,11 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from duebook.functions.dates import days_between
 from duebook.operators import eligibility, payments
 from duebook.operators.joins import distinct_keys
-from duebook.operators.runs import LOAN_KEY
 from duebook.sources.tables import read_payment_feeds, read_table, read_tables
 
-_LINE = ("feed", *LOAN_KEY, "payment_ref", "payment_mode", "received_on", "emi_amount", "lpp_amount")
-
 
 def payments_from_run_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """The normal payments dated in the month of their run or later."""
@@ -29,7 +26,7 @@ def payments_without_relief(spark: SparkSession, data_dir: str) -> DataFrame:
 def ledger_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of both feeds, with its money split into instalment and charges."""
     feeds = read_tables(spark, data_dir, "payments", "hybrid_events")
-    return payments.as_ledger(*feeds).select(*_LINE)
+    return payments.as_ledger(*feeds).select(*payments.LINE_COLUMNS)
 
 
 def old_payment_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +38,7 @@ def old_payment_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def lines_with_old_payment_tag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidate lines, saying of each whether an old-payment list names it."""
     feeds = read_tables(spark, data_dir, "payments", "hybrid_events")
-    candidates = payments.candidate_payments(*feeds).select(*_LINE)
+    candidates = payments.candidate_payments(*feeds).select(*payments.LINE_COLUMNS)
     return eligibility.tag_ots(candidates, old_payment_list(spark, data_dir))
 
 

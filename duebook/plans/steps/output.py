@@ -14,7 +14,7 @@ from duebook.policy import DEFAULT_RUN_DATE
 from duebook.sources.sinks import read_stored, replace_dates, write_report_partition
 from duebook.sources.storage import SharedPath
 from duebook.sources.tables import read_payment_feeds, read_status_feeds, read_table
-from duebook.sources.workspace import new_folder
+from duebook.workspace import new_folder
 
 
 def final_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

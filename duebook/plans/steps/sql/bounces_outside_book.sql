@@ -1 +1,2 @@
-SELECT run_date, contract_id FROM {{marked_bounces}} ANTI JOIN {{book}} USING (run_date, contract_id)
+SELECT run_date, contract_id
+FROM {{marked_bounces}} ANTI JOIN {{book}} USING (run_date, contract_id)

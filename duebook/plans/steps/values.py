@@ -45,7 +45,7 @@ def auto_debit_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment labelled by its mode, unless it is parked in suspense or, above all, reversed."""
+    """Each payment labelled by its mode, unless it is in suspense or, above all, reversed."""
     rules = [
         (F.col("contract_id") == STANDARD.suspense_contract, "suspense"),
         (payment_worth() < 0, "reversal"),

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Recording the Python call site of every column doubles the time it takes to build a plan.
+_DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _MAX_CONCURRENT_ACTIONS = 16
 
@@ -15,7 +17,7 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session; whatever is not given here is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("duebook").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("duebook").config(map={**_DEFAULTS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     allow_skew_splitting(spark)
     return spark

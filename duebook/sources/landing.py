@@ -24,7 +24,7 @@ from duebook.sources.files import scan_by_extension, scan_control_table
 from duebook.sources.manifest import resolve_manifest
 from duebook.sources.storage import SharedPath
 from duebook.sources.tables import PAYMENT_TABLES, STATUS_TABLES
-from duebook.sources.workspace import materialize
+from duebook.workspace import materialize
 
 # For each dated table, the manifest column that holds its path and the layout of its files.
 DATED_FEEDS = {
@@ -63,7 +63,8 @@ def read_landed_feeds(
         tables[name] = derive_columns(tables[name], {"run_date": run_date})
     tables["cih_removals"] = tables[REMOVAL_SHEET]
     tables["manual_overrides"] = union_feeds(
-        *[derive_columns(tables[name], {"sheet": name}) for name in (RESOLVE_SHEET, UNRESOLVE_SHEET)]
+        derive_columns(tables[RESOLVE_SHEET], {"sheet": RESOLVE_SHEET}),
+        derive_columns(tables[UNRESOLVE_SHEET], {"sheet": UNRESOLVE_SHEET}),
     )
     return (
         StatusFeeds([run_date], **{name: tables[name] for name in STATUS_TABLES}),

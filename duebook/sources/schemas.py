@@ -6,6 +6,8 @@ by the operators that use them.
 
 from collections.abc import Mapping
 
+from pyspark.sql import DataFrame, SparkSession
+
 from duebook.functions.numbers import MONEY
 
 type Schema = Mapping[str, str]
@@ -110,3 +112,9 @@ TABLE_SCHEMAS: Mapping[str, Schema] = {
 def ddl(schema: Schema) -> str:
     """A schema as the DDL text that Spark's readers take."""
     return ", ".join(f"`{name}` {dtype}" for name, dtype in schema.items())
+
+
+def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
+    """A table without rows, which the optimizer folds out of any plan that uses it."""
+    nulls = [f"CAST(NULL AS {dtype}) AS `{name}`" for name, dtype in schema.items()]
+    return spark.range(1).selectExpr(*nulls).limit(0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.operators.runs import on_dates
-from duebook.sources.schemas import Schema, ddl
+from duebook.sources.schemas import Schema, ddl, empty_table
 from duebook.sources.storage import SharedPath
 
 # Standard CSV: a header row, doubled quotes, and spaces kept as they are.
@@ -21,7 +21,9 @@ CSV_DIALECT = {
 
 
 def read_stored(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read a written table, which may be empty, with its columns in ``schema`` order."""
+    """Read a table with its columns in ``schema`` order; one not yet written has no rows."""
+    if not SharedPath(spark, path).exists():
+        return empty_table(spark, schema)
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 

@@ -20,7 +20,7 @@ from duebook.operators.columns import require_columns, union_feeds
 from duebook.operators.joins import lookup
 from duebook.sources import decoding
 from duebook.sources.layouts import Feed
-from duebook.sources.workspace import materialize
+from duebook.workspace import materialize
 
 UNKNOWN_FEED, BAD_SUFFIX = "unknown_feed", "bad_suffix"
 UPLOAD_IDENTITY = ("file_id", "run_date", "feed", "file_path")

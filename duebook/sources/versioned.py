@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from duebook.functions.conditions import fill_null
-from duebook.sources.schemas import Schema, ddl
+from duebook.sources.schemas import Schema, ddl, empty_table
 from duebook.sources.storage import SharedPath
 
 type Combine = Callable[[DataFrame], DataFrame]
@@ -79,8 +78,7 @@ class VersionedTable:
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
-            nulls = [f"CAST(NULL AS {dtype}) AS {name}" for name, dtype in self.schema.items()]
-            return self.spark.range(1).selectExpr(*nulls).limit(0)
+            return empty_table(self.spark, self.schema)
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 

@@ -14,13 +14,13 @@ from duebook.operators.delinquency import days_late
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import running_total
 from duebook.operators.payments import instalment_worth
-from duebook.operators.runs import LOAN_KEY
+from duebook.operators.runs import LOAN_KEY, on_dates, run_dates_of
 from duebook.policy import STANDARD, Policy
 from duebook.session import cached
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import new_folder
 from duebook.streaming.runner import catch_up, rederive_changed_keys, stream_table
+from duebook.workspace import new_folder
 
 _LOAN_SCHEMA = {"run_date": "date", "contract_id": "string"}
 _DPD_SCHEMA = {
@@ -31,7 +31,12 @@ _DPD_SCHEMA = {
     "peak_dpd": "int",
 }
 _INSTANT_SCHEMA = {**_LOAN_SCHEMA, "emi": MONEY, "posted_at": "timestamp_ntz", "worth": MONEY_TOTAL}
-_ALERT_SCHEMA = {**_LOAN_SCHEMA, "emi": MONEY, "met_at": "timestamp_ntz", "paid_by_then": MONEY_TOTAL}
+_ALERT_SCHEMA = {
+    **_LOAN_SCHEMA,
+    "emi": MONEY,
+    "met_at": "timestamp_ntz",
+    "paid_by_then": MONEY_TOTAL,
+}
 _CASH_DAY_SCHEMA = {
     "transaction_id": "string",
     "day": "date",
@@ -86,12 +91,17 @@ def first_met(instants: DataFrame) -> DataFrame:
 def keep_instalment_alerts(payments: DataFrame, prior: DataFrame, output_dir: str) -> DataFrame:
     """Keep an alert for each loan whose instalment is met; a late reversal can withdraw one."""
     spark = payments.sparkSession
-    instalments = prior.filter(F.col("emi") > 0).groupBy(*LOAN_KEY).agg(F.max("emi").alias("emi"))
     this_month = payments.filter(same_month("posted_at", "run_date")).select(
         *LOAN_KEY, "posted_at", instalment_worth().alias("worth")
     )
 
     def by_instant(batch: DataFrame) -> DataFrame:
+        instalments = (
+            on_dates(prior, run_dates_of(batch))
+            .filter(F.col("emi") > 0)
+            .groupBy(*LOAN_KEY)
+            .agg(F.max("emi").alias("emi"))
+        )
         netted = batch.groupBy(*LOAN_KEY, "posted_at").agg(F.sum("worth").alias("worth"))
         return lookup(netted, instalments, LOAN_KEY, "inner")
 
@@ -117,11 +127,11 @@ def fold_cash_days(days: DataFrame) -> DataFrame:
     return days.groupBy("transaction_id", "day").agg(announced, *earliest)
 
 
-def confirm_cash_days(days: DataFrame, posting_days: int) -> DataFrame:
-    """Move each announced day's ``confirmed_at`` up to the first booking within its allowance."""
-    allowance = (
-        Window.partitionBy("transaction_id").orderBy(F.unix_date("day")).rangeBetween(0, posting_days)
-    )
+def confirm_cash_days(stored: DataFrame, news: DataFrame, posting_days: int) -> DataFrame:
+    """Fold in new days, and confirm each announced one by the first booking in its allowance."""
+    days = fold_cash_days(union_feeds(stored, news))
+    by_day = Window.partitionBy("transaction_id").orderBy(F.unix_date("day"))
+    allowance = by_day.rangeBetween(0, posting_days)
     confirmed_at = F.least("confirmed_at", F.min("first_posted_at").over(allowance))
     return days.withColumn("confirmed_at", F.when(F.col("announced"), confirmed_at))
 
@@ -151,11 +161,7 @@ def keep_cash_confirmations(
             shift = F.explode(F.sequence(F.lit(-allowed), F.lit(allowed))).alias("shift")
             shifted = news.select("day").distinct().select("day", shift)
             months = table.periods_of(shifted.select(F.date_add("day", "shift").alias("day")))
-            table.merge(
-                change,
-                lambda stored: confirm_cash_days(fold_cash_days(union_feeds(stored, news)), allowed),
-                months,
-            )
+            table.merge(change, lambda stored: confirm_cash_days(stored, news, allowed), months)
 
     return (
         catch_up(events, table, apply)

@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from duebook.functions.numbers import MONEY
 from duebook.operators.eligibility import (
-    TOTAL_COLUMNS,
     PaymentFeeds,
     combine_totals,
     counted_payments,
     old_payment_keys,
     sum_collections,
 )
-from duebook.operators.payments import candidate_payments
-from duebook.operators.runs import LOAN_KEY, on_dates
+from duebook.operators.payments import LINE_COLUMNS, candidate_payments
+from duebook.operators.runs import on_dates
 from duebook.policy import STANDARD, Policy
 from duebook.session import cached
 from duebook.sources.tables import read_tables
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import new_folder
 from duebook.streaming.runner import catch_up, first_deliveries, stream_table
+from duebook.workspace import new_folder
 
-_TOTALS_SCHEMA = {"run_date": "date", "contract_id": "string", **dict.fromkeys(TOTAL_COLUMNS, MONEY)}
+_TOTALS_SCHEMA = {
+    "run_date": "date",
+    "contract_id": "string",
+    "emi_collected": MONEY,
+    "lpp_collected": MONEY,
+}
 
 
 def keep_payment_versions(payments: DataFrame, output_dir: str) -> DataFrame:
@@ -53,9 +57,7 @@ def keep_collected_totals(
     path = f"{output_dir}/collected_totals"
     table = VersionedTable(feeds.payments.sparkSession, path, _TOTALS_SCHEMA, F.col("run_date"))
     old_payments = old_payment_keys(feeds.ots_normal, feeds.ots_hybrid)
-    candidates = candidate_payments(feeds.payments, feeds.hybrid_events, policy).select(
-        "feed", *LOAN_KEY, "payment_ref", "payment_mode", "received_on", "emi_amount", "lpp_amount"
-    )
+    candidates = candidate_payments(feeds.payments, feeds.hybrid_events, policy)
 
     def apply(change: str, batch: DataFrame) -> None:
         with cached(batch):
@@ -64,7 +66,7 @@ def keep_collected_totals(
             added = sum_collections(counted_payments(batch, old_payments, prior, policy))
             table.merge(change, lambda stored: combine_totals(stored, added), runs)
 
-    return catch_up(candidates, table, apply)
+    return catch_up(candidates.select(*LINE_COLUMNS), table, apply)
 
 
 def stream_collected_totals(

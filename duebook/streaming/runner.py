@@ -22,6 +22,7 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -71,7 +72,7 @@ def catch_up(
             apply(change, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    with default_settings(stream.sparkSession, _STATE_ON_DISK):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         query = writer.trigger(availableNow=True).start(
             checkpointLocation=f"{table.path}/checkpoint"
         )
@@ -117,3 +118,9 @@ def rederive_changed_keys(
             )
 
     return catch_up(stream, results, apply)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Adaptive execution cannot resize state, so it starts with one partition per core."""
+    cores = spark.sparkContext.defaultParallelism
+    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}

@@ -11,7 +11,8 @@ SELECT contract_id, session_start, max(posted_at) AS session_end, count(*) AS re
   sum(worth)::DECIMAL(28, 2) AS amount
 FROM (
   SELECT *,
-    max(posted_at) FILTER (opens) OVER (PARTITION BY contract_id ORDER BY posted_at) AS session_start
+    max(posted_at) FILTER (opens) OVER (PARTITION BY contract_id ORDER BY posted_at)
+      AS session_start
   FROM receipts
 )
 GROUP BY ALL

@@ -11,8 +11,8 @@ from duebook.operators.columns import union_feeds
 from duebook.operators.payments import BOUNCE_EVENT, RECEIPT_EVENT, payment_worth
 from duebook.session import cached
 from duebook.sources.versioned import VersionedTable
-from duebook.sources.workspace import new_folder
 from duebook.streaming.runner import catch_up, first_deliveries, fold_batches, stream_table
+from duebook.workspace import new_folder
 
 SESSION_GAP_MINUTES = 30
 

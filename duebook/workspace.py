@@ -17,8 +17,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Store ``rows`` on shared storage and read them back.
 
-    This cuts the lineage in a way that outlives any executor, and lets several readers prune
-    columns from one computation.
+    This cuts the lineage in a way that outlives any executor and lets several readers share one
+    computation. It also tells Spark the true size, so a small result is broadcast from the start.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
