@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +17,9 @@ from duebook.workspace import materialize
 
 PROFILE_FEATURES = ("log_emi", "log_peak_dpd", "late_share", "bounce_share")
 
-_STARTS = 4
+_STARTS = 3
+# A fit is done when no centre moves by more than this many standard deviations.
+_TOLERANCE = 0.01
 
 
 def repayment_profiles(prior: DataFrame, bounces: DataFrame) -> DataFrame:
@@ -38,7 +40,7 @@ def repayment_profiles(prior: DataFrame, bounces: DataFrame) -> DataFrame:
 
 
 def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
-    """Scale the profiles to unit variance and cluster them, keeping the best of several starts.
+    """Scale the profiles to unit variance and cluster them.
 
     Equal profiles enter once, with a weight, so a crowd of them cannot take all the first centres.
     """
@@ -49,19 +51,22 @@ def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
         ]
     ).fit(profiles)
     distinct_profiles = profiles.groupBy(*PROFILE_FEATURES).count()
+    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=_TOLERANCE)
     with cached(scaling.transform(distinct_profiles).select("features", "count")) as points:
-        starts = [
-            KMeans(k=segments, seed=seed, weightCol="count", predictionCol="segment", tol=0.01)
-            for seed in range(_STARTS)
-        ]
-        fits = concurrently(profiles.sparkSession, [partial(start.fit, points) for start in starts])
-    return PipelineModel([*scaling.stages, min(fits, key=lambda fit: fit.summary.trainingCost)])
+        clusters = _best_fit(k_means, points)
+        if len(clusters.clusterCenters()) < segments:
+            # A far outlier can use up a whole seeding step, so allow one for each centre.
+            clusters = _best_fit(k_means.setInitSteps(segments), points)
+    return PipelineModel([*scaling.stages, clusters])
 
 
 def repayment_segments(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, segments: int = 5
 ) -> DataFrame:
-    """Divide loans into segments of like size and behaviour, to plan collection strategies."""
+    """Divide loans into segments of like size and behaviour, to plan collection strategies.
+
+    The scaling and the centres are saved, so that later loans can be put in the same segments.
+    """
     prior, bounces = read_tables(spark, data_dir, "prior_report", "bounces")
     profiles = materialize(repayment_profiles(prior, bounces), "profiles")
     if len(profiles.select(*PROFILE_FEATURES).distinct().head(2)) < 2:
@@ -69,3 +74,9 @@ def repayment_segments(
     path = model_path(spark, output_dir, "repayment-segments")
     model = save_and_reload(fit_segments(profiles, segments), path)
     return model.transform(profiles).select(*profiles.columns, "segment")
+
+
+def _best_fit(k_means: KMeans, points: DataFrame) -> KMeansModel:
+    """The tightest of several fits from different seeds, as any one may stall in a poor optimum."""
+    starts = [partial(k_means.copy().setSeed(seed).fit, points) for seed in range(_STARTS)]
+    return min(concurrently(points.sparkSession, starts), key=lambda fit: fit.summary.trainingCost)

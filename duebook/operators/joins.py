@@ -10,7 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.conditions import holds, override_when
-from duebook.operators.columns import drop_columns, project_columns, rename_columns, union_feeds
+from duebook.operators.columns import (
+    drop_columns,
+    project_columns,
+    rename_columns,
+    require_columns,
+    union_feeds,
+)
 
 CROWDED_KEY_ROWS = 1_000_000
 
@@ -19,16 +25,14 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """Join ``rows``, which may have hot keys, to a ``table`` with few rows per key.
 
     Adaptive execution splits a hot partition only if both join inputs come straight from a
-    shuffle, and a table that was just aggregated by ``keys`` does not. Leading the condition with
-    a hash of the keys gives it a shuffle of its own. The hash also sorts much faster than ids
-    that share a long prefix, and successive lookups on the same keys still shuffle ``rows`` once.
+    shuffle, and a table that was just aggregated by ``keys`` does not. Wrapping its keys in an
+    expression that changes nothing gives it a shuffle of its own. ``rows`` is still shuffled only
+    once for any number of lookups and aggregations on the same keys.
     """
-    types = dict(project_columns(rows, keys).dtypes)
-    table = rename_columns(table, {key: f"_table_{key}" for key in keys})
-    theirs = [F.col(f"_table_{key}").cast(types[key]) for key in keys]
-    same_hash = F.xxhash64(*keys) == F.xxhash64(*theirs)
-    same_keys = [F.col(key) == their_key for key, their_key in zip(keys, theirs)]
-    return rows.join(table, [same_hash, *same_keys], how).drop(*[f"_table_{key}" for key in keys])
+    theirs = {key: f"_table_{key}" for key in keys}
+    same_keys = [F.col(key) == F.coalesce(theirs[key], theirs[key]) for key in keys]
+    joined = require_columns(rows, keys).join(rename_columns(table, theirs), same_keys, how)
+    return joined.drop(*theirs.values())
 
 
 def fan_out(

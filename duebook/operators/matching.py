@@ -1,41 +1,42 @@
 """Finding ids that are one typing slip apart, without comparing all pairs."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duebook.operators.joins import keep_listed
+
 
 def one_edit_matches(typed: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct ``(typed, known)`` pairs that differ by one added, lost or changed character.
 
     Both inputs are single columns of text. Two such texts agree once a character is cut out of
     one or both at the same position, so they are joined on that position and what remains. A
-    join key has at most one text per character of the alphabet on either side.
+    known text shares a join key with at most one other per character of the alphabet.
     """
-    typed_cuts = _cuts(typed.toDF("typed").distinct(), "typed", extra_positions=1)
-    known_cuts = _cuts(known.toDF("known").distinct(), "known", extra_positions=0)
-    position, remainder, text = F.col("position"), F.col("remainder"), F.col("typed")
-    slips = F.stack(
-        F.lit(3),
-        *(position, remainder),  # a changed character
-        *(position, text),  # a lost character
-        *(F.lit(0), remainder),  # an added character
+    known = known.toDF("known").distinct()
+    # A pasted remark is far longer than any id, and cutting it up would be quadratic for nothing.
+    near_lengths = F.sequence(F.length("known") - 1, F.length("known") + 1)
+    plausible = keep_listed(
+        typed.toDF("typed").distinct().withColumn("length", F.length("typed")),
+        known.select(F.explode(near_lengths).alias("length")),
+        ["length"],
     )
+    position, remainder, text = F.col("position"), F.col("remainder"), F.col("typed")
+    changed, lost, added = (position, remainder), (position, text), (F.lit(0), remainder)
     return (
-        typed_cuts.filter(position > 0)
-        .select("typed", slips.alias("position", "remainder"))
-        .join(known_cuts, ["position", "remainder"])
+        _cuts(plausible, "typed", first=1, beyond_end=1)
+        .select("typed", F.stack(F.lit(3), *changed, *lost, *added).alias("position", "remainder"))
+        .join(_cuts(known, "known", first=0, beyond_end=0), ["position", "remainder"])
         .filter(text != F.col("known"))
         .select("typed", "known")
         .distinct()
     )
 
 
-def _cuts(texts: DataFrame, name: str, extra_positions: int) -> DataFrame:
-    """Each text with the character at ``position`` cut out; position 0 leaves it whole."""
-    positions = F.sequence(F.lit(0), F.length(name) + extra_positions)
+def _cuts(texts: DataFrame, name: str, first: int, beyond_end: int) -> DataFrame:
+    """Each text with the character at ``position`` cut out; outside the text nothing is cut."""
+    positions = F.sequence(F.lit(first), F.length(name) + beyond_end)
+    position = F.col("position")
+    remainder = F.concat(F.left(name, position - 1), F.substr(name, position + 1))
     spread = texts.select(name, F.explode(positions).alias("position"))
-    return spread.withColumn("remainder", _without(F.col(name), F.col("position")))
-
-
-def _without(text: Column, position: Column) -> Column:
-    return F.concat(F.left(text, position - 1), F.substr(text, position + 1))
+    return spread.withColumn("remainder", remainder)

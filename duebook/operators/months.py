@@ -10,7 +10,6 @@ from duebook.functions.conditions import fill_null
 from duebook.functions.dates import month_start
 from duebook.functions.numbers import MONEY
 from duebook.operators.columns import require_columns
-from duebook.operators.joins import lookup
 from duebook.operators.runs import LOAN_KEY, run_dates_of
 
 
@@ -40,14 +39,14 @@ def in_adjacent_month(name: str, months: int) -> Column:
 
 
 def attach_next_bucket(loans: DataFrame, prior: DataFrame) -> DataFrame:
-    """Add the ``next_bucket`` in which each dated loan opened the following month, if it did."""
+    """Add to one row per run and loan the ``next_bucket`` in which it opened the next month."""
     following = monthly_openings(prior).select(
         "contract_id",
         F.add_months("month", -1).alias("month"),
         F.col("bucket").alias("next_bucket"),
     )
     dated = loans.withColumn("month", month_start("run_date"))
-    return lookup(dated, following, ["contract_id", "month"]).drop("month")
+    return dated.join(following, ["contract_id", "month"], "left").drop("month")
 
 
 def _observed(prior: DataFrame) -> DataFrame:

@@ -121,7 +121,8 @@ def screen_payments(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 def all_receipts(payments: DataFrame, hybrid: DataFrame) -> DataFrame:
     """The money received on both feeds, eligible or not, as ledger lines with their ``worth``."""
     ledger = as_ledger(payments, filter_receipts(hybrid))
-    return ledger.withColumn("worth", add_known(*MONEY_PARTS, "amount"))
+    worth = F.when(F.col("feed") == NORMAL_FEED, payment_worth()).otherwise(F.col("amount"))
+    return ledger.withColumn("worth", worth)
 
 
 def _ledger_lines(rows: DataFrame, feed: str) -> DataFrame:

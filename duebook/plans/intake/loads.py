@@ -4,7 +4,7 @@ A file with the wrong suffix, a missing sheet or header, or damaged bytes gives
 listed with its reason under ``<output_dir>/quarantine`` and never fails the load.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,7 @@ from duebook.operators.columns import rename_columns, union_feeds
 from duebook.operators.payments import HYBRID_FEED, NORMAL_FEED, PAYMENT_KEYS
 from duebook.session import concurrently
 from duebook.sources import layouts
-from duebook.sources.sinks import quarantine, write_table
+from duebook.sources.sinks import grouped_by_run, quarantine, write_table
 from duebook.sources.tables import read_table
 from duebook.sources.uploads import DecodedFiles, decode_files
 from duebook.workspace import new_folder
@@ -98,7 +98,7 @@ def ingest_ots_workbooks(
         )
 
     lists = {"ots_normal": key_list(0, NORMAL_FEED), "ots_hybrid": key_list(1, HYBRID_FEED)}
-    return _store(uploads, lists, output_dir, partition_by=())
+    return _store(uploads, lists, output_dir)
 
 
 def ingest_control_sheets(
@@ -116,7 +116,7 @@ def ingest_control_sheets(
         UNRESOLVE_SHEET: entries(UNRESOLVE_SHEET, "override_date"),
         REMOVAL_SHEET: entries(REMOVAL_SHEET, "cih_date", "cih_flag", "cih_amt"),
     }
-    return _store(uploads, sheets, output_dir, partition_by=()).drop("run_date")
+    return _store(uploads, sheets, output_dir).drop("run_date")
 
 
 def _decode(spark: SparkSession, data_dir: str, *feeds: str) -> DecodedFiles:
@@ -125,19 +125,19 @@ def _decode(spark: SparkSession, data_dir: str, *feeds: str) -> DecodedFiles:
 
 
 def _store(
-    uploads: DecodedFiles,
-    tables: Mapping[str, DataFrame],
-    output_dir: str | None,
-    partition_by: Sequence[str] = ("run_date",),
+    uploads: DecodedFiles, tables: Mapping[str, DataFrame], output_dir: str | None
 ) -> DataFrame:
     """Write the tables and the list of rejected files; return the tables as stored, stacked."""
     spark = uploads.records.sparkSession
     output_dir = output_dir or new_folder(spark, "intake")
+
+    def write(name: str) -> DataFrame:
+        rows, path = tables[name], f"{output_dir}/{name}.parquet"
+        if "run_date" in rows.columns:
+            return write_table(grouped_by_run(rows), path, ["run_date"])
+        return write_table(rows, path)
+
     rejects = "_".join([*uploads.feeds, "files"])
-    writes = [
-        partial(write_table, rows, f"{output_dir}/{name}.parquet", partition_by)
-        for name, rows in tables.items()
-    ]
     set_aside = partial(quarantine, uploads.rejected(), output_dir, rejects)
-    *stored, _ = concurrently(spark, [*writes, set_aside])
+    *stored, _ = concurrently(spark, [*[partial(write, name) for name in tables], set_aside])
     return union_feeds(*stored)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.conditions import first_match
+from duebook.functions.dates import month_start
 from duebook.functions.numbers import MONEY_TOTAL
 from duebook.functions.text import is_auto_debit
 from duebook.operators.columns import project_columns, union_feeds
@@ -40,17 +41,18 @@ def unified_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def open_payment_ledger(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The lasting ledger, partitioned by the run that first delivered each transaction.
+    """The lasting ledger, partitioned by the month in which each transaction was first delivered.
 
     An extract reaches back only a few weeks, so it leaves the older partitions untouched.
     """
     schema = {**TABLE_SCHEMAS["payments"], "first_run_date": "date"}
-    return VersionedTable(spark, f"{output_dir}/payment_ledger", schema, F.col("first_run_date"))
+    month = month_start("first_run_date")
+    return VersionedTable(spark, f"{output_dir}/payment_ledger", schema, month)
 
 
 def latest_lines(stored: DataFrame, extract: DataFrame) -> DataFrame:
     """Replace the stored lines of each transaction in ``extract``, unless they are newer."""
-    incoming = extract.distinct().withColumn("first_run_date", F.col("run_date"))
+    incoming = extract.withColumn("first_run_date", F.col("run_date"))
     # The later run wins, and of two deliveries for the same run the incoming one.
     precedence = F.unix_date("run_date") * 2
     lines = union_feeds(
@@ -62,8 +64,9 @@ def latest_lines(stored: DataFrame, extract: DataFrame) -> DataFrame:
     )
     return (
         lookup(lines.drop("first_run_date"), transactions, ["transaction_id"])
-        .filter(F.col("precedence").eqNullSafe(F.col("winner")))
+        .filter(F.col("precedence") >= F.col("winner"))
         .drop("precedence", "winner")
+        .distinct()
     )
 
 

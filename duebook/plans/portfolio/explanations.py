@@ -18,7 +18,7 @@ from duebook.operators.delinquency import (
     resolution_status,
     status_by_bucket,
 )
-from duebook.operators.joins import keep_listed, lookup
+from duebook.operators.joins import distinct_keys
 from duebook.operators.runs import LOAN_KEY, in_comparisons, run_dates_of
 from duebook.policy import STANDARD, Policy
 from duebook.sources.tables import read_tables
@@ -51,7 +51,8 @@ def manual_override_reasons(
     """Give the audit trail of manual status changes, and flag loans listed on both sheets."""
     prior, overrides = read_tables(spark, data_dir, "prior_report", "manual_overrides")
     decisions = manual_decisions(overrides, run_dates_of(prior))
-    return keep_listed(decisions, filter_book(prior, policy), LOAN_KEY).select(
+    book = distinct_keys(filter_book(prior, policy), LOAN_KEY)
+    return decisions.join(book, list(LOAN_KEY), "left_semi").select(
         *LOAN_KEY,
         F.col("manual_status").alias("cih_reso"),
         "reason",
@@ -84,7 +85,7 @@ def new_bounce_additions(
         ],
         "new",
     )
-    traced = lookup(added, listings, ["contract_id"])
+    traced = added.join(listings, "contract_id", "left")
     return traced.select(*LOAN_KEY, "added_rows", origin.alias("origin"))
 
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import date
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from duebook.functions.numbers import money_total
 from duebook.operators.columns import union_feeds
 from duebook.operators.eligibility import TOTAL_COLUMNS
-from duebook.operators.runs import date_array, on_dates, run_dates_of
+from duebook.operators.runs import date_array, on_dates
 from duebook.plans.reporting.publishing import publish_report, published_reports, withdraw_report
 from duebook.policy import STANDARD, Policy
 from duebook.sources.manifest import listed_dates
@@ -49,7 +48,8 @@ def publish_next_dates(
     recorded = set(finished.names())
     listed = listed_dates(read_table(spark, data_dir, "run_manifest"))
     pending = [day for day in listed if day.isoformat() not in recorded]
-    if this_pass := next(batched(pending, dates_per_pass), ()):
+    this_pass = pending[: max(dates_per_pass, 1)]
+    if this_pass:
         publish_dates(spark, data_dir, output_dir, this_pass, policy)
     for day in this_pass:
         (finished / day.isoformat()).create("published")
@@ -74,9 +74,7 @@ def report_backfill(
     return published_reports(spark, output_dir)
 
 
-def published_totals(
-    spark: SparkSession, output_dir: str, run_dates: Sequence[date]
-) -> DataFrame:
+def published_totals(spark: SparkSession, output_dir: str, run_dates: Sequence[date]) -> DataFrame:
     """The rows and collected money now published for each of ``run_dates``; 0 where none are.
 
     The figures are stored, so they stay as they are when a date is replaced afterwards.
@@ -100,14 +98,15 @@ def correct_reports(
     output_dir: str,
     rerun: Sequence[date] = (),
     withdraw: Sequence[date] = (),
+    also_show: Sequence[date] = (),
     policy: Policy = STANDARD,
 ) -> DataFrame:
     """Rerun some published dates to pick up late data, and withdraw others.
 
-    All other dates keep their files. Returns the size and money of every date that was or is now
-    published, with ``first_emi_collected`` as it stood before the correction.
+    All other dates keep their files. Returns the rows and money now published for each date that
+    is named, with ``first_emi_collected`` as it stood before the correction.
     """
-    run_dates = sorted({*run_dates_of(published_reports(spark, output_dir)), *rerun, *withdraw})
+    run_dates = sorted({*rerun, *withdraw, *also_show})
     before = published_totals(spark, output_dir, run_dates)
     if rerun:
         publish_dates(spark, data_dir, output_dir, rerun, policy)

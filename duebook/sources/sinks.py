@@ -27,6 +27,14 @@ def read_stored(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
+def grouped_by_run(rows: DataFrame) -> DataFrame:
+    """Gather shuffled rows by run before a write, so that each task fills few and large files.
+
+    Unlike a plain repartition, this lets adaptive execution cut a large run into many tasks.
+    """
+    return rows.hint("rebalance", "run_date")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` with ``rows`` and return it as stored."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

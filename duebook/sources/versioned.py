@@ -92,7 +92,7 @@ class VersionedTable:
         if self.period is None:
             typed.write.parquet(f"{target}/period={_UNDATED}")
         else:
-            dated = typed.withColumn("period", self._period_name)
+            dated = typed.withColumn("period", self._period_name).hint("rebalance", "period")
             dated.write.partitionBy("period").parquet(str(target))
         written = [f"{attempt}/{name}" for name in target.names()]
         (self._commits / f"{version}-{change}").create(json.dumps(sorted([*kept, *written])))

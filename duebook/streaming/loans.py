@@ -49,6 +49,7 @@ _CASH_DAY_SCHEMA = {
 def dpd_standing(lateness: DataFrame) -> DataFrame:
     """Each contract's latest, previous and peak DPD, from partial maxima per run."""
     per_run = lateness.groupBy(*LOAN_KEY).agg(fill_null(F.max("current_dpd"), 0).alias("dpd"))
+    # A contract's list has one entry per run.
     newest_first = F.sort_array(F.collect_list(F.struct("run_date", "dpd")), asc=False)
     return per_run.groupBy("contract_id").agg(
         F.max("run_date").alias("last_run_date"),

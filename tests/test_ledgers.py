@@ -74,7 +74,8 @@ def test_an_extract_leaves_untouched_partitions_of_the_ledger_alone(spark, extra
     before = payments.payment_ledger_upsert(spark, extracts.path, output_dir).inputFiles()
     extracts.add("payments", {"run_date": "2024-07-24", "transaction_id": "split"})
     after = payments.payment_ledger_upsert(spark, extracts.path, output_dir).inputFiles()
-    assert set(before) & set(after) == {file for file in before if f"period={APRIL}" in file}
+    april_files = {file for file in before if "period=2024-04-01" in file}
+    assert april_files and set(before) & set(after) == april_files
 
 
 def test_the_contract_master_resumes_after_a_stop(spark, snapshots, output_dir):

@@ -81,7 +81,9 @@ def test_a_correction_touches_only_its_own_dates(spark, inputs, output_dir):
     sunday_files = report_files(output_dir, SUNDAY)
     inputs.add("payments", *[{"run_date": day, "excess": 100} for day in (SUNDAY, MONDAY)])
 
-    totals = backfill.correct_reports(spark, inputs.path, output_dir, [MONDAY], [SATURDAY])
+    totals = backfill.correct_reports(
+        spark, inputs.path, output_dir, rerun=[MONDAY], withdraw=[SATURDAY], also_show=[SUNDAY]
+    )
     assert values(totals) == [
         (SATURDAY, 0, 0, 0, 22),
         (SUNDAY, 1, 23, 0, 23),
