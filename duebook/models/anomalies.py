@@ -20,7 +20,7 @@ from duebook.functions.text import is_auto_debit, tidy_mode
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import descending_ranks
 from duebook.operators.payments import all_receipts
-from duebook.sources.sinks import write_table
+from duebook.sources.sinks import write_edition
 from duebook.sources.tables import read_tables
 from duebook.workspace import materialize, new_folder
 
@@ -110,8 +110,8 @@ def payment_anomaly_model(
     output_dir = output_dir or new_folder(spark, "anomalies")
     tables = read_tables(spark, data_dir, "payments", "hybrid_events", "prior_report")
     described = describe_receipts(materialize(distinct_receipts(*tables), "receipts"))
-    profiles = write_table(learn_profiles(described), f"{output_dir}/payment_profiles")
-    scored = write_table(score_receipts(described, profiles), f"{output_dir}/anomaly_scores")
+    profiles = write_edition(learn_profiles(described), f"{output_dir}/payment_profiles")
+    scored = write_edition(score_receipts(described, profiles), f"{output_dir}/anomaly_scores")
     ranks = descending_ranks(scored, "anomaly_score", _SCORES_PER_RANK_BLOCK, "review_rank")
     return lookup(scored, ranks, ["anomaly_score"]).select("review_rank", *scored.columns)
 

@@ -50,7 +50,7 @@ def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
             StandardScaler(inputCol="profile", outputCol="features", withMean=True),
         ]
     ).fit(profiles)
-    distinct_profiles = profiles.groupBy(*PROFILE_FEATURES).count()
+    distinct_profiles = materialize(profiles.groupBy(*PROFILE_FEATURES).count(), "profile-kinds")
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=_TOLERANCE)
     with cached(scaling.transform(distinct_profiles).select("features", "count")) as points:
         clusters = _best_fit(k_means, points)

@@ -9,16 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.session import cached
-from duebook.sources.storage import SharedPath
+from duebook.sources.sinks import next_edition
 from duebook.workspace import new_folder
 
 _RIDGE = 1e-5
 
 
 def model_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
-    """Where the next version of a model goes: ``<output_dir>/<name>/<number>``."""
-    versions = SharedPath(spark, f"{output_dir or new_folder(spark, 'models')}/{name}")
-    return f"{versions}/{len(versions.names()) + 1:04d}"
+    """Where the next edition of a model goes; earlier ones are kept."""
+    return next_edition(spark, f"{output_dir or new_folder(spark, 'models')}/{name}")
 
 
 def fit_and_save(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from duebook.operators.joins import lookup
 from duebook.sources.layouts import UPLOAD_FEEDS
-from duebook.sources.sinks import write_table
+from duebook.sources.sinks import write_edition
 from duebook.sources.tables import read_table
 from duebook.sources.uploads import UPLOAD_IDENTITY, judge_files
 from duebook.workspace import new_folder
@@ -37,5 +37,5 @@ def file_intake_audit(
     """
     output_dir = output_dir or new_folder(spark, "intake")
     audit = audit_files(read_table(spark, data_dir, "feed_files"))
-    log = write_table(audit, f"{output_dir}/intake_log")
+    log = write_edition(audit, f"{output_dir}/intake_log")
     return log.select("file_id", "feed", "verdict", "data_rows", "resent")

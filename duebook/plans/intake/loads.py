@@ -17,7 +17,7 @@ from duebook.operators.columns import rename_columns, union_feeds
 from duebook.operators.payments import HYBRID_FEED, NORMAL_FEED, PAYMENT_KEYS
 from duebook.session import concurrently
 from duebook.sources import layouts
-from duebook.sources.sinks import grouped_by_run, quarantine, write_table
+from duebook.sources.sinks import grouped_by_run, quarantine, write_edition
 from duebook.sources.tables import read_table
 from duebook.sources.uploads import DecodedFiles, decode_files
 from duebook.workspace import new_folder
@@ -132,10 +132,10 @@ def _store(
     output_dir = output_dir or new_folder(spark, "intake")
 
     def write(name: str) -> DataFrame:
-        rows, path = tables[name], f"{output_dir}/{name}.parquet"
+        rows, path = tables[name], f"{output_dir}/{name}"
         if "run_date" in rows.columns:
-            return write_table(grouped_by_run(rows), path, ["run_date"])
-        return write_table(rows, path)
+            return write_edition(grouped_by_run(rows), path, ["run_date"])
+        return write_edition(rows, path)
 
     rejects = "_".join([*uploads.feeds, "files"])
     set_aside = partial(quarantine, uploads.rejected(), output_dir, rejects)

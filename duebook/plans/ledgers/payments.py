@@ -15,7 +15,7 @@ from duebook.operators.joins import keep_listed, lookup
 from duebook.operators.payments import as_ledger, filter_receipts, payment_worth
 from duebook.operators.runs import LOAN_KEY, in_comparisons, on_dates, run_dates_of
 from duebook.sources.schemas import TABLE_SCHEMAS
-from duebook.sources.sinks import quarantine, write_table
+from duebook.sources.sinks import quarantine, write_edition
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.versioned import VersionedTable
 from duebook.workspace import new_folder
@@ -37,7 +37,7 @@ def unified_ledger(spark: SparkSession, data_dir: str, output_dir: str | None =
         "lpp_amount",
     )
     output_dir = output_dir or new_folder(spark, "unified-ledger")
-    return write_table(ledger, f"{output_dir}/unified_ledger", ["run_date", "feed"])
+    return write_edition(ledger, f"{output_dir}/unified_ledger", ["run_date", "feed"])
 
 
 def open_payment_ledger(spark: SparkSession, output_dir: str) -> VersionedTable:

@@ -9,7 +9,7 @@ from duebook.functions.conditions import first_match
 from duebook.functions.numbers import MONEY
 from duebook.operators.eligibility import collected_totals
 from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
-from duebook.sources.sinks import write_table
+from duebook.sources.sinks import write_edition
 from duebook.sources.tables import read_payment_feeds
 from duebook.sources.versioned import VersionedTable
 from duebook.workspace import new_folder
@@ -44,10 +44,10 @@ def refresh_totals(table: VersionedTable, totals: DataFrame, log_dir: str) -> Da
     """Bring the stored totals to ``totals`` and return the change log, as kept in ``log_dir``.
 
     The log is written before the table moves on. After a stop in between, the next refresh has
-    the same number and so writes the same log again.
+    the same number, and its log is a newer edition of the same one.
     """
     refresh = f"refresh-{len(table.changes()):06d}"
-    changes = write_table(change_log(table.read(), totals), f"{log_dir}/{refresh}")
+    changes = write_edition(change_log(table.read(), totals), f"{log_dir}/{refresh}")
     table.merge(refresh, lambda stored: apply_changes(stored, changes))
     return changes
 

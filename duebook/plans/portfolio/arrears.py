@@ -14,7 +14,7 @@ from duebook.operators.delinquency import (
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import descending_ranks, with_position
 from duebook.operators.runs import LOAN_KEY
-from duebook.sources.sinks import write_table
+from duebook.sources.sinks import write_edition
 from duebook.sources.tables import read_table
 from duebook.workspace import materialize, new_folder
 
@@ -48,7 +48,7 @@ def par_late_days_ranking(
         "late_rank", *LOAN_KEY, "total_late_days", "installment_amount"
     )
     output_dir = output_dir or new_folder(spark, "ranking")
-    return write_table(ordered, f"{output_dir}/late_days_ranking")
+    return write_edition(ordered, f"{output_dir}/late_days_ranking")
 
 
 def overdue_ageing_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from duebook.operators.eligibility import (
 from duebook.operators.payments import INSTALMENT_PARTS, as_ledger, screen_payments
 from duebook.operators.runs import LOAN_KEY
 from duebook.policy import STANDARD, Policy
-from duebook.sources.sinks import grouped_by_run, write_table
+from duebook.sources.sinks import grouped_by_run, write_edition
 from duebook.sources.tables import read_payment_feeds, read_table, read_tables
 from duebook.workspace import new_folder
 
@@ -59,7 +59,7 @@ def payment_eligibility(
         "feed", *LOAN_KEY, "payment_ref", "emi_amount", "lpp_amount", verdict().alias("verdict")
     )
     output_dir = output_dir or new_folder(spark, "eligibility")
-    return write_table(grouped_by_run(verdicts), f"{output_dir}/payment_verdicts", ["run_date"])
+    return write_edition(grouped_by_run(verdicts), f"{output_dir}/payment_verdicts", ["run_date"])
 
 
 def exclusion_waterfall(spark: SparkSession, data_dir: str, policy: Policy = STANDARD) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from duebook.operators import adjustments, delinquency, eligibility
-from duebook.operators.runs import LOAN_KEY
+from duebook.operators.runs import LOAN_KEY, run_dates_of
 from duebook.plans.reporting.publishing import (
     publish_report,
     quarantine_unclassified,
@@ -63,7 +63,8 @@ def resolution_status(
     """
     prior, par = read_tables(spark, data_dir, "prior_report", "par_lines")
     statuses = delinquency.resolution_status(prior, par, policy)
-    quarantine_unclassified(prior, output_dir or new_folder(spark, "statuses"), policy=policy)
+    output_dir = output_dir or new_folder(spark, "statuses")
+    quarantine_unclassified(prior, output_dir, run_dates_of(prior), policy)
     return statuses.select(
         *LOAN_KEY,
         "coll_cat",

@@ -21,7 +21,7 @@ from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
 from duebook.session import concurrently
 from duebook.sources.files import read_csv
 from duebook.sources.schemas import TABLE_SCHEMAS, ddl
-from duebook.sources.sinks import write_csv, write_report_partition
+from duebook.sources.sinks import export_csv, write_report_partition
 from duebook.sources.tables import read_status_feeds
 from duebook.workspace import new_folder
 
@@ -44,8 +44,7 @@ def report_sorted_export(
     """
     output_dir = output_dir or new_folder(spark, "export")
     report = daily_report(spark, data_dir, output_dir, run_date, policy=policy)
-    path = f"{output_dir}/export/{run_date.isoformat()}"
-    write_csv(sort_report(report), path, rows_per_file)
+    path = export_csv(sort_report(report), f"{output_dir}/export", run_date, rows_per_file)
     return read_export(spark, path).select("line_no", "contract_id", *TOTAL_COLUMNS)
 
 

@@ -46,10 +46,7 @@ def published_reports(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def quarantine_unclassified(
-    prior: DataFrame,
-    output_dir: str,
-    run_dates: Sequence[date] | None = None,
-    policy: Policy = STANDARD,
+    prior: DataFrame, output_dir: str, run_dates: Sequence[date], policy: Policy = STANDARD
 ) -> None:
     """Set aside the pool's rows that get no status for want of an opening DPD."""
     quarantine(without_opening_dpd(prior, policy), output_dir, "missing_opening_dpd", run_dates)

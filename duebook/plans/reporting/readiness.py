@@ -13,7 +13,7 @@ from duebook.plans.reporting.publishing import quarantine_unclassified
 from duebook.policy import STANDARD, Policy
 from duebook.session import concurrently
 from duebook.sources.manifest import listed_dates, winning_entries
-from duebook.sources.sinks import replace_dates, write_table
+from duebook.sources.sinks import replace_dates, write_edition
 from duebook.sources.tables import read_tables
 from duebook.workspace import new_folder
 
@@ -61,7 +61,7 @@ def strict_publish_gate(
     """
     output_dir = output_dir or new_folder(spark, "gate")
     manifest, prior, par = read_tables(spark, data_dir, "run_manifest", "prior_report", "par_lines")
-    decisions = write_table(judge_runs(prior, manifest, policy), f"{output_dir}/decisions")
+    decisions = write_edition(judge_runs(prior, manifest, policy), f"{output_dir}/decisions")
     by_run = dict(decisions.select("run_date", "decision").collect())
     accepted = [day for day, decision in by_run.items() if decision == PUBLISHED]
 

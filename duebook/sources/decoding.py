@@ -43,7 +43,8 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Ca-c][0-9A-Fa-f]{3})_")
+# Workbooks write control characters, and an underscore that would look like one, as _x000D_.
+_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
 class SheetRequest(NamedTuple):

@@ -8,11 +8,13 @@ import csv
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook.errors import InputError, UnknownSuffixError
+from duebook.functions.conditions import override_when
+from duebook.functions.text import empty_to_null
 from duebook.operators.columns import (
     lowercase_headers,
     project_columns,
@@ -65,8 +67,8 @@ def scan_control_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read CSV files whose columns are known to be in the order of ``schema``."""
-    options = {**CSV_DIALECT, "multiLine": True, "nullValue": _NO_NULL_MARKER}
+    """Read CSV files with LF line ends whose columns are in the order of ``schema``."""
+    options = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": _NO_NULL_MARKER}
     return spark.read.schema(schema).options(**options).csv(paths)
 
 
@@ -82,12 +84,33 @@ def _csv_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
     by_header = defaultdict(list)
     for file, line in zip(files, first_lines):
         by_header[line.removeprefix("\N{BYTE ORDER MARK}")].append(file)
-    tables = []
-    for line, alike in by_header.items():
-        names = _first_of_repeats(next(csv.reader([line])))
-        schema = StructType([StructField(name, StringType()) for name in names])
-        tables.append(read_csv(spark, alike, schema))
-    return tables
+    return [_read_as_text(spark, alike, line) for line, alike in by_header.items()]
+
+
+def _read_as_text(spark: SparkSession, files: list[str], header_line: str) -> DataFrame:
+    names = _first_of_repeats(next(csv.reader([header_line])))
+    if not names:
+        raise InputError(f"{files[0]} has no header row")
+    rows = read_csv(spark, files, StructType([StructField(name, StringType()) for name in names]))
+    return _without_carriage_returns(rows) if header_line.endswith("\r") else rows
+
+
+def _without_carriage_returns(rows: DataFrame) -> DataFrame:
+    """Take the first half of a CRLF line end off each record's last cell, and skip blank lines.
+
+    If Spark were left to detect CRLF, it would also rewrite the line breaks inside quoted cells.
+    """
+    numbered = rows.toDF(*[f"cell_{at}" for at in range(len(rows.columns))])
+    cells = [F.col(name) for name in numbered.columns]
+
+    def cleaned(at: int) -> Column:
+        ends_line = cells[at].endswith("\r") & F.coalesce(*cells[at + 1 :], F.lit(None)).isNull()
+        rest = empty_to_null(F.left(cells[at], F.length(cells[at]) - 1))
+        return override_when(cells[at], [(ends_line, rest)])
+
+    kept = [cleaned(at) for at in range(len(cells))]
+    blank_line = cells[0].isNotNull() & kept[0].isNull()
+    return numbered.filter(~blank_line).select(kept).toDF(*rows.columns)
 
 
 def _first_of_repeats(names: Sequence[str]) -> list[str]:

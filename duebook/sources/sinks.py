@@ -1,4 +1,8 @@
-"""Writing results. A failed write always fails the job."""
+"""Writing results. A failed write always fails the job.
+
+Only what belongs to a run date is ever replaced, and only by publishing that date again. A table
+that is rebuilt whole gets a new numbered edition beside its earlier ones.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -27,6 +31,28 @@ def read_stored(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return spark.read.schema(ddl(schema)).parquet(path).select(*schema)
 
 
+def next_edition(spark: SparkSession, path: str) -> str:
+    """The folder, such as ``<path>/000003``, for the next edition of a table or model."""
+    taken = [int(name) for name in SharedPath(spark, path).names() if name.isdecimal()]
+    return f"{path}/{max(taken, default=0) + 1:06d}"
+
+
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """Read the newest edition of a table that was written to its end."""
+    editions = SharedPath(spark, path)
+    for name in reversed(editions.names()):
+        if (editions / name / "_SUCCESS").exists():
+            return spark.read.parquet(f"{path}/{name}")
+    raise FileNotFoundError(f"{path} holds no complete edition")
+
+
+def write_edition(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``rows`` as the next edition of the table at ``path`` and return them as stored."""
+    edition = next_edition(rows.sparkSession, path)
+    rows.write.partitionBy(*partition_by).parquet(edition)
+    return read_stored(rows.sparkSession, edition, dict(rows.dtypes))
+
+
 def grouped_by_run(rows: DataFrame) -> DataFrame:
     """Gather shuffled rows by run before a write, so that each task fills few and large files.
 
@@ -35,13 +61,6 @@ def grouped_by_run(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", "run_date")
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path`` with ``rows`` and return it as stored."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return read_stored(rows.sparkSession, path, dict(rows.dtypes))
-
-
 def replace_dates(rows: DataFrame, path: str, run_dates: Sequence[date]) -> DataFrame:
     """Replace the ``run_date`` partitions of the given runs and return them as stored.
 
@@ -68,10 +87,11 @@ def write_report_partition(report: DataFrame, path: str, run_date: date) -> Data
     return replace_dates(dated, path, [run_date]).select(*report.columns)
 
 
-def write_csv(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    """Replace the folder at ``path`` with CSV files that keep the order of ``rows``."""
-    writer = rows.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, **CSV_DIALECT)
-    writer.csv(path)
+def export_csv(rows: DataFrame, path: str, run_date: date, rows_per_file: int) -> str:
+    """Replace one run's CSV export with files in the order of ``rows``, and return its folder."""
+    folder = f"{path}/{run_date.isoformat()}"
+    rows.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, **CSV_DIALECT).csv(folder)
+    return folder
 
 
 def quarantine(
@@ -79,10 +99,10 @@ def quarantine(
 ) -> None:
     """Set rejected rows aside for correction, under ``<output_dir>/quarantine/<name>``.
 
-    With ``run_dates`` only the rejects of those runs are replaced.
+    They replace the rejects of ``run_dates`` if those are given, and are a new edition otherwise.
     """
     path = f"{output_dir}/quarantine/{name}"
     if run_dates is None:
-        write_table(rows, path)
+        write_edition(rows, path)
     else:
         replace_dates(rows, path, run_dates)

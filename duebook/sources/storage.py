@@ -41,10 +41,13 @@ class SharedPath:
         return [self._text] if self.is_file() else [f"{self}/{name}" for name in self.names()]
 
     def first_line(self) -> str:
-        """The first line of a UTF-8 file; empty if the file is."""
-        text = self._java("java.io.InputStreamReader")(self._files.open(self._path), "UTF-8")
-        with closing(self._java("java.io.BufferedReader")(text)) as reader:
-            return reader.readLine() or ""
+        """The text of a UTF-8 file up to its first line feed."""
+        scanner = self._java("java.util.Scanner")(self._files.open(self._path), "UTF-8")
+        with closing(scanner):
+            line = scanner.findWithinHorizon(r"\A[^\n]*", 0)
+            if failure := scanner.ioException():
+                raise OSError(f"could not read {self}: {failure}")
+        return line or ""
 
     def create(self, line: str) -> None:
         """Create a one-line file that appears whole or not at all."""

@@ -22,8 +22,7 @@ class VersionedTable:
 
     A change writes new folders under ``data/`` and then one record under ``commits/`` that lists
     the folders now in force. Readers follow the newest record, so a stop at any moment leaves the
-    old or the new table, and a change that is on record is not applied again. Superseded folders
-    are left to the retention rules of the storage.
+    old or the new table, and a change that is on record is not applied again.
 
     ``period`` is a date expression that partitions the rows. A merge rewrites only the periods
     that it reaches, so its cost follows the change rather than the length of the history.
@@ -64,6 +63,13 @@ class VersionedTable:
             reached = _within(folders, periods)
             self._commit(change, combine(self._read(reached)), kept=set(folders) - set(reached))
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that are no longer in force, for clearing out while no job runs."""
+        table = SharedPath(self.spark, self.path)
+        attempts = [f"data/{name}" for name in (table / "data").names()]
+        written = {f"{folder}/{name}" for folder in attempts for name in (table / folder).names()}
+        return [f"{self.path}/{folder}" for folder in sorted(written - set(self._folders()))]
+
     @property
     def _commits(self) -> SharedPath:
         return SharedPath(self.spark, f"{self.path}/commits")

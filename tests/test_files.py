@@ -13,7 +13,7 @@ from duebook.errors import InputError, ManifestError, MissingColumnsError, Unkno
 from duebook.plans.reporting.daily import daily_report_from_files
 from duebook.sources import files, layouts
 from duebook.sources.manifest import PATH_COLUMNS
-from duebook.sources.sinks import write_csv
+from duebook.sources.sinks import export_csv, read_latest
 from tests.support import RUN, values, workbook
 
 LANDING_PATHS = [
@@ -82,8 +82,8 @@ def test_report_from_csv_files_and_workbooks(spark, landing, output_dir):
         ("CL1", 217, "CIH", 5, 1100),
         ("CL2", None, None, None, 0),
     ]
-    for name in ("missing_opening_dpd", "undated_overrides"):
-        assert spark.read.parquet(f"{output_dir}/quarantine/{name}").count() == 1
+    assert spark.read.parquet(f"{output_dir}/quarantine/missing_opening_dpd").count() == 1
+    assert read_latest(spark, f"{output_dir}/quarantine/undated_overrides").count() == 1
 
 
 @pytest.mark.parametrize(
@@ -107,18 +107,26 @@ def test_any_text_survives_csv(spark, output_dir):
     pieces = ["", " ", "a", '"', ",", "\\", "\n", "\r", "\t", "#", "NA", "\N{NO-BREAK SPACE}₹"]
     texts = [None, *sorted({"".join(parts) for parts in product(pieces, repeat=3)})]
     written = spark.createDataFrame(pa.table({"DRR Status": texts[::-1], "Loan_ID": texts}))
-    write_csv(written, output_dir)
-    rows = files.scan_csv(spark, output_dir, layouts.BOUNCES)
+    rows = files.scan_csv(spark, export_csv(written, output_dir, RUN, 500), layouts.BOUNCES)
     assert values(rows) == list(zip(texts, texts[::-1]))
 
 
 def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(b'\xef\xbb\xbf"loan_id",DRR STATUS\r\nA,Hold,surplus\r\nB\r\n')
+    marked = b"\xef\xbb\xbf"
+    (tmp_path / "a.csv").write_bytes(marked + b'"loan_id",DRR STATUS\r\nA,Hold,extra\r\n\r\nB\r\n')
     (tmp_path / "b.csv").write_bytes(b"Note,drr status,Loan_ID,loan_id\nx,Add,C,second\n")
     rows = files.scan_csv(spark, str(tmp_path), layouts.BOUNCES)
     assert values(rows) == [("A", "Hold"), ("B", None), ("C", "Add")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_line_breaks_in_cells_do_not_depend_on_those_of_the_file(spark, tmp_path, line_end):
+    cells = [("a\nb", "c\r\nd"), ("e\r\nf", None), ("g", "h")]
+    with (tmp_path / "bounce.csv").open("w", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows([layouts.BOUNCES.headers, *cells])
+    assert values(files.scan_csv(spark, str(tmp_path), layouts.BOUNCES)) == cells
+
+
 def test_parquet_of_text_is_typed_like_any_other_file(spark, tmp_path):
     line = {"total_late_days": "-3.7", "instalment_due_date": "1"}
     header, cells = sheet(layouts.PAR_LINES, line)

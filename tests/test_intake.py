@@ -12,6 +12,7 @@ from duebook.plans.intake import loads
 from duebook.plans.intake.audit import file_intake_audit
 from duebook.plans.intake.incremental import ingest_bounces_incrementally
 from duebook.sources import layouts
+from duebook.sources.sinks import read_latest
 from tests import plain_python
 from tests.support import RUN, stopped_at, values, workbook
 
@@ -99,7 +100,7 @@ def test_the_same_cells_give_the_same_values_in_every_format(spark, inputs, outp
         for file_id in range(1, len(contents) + 1)
         for row_no, row in enumerate(rows, 1)
     ]
-    quarantined = spark.read.parquet(f"{output_dir}/quarantine/prior_files")
+    quarantined = read_latest(spark, f"{output_dir}/quarantine/prior_files")
     assert values(quarantined, "file_id", "reason") == [(6, "bad_suffix"), (7, "unreadable")]
 
 

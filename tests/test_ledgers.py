@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from duebook.plans.ledgers import contracts, payments, totals
+from duebook.sources.sinks import read_latest
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.statements import statement
@@ -54,7 +55,7 @@ def test_the_payment_ledger_resumes_after_a_stop(spark, extracts, output_dir):
         payments.payment_ledger_upsert(spark, extracts.path, output_dir)
     ledger = payments.payment_ledger_upsert(spark, extracts.path, output_dir)
     assert_matches_sql(ledger, extracts.path, statement("payment_ledger_upsert"))
-    unidentified = spark.read.parquet(f"{output_dir}/quarantine/missing_transaction_id")
+    unidentified = read_latest(spark, f"{output_dir}/quarantine/missing_transaction_id")
     assert values(unidentified, "excess") == [3]
 
 
@@ -83,7 +84,7 @@ def test_the_contract_master_resumes_after_a_stop(spark, snapshots, output_dir):
         contracts.contract_master_upsert(spark, snapshots.path, output_dir)
     master = contracts.contract_master_upsert(spark, snapshots.path, output_dir)
     assert_matches_sql(master, snapshots.path, statement("contract_master_upsert"))
-    assert spark.read.parquet(f"{output_dir}/quarantine/missing_contract_id").count() == 1
+    assert read_latest(spark, f"{output_dir}/quarantine/missing_contract_id").count() == 1
 
 
 def test_snapshots_may_come_twice_and_out_of_order(spark, snapshots, output_dir):

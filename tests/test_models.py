@@ -50,7 +50,7 @@ def test_flow_risk_predicts_the_july_opening(spark, medium_dir, output_dir):
     known = loans.dropna()
     assert area_under_roc(known.worsened, known.flow_chance) >= 0.88
     assert error_against_constant(known.worsened, known.flow_chance) <= 0.6
-    assert PipelineModel.load(f"{output_dir}/flow-risk/0001").stages[-1].numFeatures > 0
+    assert PipelineModel.load(f"{output_dir}/flow-risk/000001").stages[-1].numFeatures > 0
 
 
 def test_bounce_risk_predicts_the_june_bounces(spark, medium_dir):

@@ -13,6 +13,7 @@ from duebook.plans.portfolio.arrears import par_late_days_ranking
 from duebook.plans.quality.control_sheets import override_date_validation
 from duebook.plans.reporting import backfill, daily, handover, readiness
 from duebook.sources.schemas import TABLE_SCHEMAS
+from duebook.sources.sinks import read_latest
 from duebook.sources.tables import read_table
 from tests.support import RUN, stopped_at, values
 
@@ -33,7 +34,11 @@ def report_files(output_dir, day):
 
 
 def quarantined(spark, output_dir, name, *columns):
-    return values(spark.read.parquet(f"{output_dir}/quarantine/{name}"), *columns)
+    return values(read_latest(spark, f"{output_dir}/quarantine/{name}"), *columns)
+
+
+def unclassified(spark, output_dir, *columns):
+    return values(spark.read.parquet(f"{output_dir}/quarantine/missing_opening_dpd"), *columns)
 
 
 def test_a_rerun_changes_neither_the_report_nor_its_quarantine(spark, inputs, output_dir):
@@ -43,7 +48,7 @@ def test_a_rerun_changes_neither_the_report_nor_its_quarantine(spark, inputs, ou
     inputs.add("cih_removals", {"cih_date": "soon"}, {"cih_date": "2020-01-01"})
     for _ in range(2):
         assert values(daily.daily_report(spark, inputs.path, output_dir), "contract_id") == ["CL1"]
-        assert quarantined(spark, output_dir, "missing_opening_dpd", "contract_id") == ["NO DPD"]
+        assert unclassified(spark, output_dir, "contract_id") == ["NO DPD"]
         assert quarantined(spark, output_dir, "undated_overrides", "override_date") == ["45467"]
         assert quarantined(spark, output_dir, "undated_removals", "cih_date") == ["soon"]
     assert pq.read_schema(report_files(output_dir, RUN)[0]).names == list(REPORT_SCHEMA)
@@ -107,7 +112,7 @@ def test_the_gate_publishes_sound_runs_only(spark, inputs, output_dir):
         (MONDAY, 1, 0, True, "published", 1),
     ]
     assert values(spark.read.parquet(f"{output_dir}/statuses"), "run_date") == [SATURDAY, MONDAY]
-    assert quarantined(spark, output_dir, "missing_opening_dpd", "run_date") == [SUNDAY]
+    assert unclassified(spark, output_dir, "run_date") == [SUNDAY]
 
 
 def test_an_export_runs_in_order_across_its_files(spark, inputs, output_dir):
@@ -128,7 +133,7 @@ def test_an_export_runs_in_order_across_its_files(spark, inputs, output_dir):
 
 def test_ranked_files_run_in_rank_order(spark, odd_dir, output_dir):
     ranking = par_late_days_ranking(spark, odd_dir, output_dir)
-    files = sorted(Path(output_dir).glob("late_days_ranking/*.parquet"))
+    files = sorted(Path(output_dir).glob("late_days_ranking/000001/*.parquet"))
     ranks = [rank for file in files for rank in pq.read_table(file)["late_rank"].to_pylist()]
     assert ranks == values(ranking, "late_rank")
 

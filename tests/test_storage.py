@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from duebook.sources.sinks import read_stored, write_report_partition
+from duebook.sources.sinks import read_latest, read_stored, write_edition, write_report_partition
 from duebook.sources.versioned import VersionedTable
 from duebook.workspace import new_folder
 from tests.support import stopped_at, values
@@ -20,6 +20,10 @@ def session_with(settings):
     return SimpleNamespace(conf=settings)
 
 
+def failing_rows(spark):
+    return spark.range(0, 9, 1, 1).filter(F.assert_true(F.col("id") < 5, "no good").isNull())
+
+
 def test_a_partition_is_replaced_whole_even_by_nothing(spark, output_dir):
     write_report_partition(spark.range(3), output_dir, MONDAY)
     write_report_partition(spark.range(2), output_dir, TUESDAY)
@@ -33,12 +37,20 @@ def test_a_partition_is_replaced_whole_even_by_nothing(spark, output_dir):
 
 def test_a_failed_write_raises_and_keeps_the_earlier_report(spark, output_dir):
     write_report_partition(spark.range(1), output_dir, MONDAY)
-    failing = spark.range(0, 9, 1, 1).filter(F.assert_true(F.col("id") < 5, "no good").isNull())
     with pytest.raises(Exception, match="no good"):
-        write_report_partition(failing, output_dir, MONDAY)
+        write_report_partition(failing_rows(spark), output_dir, MONDAY)
     assert values(read_stored(spark, output_dir, SCHEMA)) == [(MONDAY, 0)]
 
 
+def test_editions_leave_earlier_ones_alone_and_a_broken_one_is_not_read(spark, output_dir):
+    first = write_edition(spark.range(1), output_dir)
+    write_edition(spark.range(2), output_dir)
+    with pytest.raises(Exception, match="no good"):
+        write_edition(failing_rows(spark), output_dir)
+    assert values(first) == [0]
+    assert values(read_latest(spark, output_dir)) == [0, 1]
+
+
 def test_a_change_is_applied_once_and_only_if_it_is_recorded(spark, output_dir):
     table = VersionedTable(spark, output_dir, {"id": "bigint"})
     assert values(table.read()) == []
@@ -67,6 +79,7 @@ def test_a_merge_rewrites_only_the_periods_that_it_reaches(spark, output_dir):
     table.merge("clear monday", lambda stored: stored.limit(0), monday)
     assert values(table.read()) == [(None, 0), (TUESDAY, 0)]
     assert set(table.read().inputFiles()) < files
+    assert [Path(folder).name for folder in table.superseded_folders()] == [f"period={MONDAY}"]
 
 
 def test_working_folders_lie_where_the_cluster_says():
