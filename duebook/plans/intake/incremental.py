@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from duebook.functions.text import file_suffix
 from duebook.operators.columns import union_feeds
 from duebook.operators.joins import drop_listed, keep_listed, lookup
+from duebook.operators.runs import on_dates, run_dates_of
 from duebook.plans.intake.audit import with_digest
 from duebook.session import cached
 from duebook.sources.layouts import BOUNCES, UPLOAD_FEEDS
@@ -51,7 +52,7 @@ def load_new_bounces(files: DataFrame, output_dir: str) -> DataFrame:
     committed = set(bounces.changes())
     for load in [name for name in record.changes() if name not in committed]:
         claimed = record.read().filter((F.col("load") == load) & F.col("is_original"))
-        originals = keep_listed(uploads, claimed, ["file_id"])
+        originals = keep_listed(on_dates(uploads, run_dates_of(claimed)), claimed, ["file_id"])
         decoded = decode_files(originals, {_FEED: UPLOAD_FEEDS[_FEED]})
         rejects.append(load, decoded.rejected())
         bounces.append(load, decoded.rows(_FEED))
@@ -72,9 +73,12 @@ def ingest_bounces_incrementally(
 def _claim_new_files(uploads: DataFrame, record: VersionedTable) -> None:
     """Record the uploads that are new, noting which are the first copy of their content."""
     handled = record.read()
-    arrivals = drop_listed(uploads, handled, ["file_id"])
-    if arrivals.isEmpty():
+    # The ids alone show which runs have new files, so the content of other runs is never read.
+    run_dates = run_dates_of(drop_listed(uploads, handled, ["file_id"]))
+    if not run_dates:
         return
+    handled = on_dates(handled, run_dates)
+    arrivals = drop_listed(on_dates(uploads, run_dates), handled, ["file_id"])
     described = with_digest(arrivals).withColumn("suffix", file_suffix("file_path"))
     with cached(described.select("file_id", "received_at", *_COPY_KEY)) as new:
         # A file that is already handled stays the original, even if a copy claims to be older.

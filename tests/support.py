@@ -4,7 +4,7 @@ import io
 import zipfile
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -141,7 +141,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The result has the columns, types and rows that the SQL gives, in any order."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    assert_same_table(result.toArrow(), run_sql(data_dir, sql))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Two tables have the same columns, types and rows, in any order of rows."""
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     actual_rows, expected_rows = (
@@ -155,10 +159,8 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan; after an action on ``rows``, the one that ran."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    """The physical plan as text, which ``explain`` would only print."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @contextmanager

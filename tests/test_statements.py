@@ -1,24 +1,44 @@
 """Every job that SQL can state returns what its statement does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from duebook.catalog import jobs
 from duebook.statements import statement, statement_files
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, assert_same_table, plan_of, run_sql
 
-STATED_JOBS = sorted(set(jobs()) & set(statement_files()))
+# The streams are held to their statements in their own tests, over several deliveries.
+BATCH_JOBS = sorted(
+    name for name in set(jobs()) & set(statement_files()) if not name.startswith("stream_")
+)
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement_on_odd_tables(spark, odd_dir, name):
-    result = jobs()[name](spark, odd_dir)
-    plan = plan_of(result)
+@pytest.fixture(scope="module")
+def odd_results(request, spark, odd_dir):
+    """The plan and rows of each selected job. Tiny jobs mostly wait, so they run side by side."""
+
+    def run(name):
+        result = jobs()[name](spark, odd_dir)
+        return plan_of(result), result.toArrow()
+
+    selected = [test for test in request.session.items if "odd_results" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in selected]
+        return {name: pool.submit(run, name) for name in names}
+
+
+@pytest.mark.parametrize("name", BATCH_JOBS)
+def test_job_matches_its_statement_on_odd_tables(odd_results, odd_dir, name):
+    plan, rows = odd_results[name].result()
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
-    assert_matches_sql(result, odd_dir, statement(name))
+    assert_same_table(rows, run_sql(odd_dir, statement(name)))
 
 
-@pytest.mark.parametrize("name", ["daily_report", "strict_publish_gate", "linked_contract_groups"])
+@pytest.mark.parametrize(
+    "name", ["daily_report", "strict_publish_gate", "linked_contract_groups", "stream_current_dpd"]
+)
 def test_job_matches_its_statement_on_sample_tables(spark, medium_dir, name):
     assert_matches_sql(jobs()[name](spark, medium_dir), medium_dir, statement(name))
 
