@@ -58,10 +58,12 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         Policy: {"type": read_policy, "metavar": "JSON_FILE"},
     }
     for parameter in list(inspect.signature(job).parameters.values())[2:]:
+        # A scheduled run must not fall back on a fixed date or publish into a working folder.
+        essential = parameter.name in ("run_date", "output_dir")
         command.add_argument(
             "--" + parameter.name.replace("_", "-"),
-            required=parameter.default is parameter.empty,
+            required=essential,
             default=parameter.default,
-            help="default: %(default)s" if parameter.annotation in (int, date) else None,
+            help="default: %(default)s" if parameter.annotation is int else None,
             **by_type.get(parameter.annotation, {}),
         )

@@ -11,6 +11,7 @@ from duebook.operators.payments import instalment_worth, payment_worth
 from duebook.operators.runs import LOAN_KEY, calendar_table, on_dates, run_dates_of
 from duebook.policy import STANDARD, Policy
 from duebook.sources.tables import read_tables
+from duebook.workspace import materialize
 
 # A contract id within free text: its two letters and ten digits, standing on their own.
 _MENTION = "(?<![A-Za-z0-9])[Cc][Ll][0-9]{10}(?![A-Za-z0-9])"
@@ -138,4 +139,4 @@ def linked_contract_groups(
         .groupBy("group_id")
         .agg(F.count("*").alias("group_size"), money_total("exposure").alias("group_pos"))
     )
-    return lookup(members, groups, ["group_id"])
+    return lookup(members, materialize(groups, "groups"), ["group_id"])

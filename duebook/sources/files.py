@@ -41,9 +41,15 @@ def scan_by_extension(spark: SparkSession, path: str, layout: Layout) -> DataFra
     return readers[suffix](spark, path, layout)
 
 
-def scan_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a CSV feed whose files may each order their columns differently."""
-    return union_feeds(*[_conform(part, layout) for part in _csv_by_header(spark, path)])
+def scan_csv(
+    spark: SparkSession, path: str, layout: Layout, null_tokens: Sequence[str] = ()
+) -> DataFrame:
+    """Read a CSV feed whose files may each order their columns differently.
+
+    Text such as ``NA`` stays text unless it is among ``null_tokens``.
+    """
+    rows = union_feeds(*[_conform(part, layout) for part in _csv_by_header(spark, path)])
+    return rows.replace(dict.fromkeys(null_tokens)) if null_tokens else rows
 
 
 def scan_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:

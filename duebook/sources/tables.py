@@ -29,9 +29,8 @@ def read_table(
     allow_skew_splitting(spark)
     declared = TABLE_SCHEMAS[name]
     rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
-    stored = dict(rows.dtypes)
-    if stored != declared:
-        present = [column for column in declared if column in stored]
+    if rows.dtypes != list(declared.items()):
+        present = [column for column in declared if column in rows.columns]
         rows = rows.select([F.col(column).cast(declared[column]) for column in present])
     if run_dates is not None and "run_date" in declared:
         rows = on_dates(rows, run_dates)

@@ -26,16 +26,22 @@ _STATE_ON_DISK = {
 }
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH
+def stream_files(
+    spark: SparkSession, path: str, name: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """An input table as a stream of its files, read with the table's declared schema."""
+    """The Parquet files in a folder or glob as a stream, with the declared schema of a table."""
     allow_skew_splitting(spark)
+    schema = TABLE_SCHEMAS[name]
+    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path).select(*schema)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An input table as a stream of its files."""
     path = f"{data_dir}/{name}.parquet"
-    # The file source takes folders and patterns only, so a lone file is spelt as a pattern.
+    # The file source takes folders and globs only, so a lone file is spelt as a glob.
     source = f"{data_dir}/{{{name}.parquet}}" if SharedPath(spark, path).is_file() else path
-    reader = spark.readStream.schema(ddl(TABLE_SCHEMAS[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    return stream_files(spark, source, name)
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:

@@ -21,7 +21,13 @@ def test_a_job_runs_with_its_own_options(spark, inputs, output_dir, tmp_path):
 
 def test_faulty_input_ends_with_a_plain_message(spark, inputs):
     with pytest.raises(SystemExit, match="the manifest does not list 2024-06-24"):
-        main(["run_inputs", inputs.path])
+        main(["run_inputs", inputs.path, "--run-date", "2024-06-24"])
+
+
+def test_the_run_date_and_the_output_folder_must_be_given(capsys):
+    with pytest.raises(SystemExit):
+        main(["daily_report", "loans"])
+    assert "required: --output-dir, --run-date" in capsys.readouterr().err
 
 
 def test_help_lists_the_jobs_with_their_purpose():

@@ -127,6 +127,12 @@ def test_line_breaks_in_cells_do_not_depend_on_those_of_the_file(spark, tmp_path
     assert values(files.scan_csv(spark, str(tmp_path), layouts.BOUNCES)) == cells
 
 
+def test_null_tokens_apply_only_when_asked_for(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Loan_ID,DRR Status\nNA,NAB\n")
+    assert values(files.scan_csv(spark, str(tmp_path), layouts.BOUNCES)) == [("NA", "NAB")]
+    assert values(files.scan_csv(spark, str(tmp_path), layouts.BOUNCES, ["NA"])) == [(None, "NAB")]
+
+
 def test_parquet_of_text_is_typed_like_any_other_file(spark, tmp_path):
     line = {"total_late_days": "-3.7", "instalment_due_date": "1"}
     header, cells = sheet(layouts.PAR_LINES, line)

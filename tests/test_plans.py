@@ -1,5 +1,6 @@
 """The physical plans have the shape that a large book needs."""
 
+import random
 import re
 
 import pytest
@@ -8,8 +9,12 @@ from pyspark.sql import functions as F
 from duebook.operators import joins, ordering, report
 from duebook.plans.portfolio.worklists import collector_call_list
 from duebook.plans.quality.book import stratified_audit_sample
-from duebook.sources.tables import read_payment_feeds, read_status_feeds
-from tests.support import RUN, plan_of, settings
+from duebook.plans.reporting.daily import collected_totals
+from duebook.policy import STANDARD
+from duebook.sources.tables import read_payment_feeds, read_status_feeds, read_table
+from duebook.statements import statement
+from duebook.streaming.loans import stream_current_dpd
+from tests.support import RUN, assert_matches_sql, plan_of, settings, values
 
 ROWS = 60_000
 
@@ -53,6 +58,22 @@ def test_fan_out_splits_a_key_that_is_hot_on_its_right_side(spark, at_scale):
     assert largest_task(joined) < ROWS / 6
 
 
+def test_collections_split_the_suspense_contract(spark, at_scale, inputs):
+    loans = [STANDARD.suspense_contract if at % 3 == 0 else at for at in range(3000)]
+    for file in range(8):
+        numbers = random.Random(file).sample(range(10**9), len(loans))
+        payments = [
+            {"contract_id": loan, "transaction_id": number, "excess": number}
+            for loan, number in zip(loans, numbers)
+        ]
+        inputs.add("payments", *payments)
+    inputs.add("prior_report", *[{"contract_id": loan} for loan in set(loans)])
+
+    totals = collected_totals(spark, inputs.path)
+    assert len(totals.collect()) == len(set(loans))
+    assert "SortMergeJoin(skew=true) [run_date" in plan_of(totals)
+
+
 def test_a_sort_spreads_a_hot_key(spark, at_scale, tmp_path):
     ordering.sort_evenly(rows_with_hot_key(spark, 7), "key").write.parquet(str(tmp_path / "sorted"))
     files = spark.read.parquet(str(tmp_path / "sorted")).groupBy("_metadata.file_name").count()
@@ -76,3 +97,14 @@ def test_report_prunes_its_scans_and_shuffles_the_book_once(spark, at_scale, sma
 @pytest.mark.parametrize("job", [collector_call_list, stratified_audit_sample])
 def test_top_rows_are_trimmed_before_their_group_is_gathered(spark, small_dir, job):
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(job(spark, small_dir)))
+
+
+def test_a_table_partitioned_by_run_is_pruned_and_streams_too(spark, small_dir, tmp_path):
+    par = read_table(spark, small_dir, "par_lines")
+    par.write.partitionBy("run_date").parquet(str(tmp_path / "par_lines.parquet"))
+
+    one_run = read_table(spark, str(tmp_path), "par_lines", [RUN])
+    assert re.search(r"PartitionFilters: \[[^\]]*run_date#\d+ = 2024-06-24", plan_of(one_run))
+    assert values(one_run) == values(par.filter(F.col("run_date") == RUN))
+    standings = stream_current_dpd(spark, str(tmp_path))
+    assert_matches_sql(standings, small_dir, statement("stream_current_dpd"))
