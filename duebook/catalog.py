@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 
 from duebook import models, plans, streaming
 
-type Job = Callable[..., DataFrame]
+Job = Callable[..., DataFrame]
 
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every public function that takes ``spark`` and ``data_dir`` and returns a DataFrame."""
+    """Every public function that needs only a session and its folders to return a DataFrame."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming, models)
@@ -31,8 +31,9 @@ def jobs() -> dict[str, Job]:
 
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
+    required = [name for name, item in signature.parameters.items() if item.default is item.empty]
     return (
         not function.__name__.startswith("_")
-        and list(signature.parameters)[:2] == ["spark", "data_dir"]
+        and required in (["spark", "data_dir"], ["spark", "data_dir", "output_dir"])
         and signature.return_annotation is DataFrame
     )

@@ -16,9 +16,8 @@ from duebook.session import build_session
 def read_policy(path: str) -> Policy:
     """The standard policy with the settings of a JSON file laid over it."""
     settings = json.loads(Path(path).read_text("utf-8"))
-    return Policy(
-        **{name: tuple(value) if type(value) is list else value for name, value in settings.items()}
-    )
+    lists = {name: tuple(value) for name, value in settings.items() if isinstance(value, list)}
+    return Policy(**(settings | lists))
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -6,8 +6,8 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-type ColumnOrName = Column | str
-type Rule = tuple[Column, Any]
+ColumnOrName = Column | str
+Rule = tuple[Column, Any]
 
 
 def as_column(column: ColumnOrName) -> Column:

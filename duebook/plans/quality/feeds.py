@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.conditions import fill_null
@@ -46,10 +46,11 @@ def profile_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
         (F.count("prior_report") > 0).alias("known"), F.array(*per_feed).alias("per_feed")
     )
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
     contract = F.col("contract_id")
+    untidy = (contract == "") | (contract != normalize_id(contract, strip=True))
     return (
         contracts.select(*LOAN_KEY, "known", F.inline("per_feed"))
         .filter(F.col("kinds") > 0)
@@ -57,9 +58,7 @@ def profile_feeds(feeds: Mapping[str, DataFrame]) -> DataFrame:
         .agg(
             F.sum("rows").alias("row_count"),
             rows_where(contract.isNull()).alias("null_ids"),
-            rows_where((contract == "") | (contract != normalize_id(contract, strip=True))).alias(
-                "untidy_ids"
-            ),
+            rows_where(untidy).alias("untidy_ids"),
             F.count(contract).alias("contracts"),
             rows_where(contract.isNotNull() & ~F.col("known")).alias("unknown_rows"),
             F.sum(F.col("rows") - F.col("kinds")).alias("surplus_copies"),

@@ -36,9 +36,8 @@ def daily_collection_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     receipts = all_receipts(*read_tables(spark, data_dir, "payments", "hybrid_events"))
     last_day = as_of_date("run_date")
     first_day = month_start(last_day)
-    day = F.when(F.col("feed") == NORMAL_FEED, F.col("payment_date")).otherwise(
-        F.col("received_on")
-    )
+    normal = F.col("feed") == NORMAL_FEED
+    day = F.when(normal, F.col("payment_date")).otherwise(F.col("received_on"))
     # Receipts outside the month fall into one undated row, which keeps their run on the curve.
     daily = receipts.groupBy(
         "run_date", "feed", F.when(day.between(first_day, last_day), day).alias("day")

@@ -1,7 +1,7 @@
 """Matching payments against cash notices, bounces, principal and each other.
 
-The suspense contract alone holds a large share of all payments, so payments are reduced to days
-or totals before they meet anything else by contract.
+The suspense contract alone holds a large share of all payments, so one side of every match is
+first reduced to distinct keys, days or totals. No join pairs raw rows with raw rows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

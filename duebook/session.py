@@ -3,10 +3,13 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # Recording the Python call site of every column doubles the time it takes to build a plan.
 _DEFAULTS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 _FORCE_SKEW_SPLIT = "spark.sql.adaptive.forceOptimizeSkewedJoin"
@@ -56,7 +59,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 
     Every action is awaited before the first failure is raised, so none is left running.

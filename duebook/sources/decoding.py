@@ -11,7 +11,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched, chain, pairwise
+from itertools import chain, islice, pairwise
 from typing import NamedTuple
 from xml.etree import ElementTree
 
@@ -80,7 +80,7 @@ def decode_batches(
             for index, (feed, suffix, content) in enumerate(files)
             for record in _file_records(content.as_py(), suffix, requests[feed])
         )
-        for chunk in batched(records, _RECORDS_PER_BATCH):
+        while chunk := list(islice(records, _RECORDS_PER_BATCH)):
             indexes, *columns = zip(*chunk)
             decoded = pa.record_batch(list(columns), schema=pa.schema(_RECORD_FIELDS))
             yield decoded.add_column(0, "file", batch["file"].take(list(indexes)))

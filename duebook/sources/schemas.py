@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from duebook.functions.numbers import MONEY
 
-type Schema = Mapping[str, str]
+Schema = Mapping[str, str]
 
 TABLE_SCHEMAS: Mapping[str, Schema] = {
     "run_manifest": {

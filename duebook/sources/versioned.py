@@ -11,7 +11,7 @@ from duebook.functions.conditions import fill_null
 from duebook.sources.schemas import Schema, ddl, empty_table
 from duebook.sources.storage import SharedPath
 
-type Combine = Callable[[DataFrame], DataFrame]
+Combine = Callable[[DataFrame], DataFrame]
 
 _UNDATED = "undated"
 
@@ -98,7 +98,7 @@ class VersionedTable:
         if self.period is None:
             typed.write.parquet(f"{target}/period={_UNDATED}")
         else:
-            dated = typed.withColumn("period", self._period_name).hint("rebalance", "period")
+            dated = typed.withColumn("period", self._period_name)
             dated.write.partitionBy("period").parquet(str(target))
         written = [f"{attempt}/{name}" for name in target.names()]
         (self._commits / f"{version}-{change}").create(json.dumps(sorted([*kept, *written])))

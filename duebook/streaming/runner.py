@@ -12,7 +12,7 @@ from duebook.sources.schemas import TABLE_SCHEMAS, ddl
 from duebook.sources.storage import SharedPath
 from duebook.sources.versioned import VersionedTable
 
-type Transform = Callable[[DataFrame], DataFrame]
+Transform = Callable[[DataFrame], DataFrame]
 
 FILES_PER_BATCH = 2_000
 
@@ -116,7 +116,8 @@ def rederive_changed_keys(
 
     def apply(change: str, batch: DataFrame) -> None:
         with cached(summarize(batch)) as news:
-            facts.append(change, news)
+            # Every later batch reads the facts again, so they are worth writing in full files.
+            facts.append(change, news.hint("rebalance"))
             periods = facts.periods_of(news)
             fresh = derive(keep_listed(facts.read(periods), news, keys))
             results.merge(

@@ -87,7 +87,7 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_text: bool = False
     def cell(value, address: str) -> str:
         if not isinstance(value, str):
             return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
-        text = f'<t xml:space="preserve">{escape(value, {"\r": "_x000D_"})}</t>'
+        text = f'<t xml:space="preserve">{escape(value)}</t>'.replace("\r", "_x000D_")
         if not shared_text:
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
         texts.append(f"<si><r>{text}</r></si>")

@@ -30,5 +30,7 @@ def test_the_run_date_and_the_output_folder_must_be_given(capsys):
     assert "required: --output-dir, --run-date" in capsys.readouterr().err
 
 
-def test_help_lists_the_jobs_with_their_purpose():
-    assert "Publish one day's resolution report" in build_parser().format_help()
+def test_help_lists_the_jobs_with_their_purpose_and_no_helpers():
+    overview = build_parser().format_help()
+    assert "Publish one day's resolution report" in overview
+    assert "correct_reports" in overview and "stream_table" not in overview
