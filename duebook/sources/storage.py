@@ -1,6 +1,7 @@
 """Listings and small files on the cluster's shared storage, through Hadoop's file system API."""
 
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -64,5 +65,15 @@ class SharedPath:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator["SharedPath"]:
+        """Make a folder under a new name in this one, and remove just that when the block ends."""
+        child = self / f"{purpose}-{uuid4().hex}"
+        self._files.mkdirs(child._path)
+        try:
+            yield child
+        finally:
+            self._files.delete(child._path, True)
+
     def _java(self, class_name: str):
         return getattr(self._spark._jvm, class_name)

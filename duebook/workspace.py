@@ -1,11 +1,15 @@
 """Working folders under ``spark.checkpoint.dir``, the shared folder that the cluster names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from duebook.sources.storage import SharedPath
+
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,6 +18,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_root(spark)}/duebook/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder on shared storage that is removed again when the block ends."""
+    with SharedPath(spark, f"{_shared_root(spark)}/duebook").temporary_child(purpose) as folder:
+        yield str(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Store ``rows`` on shared storage and read them back.
 
