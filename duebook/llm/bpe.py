@@ -23,7 +23,7 @@ from sentencepiece import SentencePieceProcessor
 from duebook.llm.arrays import offsets_of
 from duebook.llm.batches import lists_of, objects, slices
 from duebook.llm.corpus import whole_text
-from duebook.llm.words import encode_lists
+from duebook.llm.words import Words
 
 # Contractions, then words, numbers and symbols with their leading blank, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -89,9 +89,10 @@ def encode_documents(docs: DataFrame, model: BytePairModel) -> DataFrame:
         split, encode_pre_token = regex.compile(model.pattern).findall, _pre_token_encoder(model)
         for batch in slices(batches):
             matches = [split(text, concurrent=False) for text in objects(batch["text"])]
-            found = encode_lists(pa.array(matches, pa.list_(pa.string())))
-            distinct = list(map(encode_pre_token, objects(found.vocabulary)))
-            running = pa.array(distinct, pa.list_(pa.int32())).take(found.codes)
+            found = Words.from_lists(pa.array(matches, pa.list_(pa.string())))
+            distinct, codes = found.dictionary()
+            encoded = list(map(encode_pre_token, objects(distinct)))
+            running = pa.array(encoded, pa.list_(pa.int32())).take(codes)
             token_ids = lists_of(running.flatten(), running.offsets.to_numpy()[found.offsets])
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
 

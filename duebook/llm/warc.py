@@ -97,7 +97,8 @@ def normalize_archives(spark: SparkSession, source: str, target: str) -> DataFra
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
     """The ``archive``, ``offset``, ``length``, ``record_id`` and ``url`` of every member."""
-    return spark.read.json(folder, _INDEX_SCHEMA, mode="FAILFAST", pathGlobFilter=f"*{_INDEX_SUFFIX}")
+    sidecars = f"*{_INDEX_SUFFIX}"
+    return spark.read.json(folder, _INDEX_SCHEMA, mode="FAILFAST", pathGlobFilter=sidecars)
 
 
 def read_records(index: DataFrame, folder: str) -> DataFrame:
@@ -142,7 +143,8 @@ def resolve_captures(records: DataFrame) -> DataFrame:
         F.length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest"),
     )
-    captures = settle(summaries.filter(F.col("record_type").isin("response", "revisit")), "captures")
+    is_capture = F.col("record_type").isin("response", "revisit")
+    captures = settle(summaries.filter(is_capture), "captures")
     is_response = F.col("record_type") == "response"
     stored = F.min(F.struct("page_id", "payload_bytes", "payload_digest")).alias("stored")
     responses = captures.filter(is_response).groupBy("holder").agg(stored)
@@ -206,8 +208,13 @@ def _rewrite(path: str, target: str, name: str) -> int:
             if len(rest) != size or not rest.endswith(_RECORD_END.encode()):
                 raise ValueError(f"record {count} of {path} does not end where its length says")
             length = archive.write(gzip.compress(head + rest, compresslevel=6, mtime=0))
-            names = {"record_id": headers.get("warc-record-id"), "url": headers.get("warc-target-uri")}
-            entry = {"archive": name, "offset": offset, "length": length, **names}
+            entry = {
+                "archive": name,
+                "offset": offset,
+                "length": length,
+                "record_id": headers.get("warc-record-id"),
+                "url": headers.get("warc-target-uri"),
+            }
             index.write(json.dumps(entry).encode() + b"\n")
             count, offset = count + 1, offset + length
     return count

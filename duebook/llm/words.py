@@ -1,88 +1,122 @@
-"""The words of a slice of texts as integer codes, so that no Python runs per running word."""
+"""The words of a slice of texts as flat arrays, so that no Python runs per word."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-import xxhash
 
-from duebook.llm.arrays import offsets_of, ranges
-from duebook.llm.batches import lists_of, objects
+from duebook.llm.arrays import GOLDEN, mix, offsets_of, ranges
+from duebook.llm.batches import lists_of
 
-_NOT_WORD = regex.compile(r"[^\p{L}\p{N}\p{M}\n]+")
+_WIDE_SEPARATOR = r"[^\x00-\x7F\pL\pN\pM]"
+_BLANK_ASCII_SEPARATORS = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
+_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Text ``i`` reads ``vocabulary[codes[offsets[i]:offsets[i + 1]]]``."""
+    """Text ``i`` reads ``strings[offsets[i]:offsets[i + 1]]``."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray
+    strings: pa.Array
     offsets: np.ndarray
 
+    @classmethod
+    def from_lists(cls, lists: pa.ListArray) -> "Words":
+        """Texts that are already split."""
+        return cls(lists.flatten(), offsets_of(lists.value_lengths().to_numpy()))
+
     @property
     def counts(self) -> np.ndarray:
         """The number of words in each text."""
         return np.diff(self.offsets)
 
+    @property
+    def owners(self) -> np.ndarray:
+        """The text number of each word."""
+        return np.repeat(np.arange(len(self.counts)), self.counts)
+
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every running word that, unlike its code, is the same in any slice."""
-        spellings = objects(self.vocabulary.cast(pa.binary()))
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)[self.codes]
+        """A 64-bit hash of each word, which takes in its bytes eight at a time."""
+        content, edges = raw_bytes(self.strings)
+        eights = np.ndarray(len(content) + 1, "<u8", content + bytes(8), strides=(1,))
+        lengths = np.diff(edges)
+        hashes = mix(eights[edges[:-1]] & _LOW_BYTES[np.minimum(lengths, 8)])
+        long = np.flatnonzero(lengths > 8)
+        further = (lengths[long] - 1) // 8
+        words, skips = np.repeat(long, further), 8 * ranges(1, further)
+        blocks = eights[edges[words] + skips] & _LOW_BYTES[np.minimum(lengths[words] - skips, 8)]
+        np.add.at(hashes, words, mix(mix(blocks) + skips.astype(np.uint64)))
+        return mix(hashes + (lengths + 1).astype(np.uint64) * GOLDEN)
+
+    def dictionary(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and each word's number among them."""
+        encoded = self.strings.dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The start and the text number of every ``width`` consecutive words of one text."""
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.offsets[:-1], counts), np.repeat(np.arange(len(counts)), counts)
 
-    def totals(self, per_entry: np.ndarray | pa.Array) -> np.ndarray:
-        """Sum a value of each vocabulary entry over the running words of each text."""
-        return np.diff(offsets_of(np.asarray(per_entry)[self.codes])[self.offsets])
+    def count_marked(self, marked: np.ndarray | pa.Array) -> np.ndarray:
+        """How many words of each text are marked."""
+        return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
+
+    def count_distinct(self, hashes: np.ndarray) -> np.ndarray:
+        """How many different ``hashes`` the words of each text have."""
+        bits = len(self.offsets).bit_length() + 1
+        pairs = np.sort(self.owners << 64 - bits | (hashes >> np.uint64(bits)).view(np.int64))
+        owners = pairs[np.diff(pairs, prepend=-1) > 0] >> 64 - bits
+        return np.bincount(owners, minlength=len(self.counts))
 
     def select(self, keep: np.ndarray) -> "Words":
-        """Only the running words that ``keep`` marks."""
-        return Words(self.vocabulary, self.codes[keep], offsets_of(keep)[self.offsets])
-
-    def distinct(self) -> "Words":
-        """Each word of a text once, in no particular order."""
-        size = max(len(self.vocabulary), 1)
-        bases = np.arange(len(self.offsets)) * size
-        pairs = np.sort(np.repeat(bases[:-1], self.counts) + self.codes)
-        pairs = pairs[np.diff(pairs, prepend=-1) > 0]
-        return Words(self.vocabulary, pairs % size, np.searchsorted(pairs, bases))
-
-    def rewrite(self, entries: "Words") -> "Words":
-        """Replace vocabulary entry ``i``, wherever it occurs, by text ``i`` of ``entries``."""
-        counts = entries.counts[self.codes]
-        codes = entries.codes[ranges(entries.offsets[self.codes], counts)]
-        return Words(entries.vocabulary, codes, offsets_of(counts)[self.offsets])
+        """Only the words that ``keep`` marks."""
+        if keep.all():
+            return self
+        return Words(self.strings.filter(keep), offsets_of(self.count_marked(keep)))
 
     def lists(self) -> pa.ListArray:
         """The words of each text."""
-        return lists_of(self.vocabulary.take(self.codes), self.offsets)
+        return lists_of(self.strings, self.offsets)
 
     def joined(self) -> pa.Array:
-        """Each text with one space between its words."""
+        """Each text with one blank between its words."""
         return pc.binary_join(self.lists(), " ")
 
 
-def encode_lists(lists: pa.ListArray) -> Words:
-    """Texts that are already split."""
-    encoded = lists.flatten().cast(pa.string()).dictionary_encode()
-    counts = pc.list_value_length(lists).to_numpy()
-    return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets_of(counts))
-
-
 def split_words(texts: pa.Array) -> Words:
     r"""The matches of ``[^\x20\x09-\x0D]+``, unchanged."""
-    pieces = encode_lists(pc.ascii_split_whitespace(texts))
-    return pieces.select(pieces.codes != pc.index(pieces.vocabulary, "").as_py())
+    trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))
+    pieces = Words.from_lists(pc.ascii_split_whitespace(trimmed))
+    return pieces.select(pc.binary_length(pieces.strings).to_numpy() > 0)
+
+
+def plain_words(texts: pa.Array) -> Words:
+    """The runs of letters and digits, in lower case and with ``ß`` as its capitals spell it."""
+    folded = pc.replace_substring_regex(pc.utf8_lower(texts), "ß", "ss")
+    narrow = pc.replace_substring_regex(folded, _WIDE_SEPARATOR, " ")
+    return split_words(translate_bytes(narrow, _BLANK_ASCII_SEPARATORS))
+
+
+def raw_bytes(strings: pa.Array) -> tuple[bytes, np.ndarray]:
+    """The UTF-8 of all strings end to end, and the offsets between them."""
+    _, offsets, content = strings.cast(pa.string()).buffers()
+    edges = offsets_of(pc.binary_length(strings).to_numpy())
+    if not edges[-1]:
+        return b"", edges
+    start = np.frombuffer(offsets, np.int32)[strings.offset]
+    return content.slice(start, edges[-1]).to_pybytes(), edges
+
+
+def translate_bytes(texts: pa.Array, table: bytes) -> pa.Array:
+    """Apply a table for ``bytes.translate`` that only exchanges ASCII characters."""
+    content, edges = raw_bytes(texts)
+    buffers = map(pa.py_buffer, (edges.astype(np.int32), content.translate(table)))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
 
 
-def plain_words(words: Words) -> Words:
-    """The runs of letters and digits within ``words``, case-folded."""
-    if not len(words.vocabulary):
-        return words
-    folded = _NOT_WORD.sub(" ", "\n".join(objects(words.vocabulary)).casefold())
-    return words.rewrite(split_words(pc.split_pattern(pa.array([folded]), "\n").flatten()))
+def count_characters(texts: pa.Array, characters: str) -> np.ndarray:
+    """How many of the given ASCII characters each text holds."""
+    content, edges = raw_bytes(texts)
+    marks = content.translate(bytes(chr(byte) in characters for byte in range(256)))
+    return np.diff(np.searchsorted(np.flatnonzero(np.frombuffer(marks, bool)), edges))
