@@ -12,9 +12,15 @@ from pyspark.sql import functions as F
 from duebook.llm import warc
 from duebook.llm.bpe import BytePairModel, decode_tokens, encode_documents
 from duebook.llm.corpus import read_corpus_table
+from duebook.llm.decontamination import contamination
 from duebook.llm.exact_dedup import exact_copies
 from duebook.llm.html_text import extract_main_text
+from duebook.llm.labels import is_held_out
+from duebook.llm.near_dedup import near_copies
+from duebook.llm.quality import quality_scores
 from duebook.llm.sharding import assign_shards
+from duebook.llm.substring_dedup import remove_repeated_passages
+from duebook.llm.toxicity import REJECT_FROM, train_toxicity
 from duebook.workspace import new_folder, temporary_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -28,6 +34,22 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> BytePairModel:
     return BytePairModel.from_rank_file(f"{folder}/{RANK_FILE}")
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels that models may learn from: all but those of the held-out documents."""
+    return read_corpus_table(spark, data_dir, "labels").filter(~is_held_out())
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and whether it is the one that stays."""
+    return near_copies(read_corpus_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, with a digest of those it keeps."""
+    cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def balanced_shards(
     spark: SparkSession, data_dir: str, map_dir: str | None = None, shards: int = 16
 ) -> DataFrame:
@@ -49,6 +71,18 @@ def balanced_shards(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's calibrated chance of being toxic, and whether that rejects it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = train_toxicity(docs, training_labels(spark, data_dir)).score(docs)
+    return scored.select("document.doc_id", "score").select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= REJECT_FROM).cast("int").alias("predicted"),
+    )
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, without its furniture and markup."""
     return extract_main_text(read_corpus_table(spark, data_dir, "pages"))
@@ -80,3 +114,22 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
         warc.write_archives(read_corpus_table(spark, data_dir, "pages"), f"{folder}/pages")
         warc.normalize_archives(spark, f"{folder}/pages", output_dir)
     return warc.resolve_captures(warc.read_records(warc.read_index(spark, output_dir), output_dir))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it leaks a benchmark item, and which one most."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return contamination(docs, read_corpus_table(spark, data_dir, "benchmark"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being of good quality, and whether that is enough to keep it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality_scores(docs, training_labels(spark, data_dir)).select(
+        "doc_id",
+        (F.col("score") >= 0.5).alias("kept"),
+        "score",
+        "text_score",
+        "metadata_score",
+        is_held_out().alias("held_out"),
+    )
