@@ -11,10 +11,11 @@ import base64
 import struct
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _FIRST_CHARACTER = 0x100
 _TO_CHARACTERS = {byte: _FIRST_CHARACTER + byte for byte in range(256)}
 _TO_BYTES = {character: byte for byte, character in _TO_CHARACTERS.items()}
-_REMEMBERED_PRE_TOKENS, _REMEMBERED_LENGTH = 200_000, 32
+_REMEMBERED_PRE_TOKENS, _REMEMBERED_LENGTH = 150_000, 32
 
 # Field numbers and enum values of SentencePiece's ModelProto.
 _PIECES, _TRAINER_SPEC, _NORMALIZER_SPEC = 1, 2, 3
@@ -79,25 +80,30 @@ class BytePairModel:
         return cls(b"".join(fields), pattern)
 
 
-def encode_documents(docs: DataFrame, model: BytePairModel) -> DataFrame:
+def encode_documents(docs: DataFrame, model: BytePairModel, round_trip: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and ``token_ids``. A null or empty text has none.
 
     No token is special, so the spelling of one in a text is encoded like any other words.
+    ``round_trip`` adds the bytes that the ids are ``decoded`` to, without a second Python worker.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, encode_pre_token = regex.compile(model.pattern).findall, _pre_token_encoder(model)
+        processor = SentencePieceProcessor(model_proto=model.proto)
+        split = partial(regex.compile(model.pattern).findall, concurrent=False)
+        encode_pre_token, decode = _pre_token_encoder(processor), _decoder(processor)
         for batch in slices(batches):
-            matches = [split(text, concurrent=False) for text in objects(batch["text"])]
-            found = Words.from_lists(pa.array(matches, pa.list_(pa.string())))
+            matches = [pa.array(split(text), pa.string()) for text in objects(batch["text"])]
+            found = Words(pa.concat_arrays(matches), offsets_of(list(map(len, matches))))
             distinct, codes = found.dictionary()
             encoded = list(map(encode_pre_token, objects(distinct)))
             running = pa.array(encoded, pa.list_(pa.int32())).take(codes)
             token_ids = lists_of(running.flatten(), running.offsets.to_numpy()[found.offsets])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
+            decoded = {"decoded": decode(token_ids)} if round_trip else {}
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids, **decoded})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id bigint, token_ids array<int>")
+    schema = "doc_id bigint, token_ids array<int>" + (", decoded binary" if round_trip else "")
+    return texts.mapInArrow(encode, schema)
 
 
 def decode_tokens(token_ids: Column, model: BytePairModel) -> Column:
@@ -105,24 +111,24 @@ def decode_tokens(token_ids: Column, model: BytePairModel) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        processor = SentencePieceProcessor(model_proto=model.proto)
-        pieces = processor.id_to_piece(list(range(processor.unk_id())))
-        tokens = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
-        for lists in batches:
-            running = tokens.take(lists.flatten())
-            _, byte_offsets, content = running.buffers()
-            first_tokens = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-            offsets = np.frombuffer(byte_offsets, np.int32)[first_tokens]
-            yield pa.Array.from_buffers(
-                pa.binary(), len(lists), [None, pa.py_buffer(offsets), content]
-            )
+        yield from map(_decoder(SentencePieceProcessor(model_proto=model.proto)), batches)
 
     return decode(token_ids)
 
 
-def _pre_token_encoder(model: BytePairModel) -> Callable[[str], tuple[int, ...]]:
+def _decoder(processor: SentencePieceProcessor) -> Callable[[pa.ListArray], pa.Array]:
+    pieces = processor.id_to_piece(list(range(processor.unk_id())))
+    tokens = pa.array([piece.translate(_TO_BYTES).encode("latin-1") for piece in pieces])
+
+    def decode(lists: pa.ListArray) -> pa.Array:
+        offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+        return pc.binary_join(lists_of(tokens.take(lists.flatten()), offsets), b"")
+
+    return decode
+
+
+def _pre_token_encoder(processor: SentencePieceProcessor) -> Callable[[str], tuple[int, ...]]:
     """Encodes one pre-token, and remembers the first ones, among which are the common ones."""
-    processor = SentencePieceProcessor(model_proto=model.proto)
     unknown, remembered = processor.unk_id(), {}
 
     def encode(pre_token: str) -> tuple[int, ...]:

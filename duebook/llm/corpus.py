@@ -3,15 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.scratch import prepare_session
 from duebook.operators.joins import drop_listed, keep_listed, lookup
-from duebook.session import allow_skew_splitting
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder."""
-    allow_skew_splitting(spark)
+    prepare_session(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm import warc
-from duebook.llm.bpe import BytePairModel, decode_tokens, encode_documents
+from duebook.llm.bpe import BytePairModel, encode_documents
 from duebook.llm.corpus import read_corpus_table
 from duebook.llm.decontamination import contamination
 from duebook.llm.exact_dedup import exact_copies
@@ -92,13 +92,12 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of what they decode to."""
-    model = load_tokenizer(tokenizer_dir)
-    ids = F.col("token_ids")
-    return encode_documents(read_corpus_table(spark, data_dir, "documents"), model).select(
+    docs, ids = read_corpus_table(spark, data_dir, "documents"), F.col("token_ids")
+    return encode_documents(docs, load_tokenizer(tokenizer_dir), round_trip=True).select(
         "doc_id",
         F.size(ids).cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_tokens(ids, model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -12,11 +12,22 @@ Store = Callable[[DataFrame, str], DataFrame]
 
 # Once a step is on shared storage, nothing will read its shuffle files again.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_session(spark: SparkSession) -> None:
+    """Split hot keys and keep Arrow batches small, unless the session has its own settings.
+
+    A batch is held several times over outside the heap on its way to Python and back.
+    """
+    allow_skew_splitting(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3m")
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
     """Store a result that outlives its operator, and release the shuffles that led to it."""
-    allow_skew_splitting(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
         return materialize(rows, purpose)
 
@@ -28,7 +39,7 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
     Stored tables survive the loss of any executor. Shuffle files go as each step ends, so a job
     needs disk for its largest step rather than for the sum of them.
     """
-    allow_skew_splitting(spark)
+    prepare_session(spark)
     with temporary_folder(spark, purpose) as folder, default_settings(spark, _RELEASE_SHUFFLES):
 
         def store(rows: DataFrame, name: str) -> DataFrame:
