@@ -9,7 +9,7 @@ empty one, rows that repeat are copies, and an empty table passes through as one
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duebook.llm.bpe import decode_tokens, encode_documents
+from duebook.llm.bpe import encode_documents
 from duebook.llm.corpus import read_corpus_table
 from duebook.llm.decontamination import drop_contaminated
 from duebook.llm.exact_dedup import drop_exact_copies
@@ -41,12 +41,11 @@ def without_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids``, their number, and a digest of the bytes they decode to."""
-    model, ids = load_tokenizer(), F.col("token_ids")
-    return encode_documents(docs, model).select(
+    return encode_documents(docs, load_tokenizer(), round_trip=True).select(
         "doc_id",
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        ids,
-        F.sha2(decode_tokens(ids, model), 256).alias("decoded_sha256"),
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        "token_ids",
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
