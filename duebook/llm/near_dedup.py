@@ -25,6 +25,7 @@ from duebook.llm.arrays import mix, runs
 from duebook.llm.bagminhash import Bags, shingle_bags, signatures
 from duebook.llm.batches import lists_of, slices
 from duebook.llm.corpus import KEY_TYPE, elect_keepers, keep_documents, keyed_texts
+from duebook.llm.prefix_filter import prefix_buckets
 from duebook.llm.scratch import Store, scratch_tables, settle
 from duebook.operators.components import connected_components
 from duebook.operators.joins import keep_listed, lookup
@@ -188,10 +189,7 @@ def _roots(
     if contested.isEmpty():
         return placed.select("node", "root")
 
-    is_crowded = F.col("size") > rules.crowded_bucket
-    crowd = keep_listed(candidates, contested.filter(is_crowded), ["node"])
-    prefixes = store(_prefixes(store(_occurrences(crowd, rules), "occurrences"), rules), "prefixes")
-    rivals = store(contested.filter(~is_crowded).union(_contested(prefixes, placed)), "rivals")
+    rivals = _thinned(contested, candidates, placed, rules, store)
     blocks = store(_blocks(store(keep_listed(placed, rivals, ["node"]), "open"), rules), "blocks")
     seated = _visits(rivals, blocks).join(candidates.select("node", "text"), "node")
     merged = connected_components(store(_links(seated, ["meeting"], rules), "late-links"))
@@ -221,32 +219,21 @@ def _contested(members: DataFrame, placed: DataFrame) -> DataFrame:
     return open_members.select("bucket", "node", "size")
 
 
-def _occurrences(crowd: DataFrame, rules: NearCopyRules) -> DataFrame:
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            bags = shingle_bags(batch["text"], rules.shingle_words)
-            owners, hashes = bags.occurrences()
-            columns = [batch["node"].take(owners), bags.sizes[owners], hashes.view(np.int64)]
-            yield pa.record_batch(columns, ["node", "size", "bucket"])
-
-    schema = "node bigint, size bigint, bucket bigint"
-    return crowd.select("node", "text").mapInArrow(expand, schema)
-
-
-def _prefixes(occurrences: DataFrame, rules: NearCopyRules) -> DataFrame:
-    """Buckets by each text's rarest shingles.
-
-    Linked texts share at least ``threshold`` of either's shingles, so the rarest one that they
-    share is not among that many, less one, of either's commonest.
-    """
-    counts = occurrences.groupBy("bucket").count().filter(F.col("count") > 1)
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
-    return (
-        lookup(occurrences, counts, ["bucket"], "inner")
-        .withColumn("place", F.row_number().over(commonest_first))
-        .filter(F.col("place") >= F.col("size") * rules.threshold - _ROUNDING)
-        .select("bucket", "node")
-    )
+def _thinned(
+    contested: DataFrame,
+    candidates: DataFrame,
+    placed: DataFrame,
+    rules: NearCopyRules,
+    store: Store,
+) -> DataFrame:
+    """The contested buckets, with the crowded ones replaced by their members' prefix buckets."""
+    is_crowded = F.col("size") > rules.crowded_bucket
+    crowd = keep_listed(candidates, contested.filter(is_crowded), ["node"])
+    blocks = crowd.agg(F.ceil(F.sum("load") / rules.block_shingles)).first()[0]
+    if not blocks:
+        return contested
+    members = store(prefix_buckets(crowd, rules.shingle_words, rules.threshold, blocks), "prefixes")
+    return store(contested.filter(~is_crowded).union(_contested(members, placed)), "rivals")
 
 
 def _blocks(nodes: DataFrame, rules: NearCopyRules) -> DataFrame:
