@@ -24,8 +24,8 @@ class VersionedTable:
     the folders now in force. Readers follow the newest record, so a stop at any moment leaves the
     old or the new table, and a change that is on record is not applied again.
 
-    ``period`` is a date expression that partitions the rows. A merge rewrites only the periods
-    that it reaches, so its cost follows the change rather than the length of the history.
+    ``period`` is a date, or a bucket number, that partitions the rows. A merge rewrites only the
+    periods that it reaches, so its cost follows the change rather than the length of the history.
     """
 
     spark: SparkSession
@@ -37,8 +37,12 @@ class VersionedTable:
         """The names of the changes applied so far, oldest first."""
         return [record.partition("-")[2] for record in self._commits.names()]
 
+    def notes(self) -> dict:
+        """What the last change put on record with its rows, such as the input that they cover."""
+        return self._newest_record()["notes"]
+
     def periods_of(self, rows: DataFrame) -> set[str]:
-        """The periods in which ``rows`` fall; there is at most one per calendar day."""
+        """The periods in which ``rows`` fall; there is at most one per day or bucket."""
         if self.period is None:
             return {_UNDATED}
         return {name for (name,) in rows.select(self._period_name).distinct().collect()}
@@ -52,7 +56,13 @@ class VersionedTable:
         if change not in self.changes():
             self._commit(change, rows, kept=self._folders())
 
-    def merge(self, change: str, combine: Combine, periods: Collection[str] | None = None) -> None:
+    def merge(
+        self,
+        change: str,
+        combine: Combine,
+        periods: Collection[str] | None = None,
+        notes: dict | None = None,
+    ) -> None:
         """Replace stored rows with ``combine(stored rows)``, unless ``change`` was applied before.
 
         Only the rows of ``periods`` are handed over and replaced. Whatever ``combine`` returns
@@ -61,7 +71,7 @@ class VersionedTable:
         if change not in self.changes():
             folders = self._folders()
             reached = _within(folders, periods)
-            self._commit(change, combine(self._read(reached)), kept=set(folders) - set(reached))
+            self._commit(change, combine(self._read(reached)), set(folders) - set(reached), notes)
 
     def superseded_folders(self) -> list[str]:
         """The data folders that are no longer in force, for clearing out while no job runs."""
@@ -78,9 +88,14 @@ class VersionedTable:
     def _period_name(self) -> Column:
         return fill_null(self.period.cast("string"), _UNDATED)
 
-    def _folders(self) -> list[str]:
+    def _newest_record(self) -> dict:
         records = self._commits.names()
-        return json.loads((self._commits / records[-1]).first_line()) if records else []
+        record = json.loads((self._commits / records[-1]).first_line()) if records else []
+        # A change without notes is recorded as just its list of folders.
+        return {"folders": record, "notes": {}} if isinstance(record, list) else record
+
+    def _folders(self) -> list[str]:
+        return self._newest_record()["folders"]
 
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -88,7 +103,9 @@ class VersionedTable:
         paths = [f"{self.path}/{folder}" for folder in folders]
         return self.spark.read.schema(ddl(self.schema)).parquet(*paths)
 
-    def _commit(self, change: str, rows: DataFrame, kept: Collection[str]) -> None:
+    def _commit(
+        self, change: str, rows: DataFrame, kept: Collection[str], notes: dict | None = None
+    ) -> None:
         version = f"{len(self._commits.names()) + 1:010d}"
         attempt = f"data/{version}-{uuid4().hex}"
         target = SharedPath(self.spark, f"{self.path}/{attempt}")
@@ -100,8 +117,9 @@ class VersionedTable:
         else:
             dated = typed.withColumn("period", self._period_name)
             dated.write.partitionBy("period").parquet(str(target))
-        written = [f"{attempt}/{name}" for name in target.names()]
-        (self._commits / f"{version}-{change}").create(json.dumps(sorted([*kept, *written])))
+        folders = sorted([*kept, *(f"{attempt}/{name}" for name in target.names())])
+        record = {"folders": folders, "notes": notes} if notes else folders
+        (self._commits / f"{version}-{change}").create(json.dumps(record))
 
 
 def _within(folders: Sequence[str], periods: Collection[str] | None) -> list[str]:

@@ -72,9 +72,11 @@ class InputFolder:
             (path / f"{name}.parquet").mkdir(parents=True)
             self.add(name)
 
-    def add(self, name: str, *rows: Mapping) -> None:
-        """Add rows to a table as one more file."""
-        pq.write_table(arrow_table(name, rows), f"{self.path}/{name}.parquet/{uuid4().hex}.parquet")
+    def add(self, name: str, *rows: Mapping) -> Path:
+        """Add rows to a table as one more file, and return that file."""
+        file = Path(self.path, f"{name}.parquet", f"{uuid4().hex}.parquet")
+        pq.write_table(arrow_table(name, rows), file)
+        return file
 
 
 def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_text: bool = False) -> bytes:
