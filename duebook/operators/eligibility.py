@@ -14,7 +14,7 @@ from duebook.functions.dates import days_between, parse_mixed_date
 from duebook.functions.numbers import MONEY, money_total
 from duebook.functions.text import is_auto_debit
 from duebook.operators.columns import ensure_column, project_columns, require_columns, union_feeds
-from duebook.operators.joins import fan_out, lookup, mark_listed
+from duebook.operators.joins import distinct_keys, lookup, mark_listed, repeat_rows
 from duebook.operators.payments import HYBRID_FEED, NORMAL_FEED, PAYMENT_KEYS, candidate_payments
 from duebook.operators.runs import LOAN_KEY
 from duebook.policy import STANDARD, Policy
@@ -23,6 +23,8 @@ COUNTED, OTS_EXEMPT = "counted", "ots_exempt"
 AUTO_DEBIT, PRE_BOUNCE = "auto_debit", "pre_bounce"
 TOTAL_COLUMNS = ("emi_collected", "lpp_collected")
 
+_PAYMENT_KEY = ("feed", "payment_ref")
+
 
 @dataclass(frozen=True)
 class PaymentFeeds:
@@ -47,7 +49,7 @@ def old_payment_keys(ots_normal: DataFrame, ots_hybrid: DataFrame) -> DataFrame:
 
 def tag_ots(ledger: DataFrame, old_payments: DataFrame) -> DataFrame:
     """Add ``is_ots`` for lines that their feed's old-payment list names exactly."""
-    return mark_listed(ledger, old_payments, ["feed", "payment_ref"], "is_ots")
+    return mark_listed(ledger, old_payments, _PAYMENT_KEY, "is_ots")
 
 
 def filter_ots_tagged(ledger: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def enrich_payments(ledger: DataFrame, prior: DataFrame) -> DataFrame:
     The rules see yesterday's bucket, cash date and bounce date. A line of an unknown loan comes
     out once, with nulls.
     """
-    return fan_out(ledger, _loan_states(prior), LOAN_KEY)
+    return repeat_rows(enrich_payments_weighted(ledger, prior), "copies")
 
 
 def enrich_payments_weighted(ledger: DataFrame, prior: DataFrame) -> DataFrame:
@@ -69,9 +71,18 @@ def enrich_payments_weighted(ledger: DataFrame, prior: DataFrame) -> DataFrame:
 
     Sums use this with :func:`weighted`, so a much repeated loan does not multiply its payments.
     """
-    states = _loan_states(prior)
-    counted = states.groupBy(*states.columns).agg(F.count("*").alias("copies"))
-    return lookup(ledger, counted, LOAN_KEY)
+    return lookup(ledger, loan_states(prior), LOAN_KEY)
+
+
+def loan_states(prior: DataFrame) -> DataFrame:
+    """What the rules see of each loan, and on how many ``copies`` of its prior-report row."""
+    states = require_columns(prior, [*LOAN_KEY, "coll_cat", "cih_date", "bounced_date"])
+    return states.groupBy(
+        *LOAN_KEY,
+        "coll_cat",
+        parse_mixed_date("cih_date").alias("cih_date"),
+        parse_mixed_date("bounced_date").alias("bounced_date"),
+    ).agg(F.count("*").alias("copies"))
 
 
 def weighted(amount: str) -> Column:
@@ -101,6 +112,16 @@ def judge_payments(enriched: DataFrame, policy: Policy = STANDARD) -> DataFrame:
     return include_ots(exclude_pre_bounce(exclude_auto_debit(enriched, policy)))
 
 
+def judge_untagged(
+    enriched: DataFrame, old_payments: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
+    """Like :func:`judge_payments`, but only excluded lines are looked up and can be ``is_ots``."""
+    lines = exclude_pre_bounce(exclude_auto_debit(enriched, policy))
+    excluded = F.col("exclusion").isNotNull()
+    others = lines.filter(~excluded).withColumn("is_ots", F.lit(False))
+    return include_ots(union_feeds(others, tag_ots(lines.filter(excluded), old_payments)))
+
+
 def verdict() -> Column:
     """The name of the rule that decided a screened and judged line."""
     by_loan = first_match(
@@ -147,21 +168,30 @@ def combine_totals(*totals: DataFrame) -> DataFrame:
     return union_feeds(*totals).groupBy(*LOAN_KEY).agg(*sums)
 
 
+def eligible_totals(
+    candidates: DataFrame, old_payments: DataFrame, states: DataFrame, policy: Policy = STANDARD
+) -> DataFrame:
+    """The money of the candidate lines that count, per run and loan, given :func:`loan_states`.
+
+    The ledger is shuffled once, by loan, and what no rule excludes is summed right there. Only the
+    few excluded payments go on to ``old_payments``, which should be free of repeats.
+    """
+    lines = exclude_pre_bounce(exclude_auto_debit(lookup(candidates, states, LOAN_KEY), policy))
+    excluded = F.col("exclusion").isNotNull()
+    payment = [F.when(excluded, F.col(name)).alias(name) for name in _PAYMENT_KEY]
+    sums = lines.groupBy(*LOAN_KEY, excluded.alias("excluded"), *payment).agg(
+        F.sum(weighted("emi_amount")).alias("emi_collected"),
+        F.sum(weighted("lpp_amount")).alias("lpp_collected"),
+    )
+    exempt = lookup(sums.filter(F.col("excluded")), old_payments, _PAYMENT_KEY, "left_semi")
+    return combine_totals(sums.filter(~F.col("excluded")), exempt)
+
+
 def collected_totals(feeds: PaymentFeeds, policy: Policy = STANDARD) -> DataFrame:
     """The eligible money of both feeds per run and loan."""
     candidates = candidate_payments(feeds.payments, feeds.hybrid_events, policy)
-    old_payments = old_payment_keys(feeds.ots_normal, feeds.ots_hybrid)
-    return sum_collections(counted_payments(candidates, old_payments, feeds.prior_report, policy))
-
-
-def _loan_states(prior: DataFrame) -> DataFrame:
-    states = require_columns(prior, [*LOAN_KEY, "coll_cat", "cih_date", "bounced_date"])
-    return states.select(
-        *LOAN_KEY,
-        "coll_cat",
-        parse_mixed_date("cih_date").alias("cih_date"),
-        parse_mixed_date("bounced_date").alias("bounced_date"),
-    )
+    old_payments = distinct_keys(old_payment_keys(feeds.ots_normal, feeds.ots_hybrid), _PAYMENT_KEY)
+    return eligible_totals(candidates, old_payments, loan_states(feeds.prior_report), policy)
 
 
 def _exclude(ledger: DataFrame, applies: Column, reason: str) -> DataFrame:

@@ -18,7 +18,7 @@ from duebook.operators.columns import (
     union_feeds,
 )
 
-CROWDED_KEY_ROWS = 1_000_000
+_COPIES_PER_STEP = 10_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,21 +35,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*theirs.values())
 
 
-def fan_out(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], crowded_rows: int = CROWDED_KEY_ROWS
-) -> DataFrame:
+def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join to a ``table`` that may repeat a key any number of times.
 
-    Spark cannot split the right side of a left join, so the keys of ``table`` are counted first.
-    If one has more than ``crowded_rows`` rows, the join runs as an inner join, which splits on
+    Spark cannot split the right side of a left join. This runs as an inner join, which splits on
     both sides, plus the rows that match nothing.
     """
-    sizes = table.dropna(subset=list(keys)).groupBy(*keys).count()
-    if sizes.filter(F.col("count") > crowded_rows).isEmpty():
-        return lookup(rows, table, keys)
     return union_feeds(lookup(rows, table, keys, "inner"), drop_listed(rows, table, keys))
 
 
+def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, which is dropped; null means once.
+
+    Copies are made in two steps, so no array is as long as a large count.
+    """
+    count = F.coalesce(copies, F.lit(1))
+    steps = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_STEP))
+    within_step = F.sequence(F.lit(1), F.least(count - F.col("_made"), F.lit(_COPIES_PER_STEP)))
+    stepped = rows.withColumn("_made", F.explode(steps))
+    return stepped.withColumn("_copy", F.explode(within_step)).drop(copies, "_made", "_copy")
+
+
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The distinct keys of a table, without those that hold a null and so match nothing."""
     return project_columns(rows, keys).dropna().distinct()

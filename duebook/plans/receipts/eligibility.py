@@ -16,15 +16,15 @@ from duebook.operators.eligibility import (
     TOTAL_COLUMNS,
     PaymentFeeds,
     collected_totals,
-    enrich_payments,
     enrich_payments_weighted,
     filter_ots_tagged,
-    judge_payments,
+    judge_untagged,
     old_payment_keys,
     tag_ots,
     verdict,
     weighted,
 )
+from duebook.operators.joins import repeat_rows
 from duebook.operators.payments import INSTALMENT_PARTS, as_ledger, screen_payments
 from duebook.operators.runs import LOAN_KEY
 from duebook.policy import STANDARD, Policy
@@ -53,9 +53,8 @@ def payment_eligibility(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, policy: Policy = STANDARD
 ) -> DataFrame:
     """Keep an audit table that names, for every payment, the rule that decided if it counts."""
-    feeds = read_payment_feeds(spark, data_dir)
-    enriched = enrich_payments(_screened_lines(feeds, policy), feeds.prior_report)
-    verdicts = judge_payments(enriched, policy).select(
+    judged = _judged_lines(read_payment_feeds(spark, data_dir), policy)
+    verdicts = repeat_rows(judged, "copies").select(
         "feed", *LOAN_KEY, "payment_ref", "emi_amount", "lpp_amount", verdict().alias("verdict")
     )
     output_dir = output_dir or new_folder(spark, "eligibility")
@@ -83,9 +82,8 @@ def exclusion_waterfall(spark: SparkSession, data_dir: str, policy: Policy = STA
         return money_total("money", rows)
 
     outcome = F.col("verdict")
-    enriched = enrich_payments_weighted(_screened_lines(feeds, policy), feeds.prior_report)
     judged = (
-        judge_payments(enriched, policy)
+        _judged_lines(feeds, policy)
         .groupBy(*keys, verdict().alias("verdict"))
         .agg(F.sum(weighted("emi_amount")).alias("money"))
         .groupBy(*keys)
@@ -159,6 +157,7 @@ def collection_efficiency(
     )
 
 
-def _screened_lines(feeds: PaymentFeeds, policy: Policy) -> DataFrame:
+def _judged_lines(feeds: PaymentFeeds, policy: Policy) -> DataFrame:
     ledger = screen_payments(as_ledger(feeds.payments, feeds.hybrid_events), policy)
-    return tag_ots(ledger, old_payment_keys(feeds.ots_normal, feeds.ots_hybrid))
+    enriched = enrich_payments_weighted(ledger, feeds.prior_report)
+    return judge_untagged(enriched, old_payment_keys(feeds.ots_normal, feeds.ots_hybrid), policy)

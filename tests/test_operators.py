@@ -50,11 +50,16 @@ def test_null_keys_match_nothing_and_repeats_multiply_nothing(spark):
     assert values(joins.drop_listed(rows, listed, ["key"])) == [None, "b"]
 
 
-@pytest.mark.parametrize("crowded_rows", [1, 100])
-def test_fan_out_is_a_left_join_whether_or_not_a_key_is_crowded(spark, crowded_rows):
+def test_rows_are_repeated_by_their_count(spark):
+    rows = table(spark, "key,copies", [("a", None), ("b", 1), ("c", 10_000), ("d", 25_001)])
+    counts = joins.repeat_rows(rows, "copies").groupBy("key").count()
+    assert values(counts) == [("a", 1), ("b", 1), ("c", 10_000), ("d", 25_001)]
+
+
+def test_fan_out_is_a_left_join(spark):
     rows = table(spark, "key,x", [("a", 1), ("a", 1), ("b", 2), (None, 3)])
     matches = table(spark, "key,y", [("a", 4), ("a", None), ("a", 4), (None, 5), ("c", 6)])
-    joined = joins.fan_out(rows, matches, ["key"], crowded_rows)
+    joined = joins.fan_out(rows, matches, ["key"])
     assert values(joined) == values(rows.join(matches, "key", "left"))
 
 
