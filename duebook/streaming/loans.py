@@ -1,5 +1,6 @@
 """Streams that keep collectors' knowledge of each loan current."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,7 +12,7 @@ from duebook.functions.numbers import MONEY, MONEY_TOTAL
 from duebook.functions.text import says_yes
 from duebook.operators.columns import union_feeds
 from duebook.operators.delinquency import days_late
-from duebook.operators.joins import lookup
+from duebook.operators.joins import drop_listed, keep_listed, lookup
 from duebook.operators.ordering import running_total
 from duebook.operators.payments import instalment_worth
 from duebook.operators.runs import LOAN_KEY, on_dates, run_dates_of
@@ -22,6 +23,8 @@ from duebook.sources.versioned import VersionedTable
 from duebook.streaming.runner import catch_up, rederive_changed_keys, stream_table
 from duebook.workspace import new_folder
 
+CONTRACT_BUCKETS = 32
+
 _LOAN_SCHEMA = {"run_date": "date", "contract_id": "string"}
 _DPD_SCHEMA = {
     "contract_id": "string",
@@ -29,6 +32,7 @@ _DPD_SCHEMA = {
     "current_dpd": "int",
     "previous_dpd": "int",
     "peak_dpd": "int",
+    "runs": "array<struct<run_date: date, current_dpd: int>>",
 }
 _INSTANT_SCHEMA = {**_LOAN_SCHEMA, "emi": MONEY, "posted_at": "timestamp_ntz", "worth": MONEY_TOTAL}
 _ALERT_SCHEMA = {
@@ -47,33 +51,66 @@ _CASH_DAY_SCHEMA = {
 
 
 def dpd_standing(lateness: DataFrame) -> DataFrame:
-    """Each contract's latest, previous and peak DPD, from partial maxima per run."""
-    per_run = lateness.groupBy(*LOAN_KEY).agg(fill_null(F.max("current_dpd"), 0).alias("dpd"))
+    """Each contract's latest, previous and peak DPD, from partial maxima per run.
+
+    ``runs`` keeps the maxima that a late line could still make matter: the two newest and the
+    peak. Only while no DPD is known to be 0 or more do all count, as an unknown one stands for 0.
+    """
+    per_run = lateness.groupBy(*LOAN_KEY).agg(F.max("current_dpd").alias("current_dpd"))
     # A contract's list has one entry per run.
-    newest_first = F.sort_array(F.collect_list(F.struct("run_date", "dpd")), asc=False)
-    return per_run.groupBy("contract_id").agg(
-        F.max("run_date").alias("last_run_date"),
-        F.get(newest_first, 0).dpd.alias("current_dpd"),
-        F.get(newest_first, 1).dpd.alias("previous_dpd"),
-        F.max("dpd").alias("peak_dpd"),
+    newest_first = F.sort_array(F.collect_list(F.struct("run_date", "current_dpd")), asc=False)
+    runs, known = F.col("runs"), F.col("runs.current_dpd")
+    days = F.transform(known, lambda dpd: fill_null(dpd, 0))
+    peak = F.get(runs, F.array_position(known, F.array_max(known)).cast("int") - 1)
+    decisive = F.array_union(F.slice(runs, 1, 2), F.array(peak))
+    return (
+        per_run.groupBy("contract_id")
+        .agg(newest_first.alias("runs"))
+        .select(
+            "contract_id",
+            runs[0].run_date.alias("last_run_date"),
+            days[0].alias("current_dpd"),
+            F.get(days, 1).alias("previous_dpd"),
+            F.array_max(days).alias("peak_dpd"),
+            F.when(peak.current_dpd >= 0, decisive).otherwise(runs).alias("runs"),
+        )
     )
 
 
-def keep_current_dpd(par: DataFrame, output_dir: str) -> DataFrame:
-    """Upsert the DPD standing of the contracts that each batch of arrears lines mentions."""
-    spark = par.sparkSession
+def keep_current_dpd(par: DataFrame, output_dir: str, buckets: int = CONTRACT_BUCKETS) -> DataFrame:
+    """Upsert the DPD standing of the contracts that each batch of arrears lines mentions.
+
+    The table holds one row per contract however many runs there have been, and a batch rewrites
+    only the hash buckets of its contracts. ``buckets`` counts only when the table is new.
+    """
+    table = VersionedTable(par.sparkSession, f"{output_dir}/dpd_standing", _DPD_SCHEMA)
+    layout = {"buckets": buckets} | table.notes()
+    table = replace(table, period=F.pmod(F.xxhash64("contract_id"), layout["buckets"]))
+
+    def apply(change: str, batch: DataFrame) -> None:
+        with cached(days_late(batch)) as news:
+
+            def upsert(stored: DataFrame) -> DataFrame:
+                changed = keep_listed(stored, news, ["contract_id"])
+                facts = union_feeds(changed.select("contract_id", F.inline("runs")), news)
+                rows = union_feeds(drop_listed(stored, news, ["contract_id"]), dpd_standing(facts))
+                return rows.withColumn("bucket", table.period).hint("rebalance", "bucket")
+
+            table.merge(change, upsert, table.periods_of(news), layout)
+
     lines = par.select(*LOAN_KEY, "total_late_days", "ageing_for_par")
-    facts = VersionedTable(spark, f"{output_dir}/run_dpd", {**_LOAN_SCHEMA, "current_dpd": "int"})
-    results = VersionedTable(spark, f"{output_dir}/current_dpd", _DPD_SCHEMA)
-    return rederive_changed_keys(lines, days_late, facts, dpd_standing, results, ["contract_id"])
+    return catch_up(lines, table, apply).drop("runs")
 
 
 def stream_current_dpd(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    buckets: int = CONTRACT_BUCKETS,
 ) -> DataFrame:
     """Keep every contract's latest, previous and peak days past due as arrears lines stream in."""
     par = stream_table(spark, data_dir, "par_lines")
-    return keep_current_dpd(par, output_dir or new_folder(spark, "current-dpd"))
+    return keep_current_dpd(par, output_dir or new_folder(spark, "current-dpd"), buckets)
 
 
 def first_met(instants: DataFrame) -> DataFrame:

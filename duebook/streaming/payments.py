@@ -1,25 +1,28 @@
 """Streams that keep the record of payments and collections current."""
 
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.functions.numbers import MONEY
+from duebook.operators.columns import union_feeds
 from duebook.operators.eligibility import (
     PaymentFeeds,
     combine_totals,
-    counted_payments,
+    eligible_totals,
+    loan_states,
     old_payment_keys,
-    sum_collections,
 )
+from duebook.operators.joins import distinct_keys
 from duebook.operators.payments import LINE_COLUMNS, candidate_payments
 from duebook.operators.runs import on_dates
 from duebook.policy import STANDARD, Policy
 from duebook.session import cached
 from duebook.sources.tables import read_tables
 from duebook.sources.versioned import VersionedTable
-from duebook.streaming.runner import catch_up, first_deliveries, stream_table
+from duebook.streaming.runner import catch_up, catch_up_on_new_rows, stream_table
 from duebook.workspace import new_folder
 
 _TOTALS_SCHEMA = {
@@ -35,7 +38,7 @@ def keep_payment_versions(payments: DataFrame, output_dir: str) -> DataFrame:
     versions = payments.drop("run_date")
     path = f"{output_dir}/payment_versions"
     table = VersionedTable(payments.sparkSession, path, dict(versions.dtypes))
-    return catch_up(first_deliveries(versions), table, table.append)
+    return catch_up_on_new_rows(versions, table, table.append)
 
 
 def stream_payment_dedup(
@@ -52,21 +55,31 @@ def keep_collected_totals(
     """Add each batch's eligible money to the stored totals; both payment feeds are streams.
 
     A batch is judged by the same operators as the daily run, against only those runs of the prior
-    report that it mentions, and rewrites only those runs' totals.
+    report that it mentions, and rewrites only those runs' totals. The old-payment lists and each
+    run's loan states are prepared once per start.
     """
     path = f"{output_dir}/collected_totals"
     table = VersionedTable(feeds.payments.sparkSession, path, _TOTALS_SCHEMA, F.col("run_date"))
-    old_payments = old_payment_keys(feeds.ots_normal, feeds.ots_hybrid)
+    listed = old_payment_keys(feeds.ots_normal, feeds.ots_hybrid)
+    old_payments = distinct_keys(listed, listed.columns)
     candidates = candidate_payments(feeds.payments, feeds.hybrid_events, policy)
+    caches, prepared = ExitStack(), {}
+
+    def states_of(runs: frozenset[date]) -> DataFrame:
+        if new := runs.difference(*prepared):
+            states = loan_states(on_dates(feeds.prior_report, new))
+            prepared[new] = caches.enter_context(cached(states))
+        return on_dates(union_feeds(*[prepared[held] for held in prepared if held & runs]), runs)
 
     def apply(change: str, batch: DataFrame) -> None:
         with cached(batch):
-            runs = table.periods_of(batch)
-            prior = on_dates(feeds.prior_report, map(date.fromisoformat, runs))
-            added = sum_collections(counted_payments(batch, old_payments, prior, policy))
-            table.merge(change, lambda stored: combine_totals(stored, added), runs)
+            if runs := table.periods_of(batch):
+                states = states_of(frozenset(map(date.fromisoformat, runs)))
+                added = eligible_totals(batch, old_payments, states, policy)
+                table.merge(change, lambda stored: combine_totals(stored, added), runs)
 
-    return catch_up(candidates.select(*LINE_COLUMNS), table, apply)
+    with caches, cached(old_payments):
+        return catch_up(candidates.select(*LINE_COLUMNS), table, apply)
 
 
 def stream_collected_totals(

@@ -5,25 +5,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.functions.dates import month_start
 from duebook.operators.columns import union_feeds
 from duebook.operators.joins import drop_listed, keep_listed
-from duebook.session import allow_skew_splitting, cached, default_settings
+from duebook.session import allow_skew_splitting, cached
 from duebook.sources.schemas import TABLE_SCHEMAS, ddl
 from duebook.sources.storage import SharedPath
 from duebook.sources.versioned import VersionedTable
 
 Transform = Callable[[DataFrame], DataFrame]
+Apply = Callable[[str, DataFrame], None]
 
 FILES_PER_BATCH = 2_000
 
-# Without a watermark the state only grows, so it is kept on disk rather than on the heap.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+# By default Spark skips a file that is a week older than the newest, as a moved file can be.
+_ANY_AGE = "36500d"
+_DELIVERED_SCHEMA = {"digest": "binary", "month": "date"}
 
 
 def stream_files(
@@ -32,8 +29,8 @@ def stream_files(
     """The Parquet files in a folder or glob as a stream, with the declared schema of a table."""
     allow_skew_splitting(spark)
     schema = TABLE_SCHEMAS[name]
-    reader = spark.readStream.schema(ddl(schema)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path).select(*schema)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    return reader.schema(ddl(schema)).parquet(path).select(*schema)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,25 +41,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_files(spark, source, name)
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation folds the copies
-    before the shuffle, and a row is new while all its copies carry the same batch time.
-    """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .filter(F.col("_is_new"))
-        .drop("_is_new")
-    )
-
-
-def catch_up(
-    stream: DataFrame, table: VersionedTable, apply: Callable[[str, DataFrame], None]
-) -> DataFrame:
+def catch_up(stream: DataFrame, table: VersionedTable, apply: Apply) -> DataFrame:
     """Run a stream until it has nothing left, and return the table that it maintains.
 
     ``apply`` gets each batch with the name of the change under which to commit it to ``table``.
@@ -71,32 +50,50 @@ def catch_up(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         change = f"batch-{batch_id}"
-        if change in table.changes():
-            # The batch must still be computed, or the stream's own state would miss it.
-            batch.write.format("noop").mode("append").save()
-        else:
+        if change not in table.changes():
             apply(change, batch)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
-    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
-        query = writer.trigger(availableNow=True).start(
-            checkpointLocation=f"{table.path}/checkpoint"
-        )
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
+    writer.start(checkpointLocation=f"{table.path}/checkpoint").awaitTermination()
+    return table.read()
+
+
+def catch_up_on_new_rows(stream: DataFrame, table: VersionedTable, apply: Apply) -> DataFrame:
+    """Like :func:`catch_up`, but ``apply`` gets each distinct row only in its first batch.
+
+    What is remembered of a row is its SHA-256, in a table by month of ``posted_at``, so a batch
+    reads only the months that it reaches. Unlike a stream's own state, that table is tied to no
+    number of partitions, and the copies of a row are folded before they are shuffled.
+    """
+    path = f"{table.path}/delivered"
+    delivered = VersionedTable(table.spark, path, _DELIVERED_SCHEMA, F.col("month"))
+    cells = F.to_json(F.array(*[F.col(name).cast("string") for name in stream.columns]))
+    marks = {"digest": F.unhex(F.sha2(cells, 256)), "month": month_start("posted_at")}
+
+    def apply_new(change: str, batch: DataFrame) -> None:
+        rows = batch.distinct().withColumns(marks)
+        known = delivered.read(delivered.periods_of(batch.withColumns(marks)))
+        with cached(rows.join(known, "digest", "left_anti")) as news:
+            if change not in table.changes():
+                apply(change, news.select(*stream.columns))
+            # This comes last, so that a batch delivered again finds its rows still new.
+            delivered.append(change, news.hint("rebalance", "month"))
+
+    catch_up(stream, delivered, apply_new)
     return table.read()
 
 
 def fold_batches(
     stream: DataFrame, table: VersionedTable, summarize: Transform, keys: Sequence[str]
 ) -> DataFrame:
-    """Keep a table of sums: each batch is summarized and added to the stored rows of its keys."""
+    """Keep a table of sums: new rows are summarized and added to the stored rows of their keys."""
     sums = [F.sum(name).alias(name) for name in table.schema if name not in keys]
 
     def apply(change: str, batch: DataFrame) -> None:
         added = summarize(batch)
         table.merge(change, lambda stored: union_feeds(stored, added).groupBy(*keys).agg(*sums))
 
-    return catch_up(stream, table, apply)
+    return catch_up_on_new_rows(stream, table, apply)
 
 
 def rederive_changed_keys(
@@ -125,9 +122,3 @@ def rederive_changed_keys(
             )
 
     return catch_up(stream, results, apply)
-
-
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Adaptive execution cannot resize state, so it starts with one partition per core."""
-    cores = spark.sparkContext.defaultParallelism
-    return {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(cores)}

@@ -11,7 +11,7 @@ from duebook.operators.columns import union_feeds
 from duebook.operators.payments import BOUNCE_EVENT, RECEIPT_EVENT, payment_worth
 from duebook.session import cached
 from duebook.sources.versioned import VersionedTable
-from duebook.streaming.runner import catch_up, first_deliveries, fold_batches, stream_table
+from duebook.streaming.runner import catch_up_on_new_rows, fold_batches, stream_table
 from duebook.workspace import new_folder
 
 SESSION_GAP_MINUTES = 30
@@ -56,7 +56,7 @@ def keep_hourly_receipts(payments: DataFrame, output_dir: str) -> DataFrame:
         )
 
     table = VersionedTable(payments.sparkSession, f"{output_dir}/hourly_receipts", _HOURLY_SCHEMA)
-    return fold_batches(first_deliveries(receipts), table, by_hour, ["hour_start", "payment_mode"])
+    return fold_batches(receipts, table, by_hour, ["hour_start", "payment_mode"])
 
 
 def stream_hourly_receipts(
@@ -82,7 +82,7 @@ def keep_bounce_rates(hybrid: DataFrame, output_dir: str) -> DataFrame:
         )
 
     table = VersionedTable(hybrid.sparkSession, f"{output_dir}/weekly_debits", _WEEKLY_SCHEMA)
-    weeks = fold_batches(first_deliveries(debits), table, by_week, ["window_start"])
+    weeks = fold_batches(debits, table, by_week, ["window_start"])
     return weeks.withColumn("bounce_rate", ratio("bounced", "debits"))
 
 
@@ -153,7 +153,7 @@ def keep_payment_sessions(
                 months,
             )
 
-    return catch_up(first_deliveries(receipts), table, apply)
+    return catch_up_on_new_rows(receipts, table, apply)
 
 
 def stream_payment_sessions(

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.operators import joins, ordering, report
+from duebook.operators.eligibility import eligible_totals
 from duebook.plans.portfolio.worklists import collector_call_list
 from duebook.plans.quality.book import stratified_audit_sample
 from duebook.plans.reporting.daily import collected_totals
 from duebook.policy import STANDARD
 from duebook.sources.tables import read_payment_feeds, read_status_feeds, read_table
 from duebook.statements import statement
+from duebook.streaming import payments as payment_streams
 from duebook.streaming.loans import stream_current_dpd
 from tests.support import RUN, assert_matches_sql, plan_of, settings, values
 
@@ -53,12 +55,14 @@ def test_chained_lookups_split_a_hot_key(spark, at_scale, hot_key):
 
 
 def test_fan_out_splits_a_key_that_is_hot_on_its_right_side(spark, at_scale):
-    loans = spark.range(2500).toDF("key")
-    joined = joins.fan_out(loans, rows_with_hot_key(spark, 7), ["key"], crowded_rows=1000)
+    book = spark.range(2500).toDF("key")
+    joined = joins.fan_out(book, rows_with_hot_key(spark, 7), ["key"])
     assert largest_task(joined) < ROWS / 6
 
 
-def test_collections_split_the_suspense_contract(spark, at_scale, inputs):
+@pytest.fixture
+def loans(inputs):
+    """The loans of a ledger in which the suspense contract holds a third of the payments."""
     loans = [STANDARD.suspense_contract if at % 3 == 0 else at for at in range(3000)]
     for file in range(8):
         numbers = random.Random(file).sample(range(10**9), len(loans))
@@ -68,12 +72,47 @@ def test_collections_split_the_suspense_contract(spark, at_scale, inputs):
         ]
         inputs.add("payments", *payments)
     inputs.add("prior_report", *[{"contract_id": loan} for loan in set(loans)])
+    return loans
+
 
+def test_collections_split_the_suspense_contract(spark, at_scale, inputs, loans):
     totals = collected_totals(spark, inputs.path)
     assert len(totals.collect()) == len(set(loans))
     assert "SortMergeJoin(skew=true) [run_date" in plan_of(totals)
 
 
+def test_a_stream_batch_splits_the_suspense_contract(spark, at_scale, inputs, loans, monkeypatch):
+    plans = []
+
+    def observed(*arguments):
+        totals = eligible_totals(*arguments)
+        totals.collect()
+        plans.append(plan_of(totals))
+        return totals
+
+    monkeypatch.setattr(payment_streams, "eligible_totals", observed)
+    assert payment_streams.stream_collected_totals(spark, inputs.path).count() == len(set(loans))
+    assert "SortMergeJoin(skew=true) [run_date" in plans[0]
+
+
+def test_only_excluded_payments_reach_the_old_payment_lists(spark, at_scale, small_dir):
+    totals = collected_totals(spark, small_dir)
+    totals.collect()
+    plan = plan_of(totals).partition("== Initial Plan ==")[0]
+    (to_the_lists,) = re.findall(r"SortMergeJoin\S* \[feed#.*?SortMergeJoin", plan, re.DOTALL)
+    assert re.search(r"Filter .*auto_debit.*pre_bounce", to_the_lists)
+    assert len(re.findall(r"FileScan.*/payments\.parquet", plan)) == 1
+
+
+def test_building_the_report_starts_no_job(spark, small_dir):
+    feeds = read_status_feeds(spark, small_dir, [RUN]), read_payment_feeds(spark, small_dir, [RUN])
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("building", "building the report")
+    report.daily_report(*feeds)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tracker.getJobIdsForGroup("building") == []
+
+
 def test_a_sort_spreads_a_hot_key(spark, at_scale, tmp_path):
     ordering.sort_evenly(rows_with_hot_key(spark, 7), "key").write.parquet(str(tmp_path / "sorted"))
     files = spark.read.parquet(str(tmp_path / "sorted")).groupBy("_metadata.file_name").count()

@@ -1,6 +1,8 @@
 """Streams give the batch answer whatever the batching, the arrival order and the stops."""
 
+import os
 import random
+import time
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -8,7 +10,7 @@ import pytest
 
 from duebook.catalog import jobs
 from duebook.statements import statement
-from duebook.streaming import loans, windows
+from duebook.streaming import loans, payments, windows
 from tests.support import assert_matches_sql, stopped_at, values
 
 STREAMED_TABLES = {
@@ -36,7 +38,9 @@ def test_stream_survives_shuffled_deliveries_and_stops(spark, odd_dir, inputs, o
 
     def deliver(part):
         for table in STREAMED_TABLES[name]:
-            inputs.add(table, *tables[table][part::3])
+            # Each file looks a year older than the one before, as a moved file can.
+            modified = time.time() - part * 366 * 86_400
+            os.utime(inputs.add(table, *tables[table][part::3]), (modified, modified))
 
     def run():
         return jobs()[name](spark, inputs.path, output_dir)
@@ -65,8 +69,8 @@ def test_a_late_receipt_joins_two_sessions_across_a_month_end(spark, inputs, out
 
 
 def test_a_late_reversal_withdraws_an_alert(spark, inputs, output_dir):
-    def alerts_after(*payments):
-        rows = [{"posted_at": datetime(2024, 6, day), "excess": worth} for day, worth in payments]
+    def alerts_after(*paid):
+        rows = [{"posted_at": datetime(2024, 6, day), "excess": worth} for day, worth in paid]
         inputs.add("payments", *rows)
         alerts = loans.stream_instalment_met(spark, inputs.path, output_dir)
         return values(alerts, "met_at", "paid_by_then")
@@ -107,3 +111,27 @@ def test_cash_is_confirmed_across_a_month_end_whichever_comes_first(spark, input
         ("booked first", in_time),
         ("booked late", None),
     ]
+
+
+def test_a_small_batch_rewrites_one_bucket_of_compacted_standings(spark, inputs, output_dir):
+    history = [
+        {"contract_id": loan, "run_date": date(2024, month, 24), "total_late_days": 20 - month}
+        for loan in range(30)
+        for month in range(1, 7)
+    ]
+    inputs.add("par_lines", *history)
+    before = set(loans.stream_current_dpd(spark, inputs.path, output_dir, buckets=4).inputFiles())
+    inputs.add("par_lines", {"contract_id": 7, "run_date": "2024-03-24", "total_late_days": 50})
+    standings = loans.stream_current_dpd(spark, inputs.path, output_dir)
+    assert_matches_sql(standings, inputs.path, statement("stream_current_dpd"))
+    assert len(before) == 4 and len(before - set(standings.inputFiles())) == 1
+    assert {len(runs) for (runs,) in spark.read.parquet(*before).select("runs").collect()} == {3}
+
+
+def test_only_digests_are_remembered_of_delivered_rows(spark, inputs, output_dir):
+    versions = [{"narration": text} for text in (None, "", "null", "long " * 999)]
+    for _ in range(2):
+        inputs.add("payments", *versions, *versions)
+        assert payments.stream_payment_dedup(spark, inputs.path, output_dir).count() == 4
+    remembered = spark.read.parquet(f"{output_dir}/payment_versions/delivered/data/*/*/*")
+    assert remembered.columns == ["digest", "month"] and remembered.count() == 4
