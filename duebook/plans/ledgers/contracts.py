@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +10,14 @@ from pyspark.sql import functions as F
 from duebook.functions.conditions import holds
 from duebook.functions.numbers import MONEY
 from duebook.operators.columns import require_columns, union_feeds
-from duebook.operators.runs import LOAN_KEY, date_array, on_dates, run_dates_of, run_number
+from duebook.operators.runs import LOAN_KEY, date_array, on_dates, run_number
+from duebook.plans.ledgers.deliveries import (
+    commit_runs,
+    covered_runs,
+    pending_runs,
+    require_delivered,
+    run_fingerprints,
+)
 from duebook.sources.sinks import quarantine
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
@@ -34,25 +42,24 @@ HISTORY_SCHEMA = {
 }
 
 
-def updated_master(master: DataFrame, snapshot: DataFrame, latest_run: date) -> DataFrame:
-    """Fold one run's snapshot, which ``master`` has not seen, into it with a single aggregation."""
-    sightings = snapshot.dropna(subset=["contract_id"]).select(
-        "contract_id",
+def updated_master(master: DataFrame, snapshots: DataFrame, latest_run: date) -> DataFrame:
+    """Fold the snapshots of runs that ``master`` has not seen into it with a single aggregation."""
+    sightings = snapshots.dropna(subset=["contract_id"]).select(
+        *LOAN_KEY,
         F.col("run_date").alias("first_run_date"),
         F.col("run_date").alias("last_run_date"),
         F.lit(0).alias("runs_seen"),
-        F.lit(1).alias("seen_now"),
         "opn_dpd",
         "current_pos",
         F.col("opn_dpd").alias("peak_dpd"),
     )
     return (
-        union_feeds(master.withColumn("seen_now", F.lit(0)), sightings)
+        union_feeds(master, sightings)
         .groupBy("contract_id")
         .agg(
             F.min("first_run_date").alias("first_run_date"),
             F.max(F.struct("last_run_date", "opn_dpd", "current_pos")).alias("latest"),
-            (F.max("runs_seen") + F.max("seen_now")).alias("runs_seen"),
+            (F.max("runs_seen") + F.size(F.collect_set("run_date"))).alias("runs_seen"),
             F.max("peak_dpd").alias("peak_dpd"),
         )
         .select("*", "latest.*", (F.col("latest.last_run_date") == latest_run).alias("active"))
@@ -60,11 +67,23 @@ def updated_master(master: DataFrame, snapshot: DataFrame, latest_run: date) ->
     )
 
 
-def merge_snapshot(master: VersionedTable, prior: DataFrame, run_date: date) -> None:
-    """Apply one run's snapshot to the master table, in any order but only once."""
-    snapshot = on_dates(require_columns(prior, [*LOAN_KEY, "opn_dpd", "current_pos"]), [run_date])
-    latest_run = max([run_date, *map(date.fromisoformat, master.changes())])
-    master.merge(run_date.isoformat(), lambda stored: updated_master(stored, snapshot, latest_run))
+def merge_snapshots(master: VersionedTable, prior: DataFrame) -> None:
+    """Apply each new snapshot, in whatever order the runs arrive.
+
+    What a snapshot contributed cannot be taken back, so one that has changed rebuilds the master.
+    """
+    delivered = run_fingerprints(require_columns(prior, [*LOAN_KEY, "opn_dpd", "current_pos"]))
+    covered, pending = covered_runs(master), pending_runs(master, delivered)
+    if covered.keys() & pending.keys():
+        require_delivered(covered, delivered)
+        rebuilt = updated_master(master.read(periods=()), prior, max(delivered))
+        commit_runs(master, delivered, lambda _stored: rebuilt)
+        return
+    for run_date, files in pending.items():
+        covered[run_date] = files
+        snapshot = on_dates(prior, [run_date])
+        fold = partial(updated_master, snapshots=snapshot, latest_run=max(covered))
+        commit_runs(master, covered, fold)
 
 
 def contract_master_upsert(
@@ -72,14 +91,13 @@ def contract_master_upsert(
 ) -> DataFrame:
     """Keep one current row per contract; one that leaves the report stays, marked inactive.
 
-    A restart goes on with the snapshots not yet applied. Rows without an id are quarantined.
+    A restart takes in the snapshots that are new or changed. Rows without an id are quarantined.
     """
     output_dir = output_dir or new_folder(spark, "contract-master")
     prior = read_table(spark, data_dir, "prior_report")
     master = VersionedTable(spark, f"{output_dir}/contract_master", MASTER_SCHEMA)
     quarantine(prior.filter(F.isnull("contract_id")), output_dir, "missing_contract_id")
-    for run_date in run_dates_of(prior):
-        merge_snapshot(master, prior, run_date)
+    merge_snapshots(master, prior)
     return master.read()
 
 
@@ -131,11 +149,26 @@ def extended_history(history: DataFrame, prior: DataFrame, run_date: date) -> Da
     )
 
 
-def merge_run(history: VersionedTable, prior: DataFrame, run_date: date) -> None:
-    """Merge the next run into the stored history; a run that it already covers changes nothing."""
-    change = run_date.isoformat()
-    if change > max(history.changes(), default=""):
-        history.merge(change, lambda stored: extended_history(stored, prior, run_date))
+def history_before(history: DataFrame, run_date: date) -> DataFrame:
+    """The history as it stood before ``run_date`` and all later runs."""
+    closed_earlier = F.when(F.col("valid_to") < run_date, F.col("valid_to"))
+    return history.filter(F.col("valid_from") < run_date).withColumn("valid_to", closed_earlier)
+
+
+def merge_runs(history: VersionedTable, prior: DataFrame) -> None:
+    """Merge runs in order, after winding the history back to before any late or changed one."""
+    delivered, covered = run_fingerprints(prior), covered_runs(history)
+    first = min(pending_runs(history, delivered), default=date.max)
+    if undone := [day for day in covered if day >= first]:
+        require_delivered(undone, delivered)
+        covered = {day: files for day, files in covered.items() if day < first}
+        commit_runs(history, covered, partial(history_before, run_date=first))
+    if (earlier := list(delivered)[:-1]) and not covered:
+        covered = {day: delivered[day] for day in earlier}
+        commit_runs(history, covered, lambda _stored: bucket_versions(prior, earlier))
+    for run_date, files in pending_runs(history, delivered).items():
+        covered[run_date] = files
+        commit_runs(history, covered, partial(extended_history, prior=prior, run_date=run_date))
 
 
 def bucket_history_versions(
@@ -149,11 +182,7 @@ def bucket_history_versions(
     output_dir = output_dir or new_folder(spark, "bucket-history")
     prior = read_table(spark, data_dir, "prior_report")
     history = VersionedTable(spark, f"{output_dir}/bucket_history", HISTORY_SCHEMA)
-    run_dates = run_dates_of(prior)
-    if (earlier := run_dates[:-1]) and not history.changes():
-        history.append(earlier[-1].isoformat(), bucket_versions(prior, earlier))
-    for run_date in run_dates:
-        merge_run(history, prior, run_date)
+    merge_runs(history, prior)
     return history.read()
 
 

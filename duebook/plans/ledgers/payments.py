@@ -11,16 +11,23 @@ from duebook.functions.dates import month_start
 from duebook.functions.numbers import MONEY_TOTAL
 from duebook.functions.text import is_auto_debit
 from duebook.operators.columns import project_columns, union_feeds
-from duebook.operators.joins import keep_listed, lookup
+from duebook.operators.joins import distinct_keys, drop_listed, keep_listed, lookup
 from duebook.operators.payments import as_ledger, filter_receipts, payment_worth
 from duebook.operators.runs import LOAN_KEY, in_comparisons, on_dates, run_dates_of
+from duebook.plans.ledgers.deliveries import (
+    commit_runs,
+    covered_runs,
+    pending_runs,
+    run_fingerprints,
+)
 from duebook.sources.schemas import TABLE_SCHEMAS
 from duebook.sources.sinks import quarantine, write_edition
 from duebook.sources.tables import read_table, read_tables
 from duebook.sources.versioned import VersionedTable
-from duebook.workspace import new_folder
+from duebook.workspace import materialize, new_folder
 
 _PAYMENT_COLUMNS = list(TABLE_SCHEMAS["payments"])
+_TRANSACTION = ["transaction_id"]
 
 
 def unified_ledger(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -70,31 +77,52 @@ def latest_lines(stored: DataFrame, extract: DataFrame) -> DataFrame:
     )
 
 
-def merge_extract(ledger: VersionedTable, payments: DataFrame, run_date: date) -> None:
-    """Merge one run's extract into the ledger, unless that was done before."""
-    change = run_date.isoformat()
-    if change in ledger.changes():
+def withdrawn_transactions(stored: DataFrame, extracts: DataFrame, redone: list[date]) -> DataFrame:
+    """The stored transactions whose first or latest run was delivered again without them."""
+    either_run = F.explode(F.array("run_date", "first_run_date")).alias("run_date")
+    sightings = on_dates(stored.select("transaction_id", either_run), redone)
+    return distinct_keys(drop_listed(sightings, extracts, sightings.columns), _TRANSACTION)
+
+
+def merge_extracts(ledger: VersionedTable, payments: DataFrame) -> None:
+    """Merge all new and changed extracts into the ledger at once.
+
+    Only the transactions that they name are regrouped, and only those months are rewritten. One
+    that a corrected extract withdraws is worked out afresh from all extracts.
+    """
+    covered, pending = covered_runs(ledger), pending_runs(ledger, run_fingerprints(payments))
+    if not pending:
         return
-    delivered = on_dates(project_columns(payments, _PAYMENT_COLUMNS), [run_date])
-    extract = delivered.dropna(subset=["transaction_id"])
-    restated = ledger.periods_of(keep_listed(ledger.read(), extract, ["transaction_id"]))
-    ledger.merge(change, lambda stored: latest_lines(stored, extract), restated)
+    identified = project_columns(payments, _PAYMENT_COLUMNS).dropna(subset=_TRANSACTION)
+    extracts = on_dates(identified, pending)
+    redone = [day for day in pending if day in covered]
+    withdrawn = materialize(withdrawn_transactions(ledger.read(), extracts, redone), "withdrawn")
+    named = materialize(distinct_keys(union_feeds(extracts, withdrawn), _TRANSACTION), "named")
+    if not withdrawn.isEmpty():
+        extracts = union_feeds(extracts, keep_listed(identified, withdrawn, _TRANSACTION))
+
+    def combine(stored: DataFrame) -> DataFrame:
+        reached = drop_listed(keep_listed(stored, named, _TRANSACTION), withdrawn, _TRANSACTION)
+        untouched = drop_listed(stored, named, _TRANSACTION)
+        return union_feeds(untouched, latest_lines(reached, extracts))
+
+    months = ledger.periods_of(keep_listed(ledger.read(), named, _TRANSACTION))
+    commit_runs(ledger, covered | pending, combine, months)
 
 
 def payment_ledger_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge the payment extracts, run by run, into a ledger of each transaction's latest lines.
+    """Merge the payment extracts into a ledger of each transaction's latest lines.
 
-    A restart goes on with the extracts not yet merged. Rows without a transaction id cannot be
-    matched with later versions of themselves and are quarantined.
+    A restart takes in the extracts that are new or have changed. Rows without a transaction id
+    cannot be matched with later versions of themselves and are quarantined.
     """
     output_dir = output_dir or new_folder(spark, "payment-ledger")
     payments = read_table(spark, data_dir, "payments")
     ledger = open_payment_ledger(spark, output_dir)
     quarantine(payments.filter(F.isnull("transaction_id")), output_dir, "missing_transaction_id")
-    for run_date in run_dates_of(payments):
-        merge_extract(ledger, payments, run_date)
+    merge_extracts(ledger, payments)
     return ledger.read().select(
         "transaction_id",
         "run_date",

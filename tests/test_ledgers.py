@@ -2,14 +2,16 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from duebook.errors import InputError
 from duebook.plans.ledgers import contracts, payments, totals
 from duebook.sources.sinks import read_latest
 from duebook.sources.tables import read_table
 from duebook.sources.versioned import VersionedTable
 from duebook.statements import statement
-from tests.support import assert_matches_sql, stopped_at, values
+from tests.support import arrow_table, assert_matches_sql, stopped_at, values
 
 APRIL, MAY, JUNE = date(2024, 4, 24), date(2024, 5, 24), date(2024, 6, 24)
 
@@ -51,7 +53,7 @@ def snapshots(inputs):
 
 
 def test_the_payment_ledger_resumes_after_a_stop(spark, extracts, output_dir):
-    with stopped_at(str(MAY)):
+    with stopped_at(str(JUNE)):
         payments.payment_ledger_upsert(spark, extracts.path, output_dir)
     ledger = payments.payment_ledger_upsert(spark, extracts.path, output_dir)
     assert_matches_sql(ledger, extracts.path, statement("payment_ledger_upsert"))
@@ -62,7 +64,7 @@ def test_the_payment_ledger_resumes_after_a_stop(spark, extracts, output_dir):
 def test_extracts_may_come_twice_and_out_of_order(spark, extracts, output_dir):
     ledger = payments.open_payment_ledger(spark, output_dir)
     for day in (JUNE, APRIL, JUNE, MAY):
-        payments.merge_extract(ledger, read_table(spark, extracts.path, "payments"), day)
+        payments.merge_extracts(ledger, read_table(spark, extracts.path, "payments", [day]))
     assert values(ledger.read(), "transaction_id", "first_run_date", "run_date", "excess") == [
         ("corrected", APRIL, JUNE, None),
         ("settled", APRIL, APRIL, 1),
@@ -90,7 +92,7 @@ def test_the_contract_master_resumes_after_a_stop(spark, snapshots, output_dir):
 def test_snapshots_may_come_twice_and_out_of_order(spark, snapshots, output_dir):
     master = VersionedTable(spark, output_dir, contracts.MASTER_SCHEMA)
     for day in (JUNE, APRIL, JUNE, MAY):
-        contracts.merge_snapshot(master, read_table(spark, snapshots.path, "prior_report"), day)
+        contracts.merge_snapshots(master, read_table(spark, snapshots.path, "prior_report", [day]))
     assert_matches_sql(master.read(), snapshots.path, statement("contract_master_upsert"))
 
 
@@ -104,12 +106,43 @@ def test_the_bucket_history_takes_each_new_run_once(spark, snapshots, output_dir
         assert_matches_sql(versions, snapshots.path, statement("bucket_history_versions"))
 
     history = VersionedTable(spark, f"{output_dir}/bucket_history", contracts.HISTORY_SCHEMA)
-    prior = read_table(spark, snapshots.path, "prior_report")
     for day in (APRIL, JUNE):
-        contracts.merge_run(history, prior, day)
+        contracts.merge_runs(history, read_table(spark, snapshots.path, "prior_report", [day]))
     assert values(history.read()) == values(versions)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (payments.payment_ledger_upsert, "payments"),
+        (contracts.contract_master_upsert, "prior_report"),
+        (contracts.bucket_history_versions, "prior_report"),
+    ],
+)
+def test_late_and_corrected_files_give_the_same_table_as_a_fresh_build(
+    spark, extracts, snapshots, inputs, output_dir, job, table
+):
+    def assert_as_if_fresh():
+        stored = job(spark, inputs.path, output_dir)
+        assert_matches_sql(stored, inputs.path, statement(job.__name__))
+
+    late = {"transaction_id": "settled", "contract_id": "returns", "opn_dpd": 99, "coll_cat": None}
+    assert_as_if_fresh()
+    second_file = inputs.add(table, {**late, "run_date": MAY})
+    inputs.add(table, {**late, "run_date": "2024-05-01", "contract_id": "stays"})
+    assert_as_if_fresh()
+    pq.write_table(arrow_table(table, [{"run_date": MAY, "transaction_id": "other"}]), second_file)
+    assert_as_if_fresh()
+
+
+def test_a_table_is_not_rebuilt_without_the_runs_that_it_covers(spark, snapshots, output_dir):
+    master = VersionedTable(spark, output_dir, contracts.MASTER_SCHEMA)
+    contracts.merge_snapshots(master, read_table(spark, snapshots.path, "prior_report"))
+    snapshots.add("prior_report", {"run_date": JUNE})
+    with pytest.raises(InputError, match=str(APRIL)):
+        contracts.merge_snapshots(master, read_table(spark, snapshots.path, "prior_report", [JUNE]))
+
+
 def test_a_totals_refresh_is_atomic_and_logs_each_change_once(spark, inputs, output_dir):
     before = {"same": 1, "raised": 2, "gone": 0}
     after = {"same": 1, "raised": 3, "new": 0}
