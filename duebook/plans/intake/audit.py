@@ -8,7 +8,7 @@ from duebook.sources.layouts import UPLOAD_FEEDS
 from duebook.sources.sinks import write_edition
 from duebook.sources.tables import read_table
 from duebook.sources.uploads import UPLOAD_IDENTITY, judge_files
-from duebook.workspace import new_folder
+from duebook.workspace import materialize, new_folder
 
 DELIVERY_KEY = ("feed", "run_date", "digest")
 
@@ -20,9 +20,9 @@ def with_digest(files: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's verdict and row count, and whether a file with a lower id has the same bytes."""
-    files = with_digest(files)
-    originals = files.groupBy(*DELIVERY_KEY).agg(F.min("file_id").alias("original_id"))
-    verdicts = judge_files(files, UPLOAD_FEEDS, [*UPLOAD_IDENTITY, "digest"])
+    judged = judge_files(with_digest(files), UPLOAD_FEEDS, [*UPLOAD_IDENTITY, "digest"])
+    verdicts = materialize(judged, "verdicts")
+    originals = verdicts.groupBy(*DELIVERY_KEY).agg(F.min("file_id").alias("original_id"))
     resent = F.col("file_id") != F.col("original_id")
     return lookup(verdicts, originals, DELIVERY_KEY).withColumn("resent", resent)
 

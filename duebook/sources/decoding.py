@@ -1,7 +1,7 @@
 """Turning the bytes of one file into rows of text cells, inside a Spark task.
 
-This is the only Python that runs on executors, and it leaves all typing to Spark. The module
-imports nothing else from the package, so it can travel with the task.
+This is the only Python that the loan jobs run on executors, and it leaves all typing to Spark. The
+module imports nothing else from the package, so it can travel with the task.
 """
 
 import csv
@@ -15,7 +15,9 @@ from itertools import chain, islice, pairwise
 from typing import NamedTuple
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 OK, UNREADABLE = "ok", "unreadable"
@@ -23,13 +25,13 @@ MISSING_SHEET, MISSING_COLUMN = "missing_sheet", "missing_column"
 
 Rows = Iterator[Sequence[str | None]]
 
-_RECORD_FIELDS = [
-    ("verdict", pa.string()),
-    ("sheet_no", pa.int32()),
-    ("sheet_name", pa.string()),
-    ("row_no", pa.int32()),
-    ("cells", pa.list_(pa.string())),
-]
+_RECORD_TYPES = {
+    "verdict": pa.string(),
+    "sheet_no": pa.int32(),
+    "sheet_name": pa.string(),
+    "row_no": pa.int32(),
+    "cells": pa.list_(pa.string()),
+}
 _RECORDS_PER_BATCH = 10_000
 _DAMAGE = (
     csv.Error,
@@ -66,60 +68,93 @@ class SheetRequest(NamedTuple):
         return header.strip(" ").replace(" ", "_") if self.fold_spaces else header
 
 
+class _Sheet(NamedTuple):
+    """``read`` takes column positions, and yields those cells of the data rows in chunks."""
+
+    name: str | None
+    header: Sequence[str | None]
+    read: Callable[[Sequence[int]], Iterator[pa.ListArray]]
+
+
 def decode_batches(
     requests: Mapping[str, Sequence[SheetRequest]], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Decode batches of ``(file, feed, suffix, content)``, keeping ``file`` on every record.
+    """Decode batches of ``(file, feed, suffix, refusal, content)``; records keep their ``file``.
 
-    Rows leave in bounded batches as they are read, so a file's verdict can only follow them.
+    Rows leave in bounded batches as they are read, so a file's verdict can only follow them. A
+    file with a ``refusal`` gets that as its verdict.
     """
     for batch in batches:
-        files = zip(batch["feed"].to_pylist(), batch["suffix"].to_pylist(), batch["content"])
-        records = (
-            (index, *record)
-            for index, (feed, suffix, content) in enumerate(files)
-            for record in _file_records(content.as_py(), suffix, requests[feed])
-        )
-        while chunk := list(islice(records, _RECORDS_PER_BATCH)):
-            indexes, *columns = zip(*chunk)
-            decoded = pa.record_batch(list(columns), schema=pa.schema(_RECORD_FIELDS))
-            yield decoded.add_column(0, "file", batch["file"].take(list(indexes)))
-
-
-def _file_records(content: bytes, suffix: str, requests: Sequence[SheetRequest]) -> Iterator[tuple]:
+        named = batch.select(["feed", "suffix", "refusal"]).to_pylist()
+        for index, (file, content) in enumerate(zip(named, batch["content"])):
+            if file["refusal"]:
+                decoded = [_records(1, verdict=file["refusal"])]
+            else:
+                decoded = _file_records(content.as_py(), file["suffix"], requests[file["feed"]])
+            for records in decoded:
+                identity = batch["file"].take(np.full(len(records), index))
+                yield records.add_column(0, "file", identity)
+
+
+def _records(size: int, **values) -> pa.RecordBatch:
+    """Records from whole columns and from single values; what is not given is null."""
+    columns = {}
+    for name, dtype in _RECORD_TYPES.items():
+        value = values.get(name)
+        is_column = isinstance(value, pa.Array)
+        columns[name] = value.cast(dtype) if is_column else pa.repeat(pa.scalar(value, dtype), size)
+    return pa.record_batch(columns)
+
+
+def _file_records(
+    content: bytes, suffix: str, requests: Sequence[SheetRequest]
+) -> Iterator[pa.RecordBatch]:
     """A record per data row, then one with the verdict and the number of rows."""
     faults, total = set(), 0
     try:
         find_sheet = _sheet_finder(content, suffix)
         for sheet_no, request in enumerate(requests):
-            name, rows = find_sheet(request.name_pattern)
-            if rows is None:
+            sheet = find_sheet(request.name_pattern)
+            if sheet is None:
                 faults.add(MISSING_SHEET)
                 continue
-            header = next(rows, [])
-            positions = request.positions(header)
+            positions = request.positions(sheet.header)
             if positions is None:
                 faults.add(MISSING_COLUMN)
+            place, first = {"sheet_no": sheet_no, "sheet_name": sheet.name}, 1
             # A sheet with a fault is still read to its end, since damage is the graver verdict.
-            for row_no, row in enumerate((row for row in rows if any(row[: len(header)])), 1):
+            for cells in sheet.read(positions or [0]):
                 if not faults:
-                    total += 1
-                    cells = [row[at] or None if at < len(row) else None for at in positions]
-                    yield None, sheet_no, name, row_no, cells
+                    numbers = pa.array(np.arange(first, first + len(cells)))
+                    yield _records(len(cells), **place, row_no=numbers, cells=cells)
+                    first, total = first + len(cells), total + len(cells)
     except _DAMAGE:
         faults.add(UNREADABLE)
     gravest = (fault for fault in (UNREADABLE, MISSING_SHEET, MISSING_COLUMN) if fault in faults)
-    yield next(gravest, OK), None, None, total, None
+    yield _records(1, verdict=next(gravest, OK), row_no=total)
 
 
-def _sheet_finder(content: bytes, suffix: str) -> Callable[[str], tuple[str | None, Rows | None]]:
+def _sheet_finder(content: bytes, suffix: str) -> Callable[[str], _Sheet | None]:
     """CSV and Parquet files are a single sheet that answers to any name."""
     if not content:
         raise EOFError("the file has no bytes")
     if suffix == "xlsx":
         return _Workbook(content).find_sheet
-    read_rows = _csv_rows if suffix == "csv" else _parquet_rows
-    return lambda _pattern: (None, read_rows(content))
+    if suffix == "csv":
+        return lambda _pattern: _text_sheet(None, _csv_rows(content))
+    return lambda _pattern: _parquet_sheet(content)
+
+
+def _text_sheet(name: str | None, rows: Rows) -> _Sheet:
+    header = next(rows, [])
+
+    def read(positions: Sequence[int]) -> Iterator[pa.ListArray]:
+        filled = (row for row in rows if any(row[: len(header)]))
+        cells = ([row[at] or None if at < len(row) else None for at in positions] for row in filled)
+        while chunk := list(islice(cells, _RECORDS_PER_BATCH)):
+            yield pa.array(chunk, _RECORD_TYPES["cells"])
+
+    return _Sheet(name, header, read)
 
 
 def _csv_rows(content: bytes) -> Rows:
@@ -133,11 +168,20 @@ def _csv_rows(content: bytes) -> Rows:
             raise csv.Error("the file ends inside quotes")
 
 
-def _parquet_rows(content: bytes) -> Rows:
+def _parquet_sheet(content: bytes) -> _Sheet:
+    """The cells stay in Arrow: the wanted columns are laid end to end and then interleaved."""
     stored = pq.ParquetFile(pa.BufferReader(content))
-    yield stored.schema_arrow.names
-    for batch in stored.iter_batches(_RECORDS_PER_BATCH, use_threads=False):
-        yield from zip(*[column.cast(pa.string()).to_pylist() for column in batch.columns])
+
+    def read(positions: Sequence[int]) -> Iterator[pa.ListArray]:
+        for batch in stored.iter_batches(_RECORDS_PER_BATCH, use_threads=False):
+            texts = [column.cast(pa.string()) for column in batch.columns]
+            columns = [pc.if_else(pc.equal(text, ""), None, text) for text in texts]
+            filled = np.flatnonzero(np.any([column.is_valid() for column in columns], axis=0))
+            order = filled[:, None] + np.arange(len(positions)) * len(batch)
+            cells = pa.concat_arrays([columns[at] for at in positions]).take(order.ravel())
+            yield pa.ListArray.from_arrays(np.arange(len(filled) + 1) * len(positions), cells)
+
+    return _Sheet(None, stored.schema_arrow.names, read)
 
 
 class _Workbook:
@@ -163,12 +207,12 @@ class _Workbook:
         if damaged_part := self._archive.testzip():
             raise zipfile.BadZipFile(damaged_part)
 
-    def find_sheet(self, pattern: str) -> tuple[str | None, Rows | None]:
-        """The name and rows of the first sheet, in tab order, whose name matches."""
+    def find_sheet(self, pattern: str) -> _Sheet | None:
+        """The first sheet, in tab order, whose name matches."""
         for name, part in self._sheets.items():
             if re.fullmatch(pattern, name, re.DOTALL):
-                return name, self._rows(part)
-        return None, None
+                return _text_sheet(name, self._rows(part))
+        return None
 
     def _rows(self, part: zipfile.ZipInfo) -> Rows:
         for row in self._elements(part, "row"):

@@ -16,7 +16,7 @@ from duebook.functions.conditions import first_match
 from duebook.functions.dates import parse_mixed_date
 from duebook.functions.numbers import MONEY, to_number, to_whole_days
 from duebook.functions.text import file_suffix
-from duebook.operators.columns import require_columns, union_feeds
+from duebook.operators.columns import require_columns
 from duebook.operators.joins import lookup
 from duebook.sources import decoding
 from duebook.sources.layouts import Feed
@@ -87,7 +87,7 @@ def judge_files(files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[
 
 
 def _records(files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str]) -> DataFrame:
-    """Turn files away by name where that is enough, and send the others through the decoder."""
+    """Decode in one scan. A file that its name turns away goes along without its content."""
     files = require_columns(files, [*identity, "feed", "file_path", "content"])
     feed, suffix = F.col("feed"), file_suffix("file_path")
     refusal = first_match(
@@ -97,15 +97,16 @@ def _records(files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str
         ],
         UNKNOWN_FEED,
     )
-    refused = files.filter(refusal.isNotNull()).select(*identity, refusal.alias("verdict"))
 
     # Decoding costs far more per byte than moving it, so the files are first dealt out evenly.
     tasks = max(files.sparkSession.sparkContext.defaultParallelism, len(files.inputFiles()))
-    readable = (
-        files.filter(refusal.isNull())
-        .repartition(tasks, identity[0])
-        .select(F.struct(*identity).alias("file"), feed, suffix.alias("suffix"), "content")
-    )
+    readable = files.select(
+        F.struct(*identity).alias("file"),
+        feed,
+        suffix.alias("suffix"),
+        refusal.alias("refusal"),
+        F.when(refusal.isNull(), F.col("content")).alias("content"),
+    ).repartition(tasks, F.col("file")[identity[0]])
     schema = (
         readable.select("file")
         .schema.add("verdict", "string")
@@ -116,7 +117,7 @@ def _records(files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str
     )
     requests = {name: [layout.request for layout in spec.layouts] for name, spec in feeds.items()}
     decoded = readable.mapInArrow(partial(decoding.decode_batches, requests), schema)
-    return union_feeds(decoded.select("file.*", *schema.names[1:]), refused)
+    return decoded.select("file.*", *schema.names[1:])
 
 
 def _verdicts(records: DataFrame, identity: Sequence[str]) -> DataFrame:
