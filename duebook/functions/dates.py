@@ -3,6 +3,8 @@
 Everything works on dates and zone-less timestamps, so the session's time zone has no effect.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +22,22 @@ _SERIAL = r"\A[0-9]+(\.[0-9]+)?\z"
 _NO_DATE = r"\A(0+(\.0+)?)?\z"
 
 
-def parse_timestamp(column: ColumnOrName, strict: bool = False) -> Column:
+def parse_formatted(column: ColumnOrName, formats: Sequence[str]) -> Column:
+    """Read by the first Spark datetime pattern that fits, as a zone-less timestamp, or as null."""
+    # Reading the text as UTC keeps it clear of the session's daylight-saving gaps.
+    in_utc = F.concat(F.trim(column), F.lit(" Z"))
+    instant = F.coalesce(*[F.try_to_timestamp(in_utc, F.lit(f"{form} X")) for form in formats])
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), epoch)
+
+
+def parse_timestamp(
+    column: ColumnOrName, formats: Sequence[str] = (), strict: bool = False
+) -> Column:
     """Read ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss`` or ``M/d/yyyy`` as a zone-less timestamp.
 
-    Blank text is null. Any other text is null too, or fails the job if ``strict`` is set.
+    The patterns in ``formats`` are tried before those. Blank text is null. Any other text is null
+    too, or fails the job if ``strict`` is set.
     """
     text = F.trim(column)
     iso_text = first_match(
@@ -33,20 +47,23 @@ def parse_timestamp(column: ColumnOrName, strict: bool = False) -> Column:
         ]
     )
     parsed = iso_text.try_cast("timestamp_ntz")
+    if formats:
+        parsed = F.coalesce(parse_formatted(column, formats), parsed)
     if not strict:
         return parsed
     failure = F.raise_error(F.concat(F.lit("unreadable date: "), text))
     return F.when(~is_blank(column), F.coalesce(parsed, failure))
 
 
-def parse_mixed_date(column: ColumnOrName) -> Column:
-    """Read a written date or a spreadsheet serial as a date; anything else is null."""
+def parse_mixed_date(column: ColumnOrName, formats: Sequence[str] = ()) -> Column:
+    """Read a date in one of ``formats``, a written date or a spreadsheet serial; else null."""
     text = F.trim(column)
     serial = whole_part(text)
     from_serial = F.when(
         serial.between(1, LAST_SERIAL), F.date_add(F.lit(SERIAL_EPOCH).cast("date"), serial)
     )
-    return F.when(text.rlike(_SERIAL), from_serial).otherwise(parse_timestamp(column).cast("date"))
+    day = F.when(text.rlike(_SERIAL), from_serial).otherwise(parse_timestamp(column).cast("date"))
+    return F.coalesce(parse_formatted(column, formats).cast("date"), day) if formats else day
 
 
 def mixed_date_form(column: ColumnOrName) -> Column:

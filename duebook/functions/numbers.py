@@ -13,6 +13,7 @@ MONEY_TOTAL = "decimal(28,2)"
 
 # Spark's casts also take exponents, tabs and "NaN", none of which a sheet means as a number.
 _PLAIN_NUMBER = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
+_WITH_EXPONENT = r"\A[+-]?[0-9]+(\.[0-9]+)?[Ee][+-]?[0-9]+\z"
 
 
 def to_number(column: ColumnOrName, strip_commas: bool = True) -> Column:
@@ -27,6 +28,13 @@ def to_whole_days(column: ColumnOrName) -> Column:
     return F.when(text.rlike(_PLAIN_NUMBER), whole_part(text))
 
 
+def without_exponent(text: Column) -> Column:
+    """A number like ``1.25E7`` written out to at most twelve decimals; other text as it is."""
+    written_out = F.format_string("%.12f", text.try_cast("double"))
+    shortest = F.regexp_replace(written_out, r"\.?0+\z", "")
+    return F.when(text.rlike(_WITH_EXPONENT), shortest).otherwise(text)
+
+
 def whole_part(number_text: Column) -> Column:
     """The integer before the decimal point, read without a detour through floating point."""
     return F.substring_index(number_text, ".", 1).try_cast("int")

@@ -30,6 +30,11 @@ class Policy:
     # Cash that a branch announces should be posted within this many days.
     cash_posting_days: int = 7
 
+    # How landed files spell a missing value, such as "NA", and Spark datetime patterns, such as
+    # "dd-MMM-yyyy", that are tried on their dates before the standard forms.
+    null_tokens: tuple[str, ...] = ()
+    date_formats: tuple[str, ...] = ()
+
     @property
     def pools(self) -> tuple[str, str]:
         """The funding pools whose loans make up the book."""

@@ -118,3 +118,17 @@ def test_later_overrides_win_and_unknown_conditions_do_not_apply(spark):
 
     expected = {None: "fine", 0: "fine", 5: "late", 91: "very late"}
     assert evaluate(spark, labelled, expected) == expected
+
+
+def test_given_formats_come_first_and_ignore_the_session_zone(spark):
+    formats = ["dd-MMM-yyyy", "yyyy-MM-dd'T'HH:mm:ss", "d/M/yyyy"]
+    times = {
+        " 24-Jun-2024": datetime(2024, 6, 24),
+        "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
+        "06/04/2024": datetime(2024, 4, 6),
+        "2024-06-24": datetime(2024, 6, 24),
+        "31-Jun-2024": None,
+    }
+    assert evaluate(spark, lambda value: dates.parse_timestamp(value, formats), times) == times
+    days = {"24-Jun-2024": date(2024, 6, 24), "45467": date(2024, 6, 24), "soon": None}
+    assert evaluate(spark, lambda value: dates.parse_mixed_date(value, formats), days) == days
