@@ -31,12 +31,16 @@ def with_position(stored_rows: DataFrame) -> DataFrame:
     return stored_rows.withColumn(_POSITION, F.monotonically_increasing_id())
 
 
-def sort_evenly(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
+def sort_evenly(rows: DataFrame, *order: ColumnOrName, tasks: int | None = None) -> DataFrame:
     """Sort a whole table so that a long stretch of equal keys still spreads over many tasks.
 
     Ties are cut by position, so ``rows`` must come from files or from :func:`with_position`.
+    Spark chooses the number of ``tasks`` unless it is given.
     """
-    return with_position(rows).orderBy(*order, _POSITION).drop(_POSITION)
+    placed, keys = with_position(rows), [*order, _POSITION]
+    if tasks is None:
+        return placed.orderBy(*keys).drop(_POSITION)
+    return placed.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys).drop(_POSITION)
 
 
 def top_per_group(

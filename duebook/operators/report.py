@@ -59,6 +59,6 @@ def daily_report(
     return project_columns(report, ["run_date", *REPORT_SCHEMA])
 
 
-def sort_report(report: DataFrame) -> DataFrame:
+def sort_report(report: DataFrame, tasks: int | None = None) -> DataFrame:
     """A stored report in contract order, rows without an id last."""
-    return sort_evenly(report, F.asc_nulls_last("contract_id"))
+    return sort_evenly(report, F.asc_nulls_last("contract_id"), tasks=tasks)

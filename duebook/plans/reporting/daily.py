@@ -47,9 +47,10 @@ def daily_report_from_files(
     """Publish one day's report from the CSV, Parquet and xlsx files that the manifest names.
 
     ``data_dir`` is a landing folder as :mod:`duebook.sources.landing` describes it. An unlisted
-    date, a missing path or column, or an unknown suffix fails the run.
+    date, a missing path or column, an unknown suffix or a damaged file fails the run, and so do
+    late days or a payment date that cannot be read.
     """
-    status_feeds, payment_feeds = read_landed_feeds(spark, data_dir, run_date)
+    status_feeds, payment_feeds = read_landed_feeds(spark, data_dir, run_date, policy)
     output_dir = output_dir or new_folder(spark, "daily-report")
     return publish_report(status_feeds, payment_feeds, output_dir, policy).drop("run_date")
 

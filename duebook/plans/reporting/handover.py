@@ -19,7 +19,7 @@ from duebook.plans.reporting.daily import daily_report
 from duebook.plans.reporting.publishing import quarantine_unclassified
 from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
 from duebook.session import concurrently
-from duebook.sources.files import read_csv
+from duebook.sources.csv_files import read_csv
 from duebook.sources.schemas import TABLE_SCHEMAS, ddl
 from duebook.sources.sinks import export_csv, write_report_partition
 from duebook.sources.tables import read_status_feeds
@@ -27,6 +27,9 @@ from duebook.workspace import new_folder
 
 # An exported file stays small enough to open in a spreadsheet.
 ROWS_PER_FILE = 1_000_000
+# A task numbers its files with three digits, so their names would stop sorting at a thousand.
+_FILES_PER_TASK = 10
+_DATES_AS_TEXT = ("cih_date", "bounced_date")
 
 
 def report_sorted_export(
@@ -44,7 +47,8 @@ def report_sorted_export(
     """
     output_dir = output_dir or new_folder(spark, "export")
     report = daily_report(spark, data_dir, output_dir, run_date, policy=policy)
-    path = export_csv(sort_report(report), f"{output_dir}/export", run_date, rows_per_file)
+    tasks = 1 + report.count() // (rows_per_file * _FILES_PER_TASK)
+    path = export_csv(sort_report(report, tasks), f"{output_dir}/export", run_date, rows_per_file)
     return read_export(spark, path).select("line_no", "contract_id", *TOTAL_COLUMNS)
 
 
@@ -84,19 +88,24 @@ def next_day_book(
     run_date: date = DEFAULT_RUN_DATE,
     policy: Policy = STANDARD,
 ) -> DataFrame:
-    """Write the prior report for the day after ``run_date`` and return it as stored.
+    """Write the prior report for the day after ``run_date`` and return it with its dates read.
 
+    It is stored with the types of the input table, so ``output_dir`` may be ``data_dir`` itself.
     Loans that the run added from bounces have no opening values to carry over, so they are listed
     under ``<output_dir>/bounce_additions`` for someone to complete.
     """
     output_dir = output_dir or new_folder(spark, "next-day")
     feeds = read_status_feeds(spark, data_dir, [run_date])
     prior, next_run = feeds.prior_report, run_date + timedelta(days=1)
-    book = roll_forward(adjusted_book(feeds, policy), prior, policy)
+    book = _with_dates_as("string", roll_forward(adjusted_book(feeds, policy), prior, policy))
     additions = new_bounces(feeds.bounces, prior, policy).dropna().distinct()
     writes = [
         partial(write_report_partition, book, f"{output_dir}/prior_report.parquet", next_run),
         partial(write_report_partition, additions, f"{output_dir}/bounce_additions", next_run),
         partial(quarantine_unclassified, prior, output_dir, [run_date], policy),
     ]
-    return concurrently(spark, writes)[0]
+    return _with_dates_as("date", concurrently(spark, writes)[0])
+
+
+def _with_dates_as(dtype: str, book: DataFrame) -> DataFrame:
+    return book.withColumns({name: F.col(name).cast(dtype) for name in _DATES_AS_TEXT})

@@ -56,8 +56,9 @@ def strict_publish_gate(
 ) -> DataFrame:
     """Publish the statuses of sound runs only, and return the decision on every run.
 
-    All runs are judged before any status is written. A refused run publishes nothing and does not
-    hold up the others; its offending rows are quarantined and the decisions are kept.
+    All runs are judged before any status is written. A refused run publishes nothing, loses what it
+    published earlier and does not hold up the others. Its offending rows are quarantined and the
+    decisions are kept.
     """
     output_dir = output_dir or new_folder(spark, "gate")
     manifest, prior, par = read_tables(spark, data_dir, "run_manifest", "prior_report", "par_lines")
@@ -67,7 +68,7 @@ def strict_publish_gate(
 
     statuses = resolution_status(on_dates(prior, accepted), on_dates(par, accepted), policy)
     writes = [
-        partial(replace_dates, statuses, f"{output_dir}/statuses", accepted),
+        partial(replace_dates, statuses, f"{output_dir}/statuses", list(by_run)),
         partial(quarantine_unclassified, prior, output_dir, list(by_run), policy),
     ]
     stored = concurrently(spark, writes)[0]

@@ -1,20 +1,19 @@
 """Reading a feed from a path, which may be one file or a folder of them.
 
 Columns are matched by header, never by position. Unlike the intake of branch uploads, these
-readers serve a run that needs all of its input, so a faulty file fails the job.
+readers serve a run that needs all of its input. A faulty file fails the job, and so does a cell
+that cannot be read in a column that the layout calls vital.
 """
 
-import csv
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from duebook.errors import InputError, UnknownSuffixError
-from duebook.functions.conditions import override_when
-from duebook.functions.text import empty_to_null
+from duebook.functions.dates import parse_formatted
+from duebook.functions.numbers import without_exponent
+from duebook.functions.text import is_blank
 from duebook.operators.columns import (
     lowercase_headers,
     project_columns,
@@ -22,125 +21,93 @@ from duebook.operators.columns import (
     snake_case_headers,
     union_feeds,
 )
-from duebook.session import concurrently
+from duebook.policy import STANDARD, Policy
+from duebook.sources.csv_files import csv_by_header, first_of_repeats
 from duebook.sources.layouts import Feed, HeaderMatch, Layout
-from duebook.sources.sinks import CSV_DIALECT
-from duebook.sources.storage import SharedPath
+from duebook.sources.parquet import read_common_columns
 from duebook.sources.uploads import decode_files, read_cell
 
-# Naming a null marker that no text holds keeps a quoted empty cell apart from a missing one.
-_NO_NULL_MARKER = "\N{OBJECT REPLACEMENT CHARACTER}null\N{OBJECT REPLACEMENT CHARACTER}"
 
+def scan_by_extension(
+    spark: SparkSession, path: str, layout: Layout, policy: Policy = STANDARD
+) -> DataFrame:
+    """Read a feed with the reader that the case-sensitive suffix of ``path`` names.
 
-def scan_by_extension(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a feed with the reader that the case-sensitive suffix of ``path`` names."""
+    All readers take the policy's ``null_tokens`` as missing and know its ``date_formats``.
+    """
     readers = {"csv": scan_csv, "parquet": scan_parquet, "xlsx": scan_workbooks}
     _, dot, suffix = path.rpartition(".")
     if not dot or suffix not in readers:
         raise UnknownSuffixError(f"{path} does not end in one of {sorted(readers)}")
-    return readers[suffix](spark, path, layout)
+    return readers[suffix](spark, path, layout, policy)
 
 
 def scan_csv(
-    spark: SparkSession, path: str, layout: Layout, null_tokens: Sequence[str] = ()
+    spark: SparkSession, path: str, layout: Layout, policy: Policy = STANDARD
 ) -> DataFrame:
-    """Read a CSV feed whose files may each order their columns differently.
-
-    Text such as ``NA`` stays text unless it is among ``null_tokens``.
-    """
-    rows = union_feeds(*[_conform(part, layout) for part in _csv_by_header(spark, path)])
-    return rows.replace(dict.fromkeys(null_tokens)) if null_tokens else rows
+    """Read a CSV feed whose files may each order their columns differently."""
+    parts = [_by_header(part, layout) for part in csv_by_header(spark, path)]
+    return _typed(union_feeds(*parts), layout, policy)
 
 
-def scan_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def scan_parquet(
+    spark: SparkSession, path: str, layout: Layout, policy: Policy = STANDARD
+) -> DataFrame:
     """Read a Parquet feed whose columns carry the source headers, as text or already typed."""
-    return _conform(spark.read.parquet(path), layout)
+    rows = _by_header(read_common_columns(spark, path), layout)
+    floating = [name for name, dtype in rows.dtypes if dtype in ("float", "double")]
+    return _typed(rows, layout, policy, floating)
 
 
-def scan_workbooks(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+def scan_workbooks(
+    spark: SparkSession, path: str, layout: Layout, policy: Policy = STANDARD
+) -> DataFrame:
     """Read the layout's sheet from every xlsx workbook at a path, folder or glob."""
     files = spark.read.format("binaryFile").load(path)
     named = files.select(F.col("path").alias("file_path"), F.lit("sheet").alias("feed"), "content")
     decoded = decode_files(named, {"sheet": Feed(("xlsx",), (layout,))}, ["file_path", "feed"])
     if faulty := decoded.rejected().first():
         raise InputError(f"{faulty.file_path}: {faulty.reason}")
-    return decoded.rows("sheet").select(*layout.schema)
+    numbers = [name for name, to in layout.schema.items() if to != "string" or name == "cih_amt"]
+    return _typed(decoded.rows("sheet").select("raw.*"), layout, policy, numbers)
 
 
 def scan_control_table(spark: SparkSession, path: str) -> DataFrame:
     """Read the CSV export of a hand-kept sheet as typed: all text, a blank cell as ``''``."""
-    return union_feeds(*_csv_by_header(spark, path)).fillna("")
-
-
-def read_csv(spark: SparkSession, paths: str | list[str], schema: StructType | str) -> DataFrame:
-    """Read CSV files with LF line ends whose columns are in the order of ``schema``."""
-    options = {**CSV_DIALECT, "multiLine": True, "lineSep": "\n", "nullValue": _NO_NULL_MARKER}
-    return spark.read.schema(schema).options(**options).csv(paths)
-
-
-def _csv_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
-    """One all-text table for each distinct header row among the files at ``path``.
-
-    Spark would bind every file to one header by position, so the first line of each is fetched.
-    """
-    files = SharedPath(spark, path).data_files()
-    if not files:
-        raise InputError(f"{path} holds no files")
-    first_lines = concurrently(spark, [SharedPath(spark, file).first_line for file in files])
-    by_header = defaultdict(list)
-    for file, line in zip(files, first_lines):
-        by_header[line.removeprefix("\N{BYTE ORDER MARK}")].append(file)
-    return [_read_as_text(spark, alike, line) for line, alike in by_header.items()]
-
+    return union_feeds(*csv_by_header(spark, path)).fillna("")
 
-def _read_as_text(spark: SparkSession, files: list[str], header_line: str) -> DataFrame:
-    names = _first_of_repeats(next(csv.reader([header_line])))
-    if not names:
-        raise InputError(f"{files[0]} has no header row")
-    rows = read_csv(spark, files, StructType([StructField(name, StringType()) for name in names]))
-    return _without_carriage_returns(rows) if header_line.endswith("\r") else rows
 
-
-def _without_carriage_returns(rows: DataFrame) -> DataFrame:
-    """Take the first half of a CRLF line end off each record's last cell, and skip blank lines.
-
-    If Spark were left to detect CRLF, it would also rewrite the line breaks inside quoted cells.
-    """
-    numbered = rows.toDF(*[f"cell_{at}" for at in range(len(rows.columns))])
-    cells = [F.col(name) for name in numbered.columns]
-
-    def cleaned(at: int) -> Column:
-        ends_line = cells[at].endswith("\r") & F.coalesce(*cells[at + 1 :], F.lit(None)).isNull()
-        rest = empty_to_null(F.left(cells[at], F.length(cells[at]) - 1))
-        return override_when(cells[at], [(ends_line, rest)])
-
-    kept = [cleaned(at) for at in range(len(cells))]
-    blank_line = cells[0].isNotNull() & kept[0].isNull()
-    return numbered.filter(~blank_line).select(kept).toDF(*rows.columns)
-
-
-def _first_of_repeats(names: Sequence[str]) -> list[str]:
-    """Leave a repeated header to its first column, and number the later ones."""
-    folded = [name.lower() for name in names]
-    return [
-        name if folded.index(folded[at]) == at else f"{name}#{at + 1}"
-        for at, name in enumerate(names)
-    ]
-
-
-def _conform(rows: DataFrame, layout: Layout) -> DataFrame:
-    """Pick the layout's columns by header, then give them their names and types."""
+def _by_header(rows: DataFrame, layout: Layout) -> DataFrame:
+    """Pick the layout's columns by header, and give them their names."""
     headers = list(layout.headers)
     if layout.match is HeaderMatch.ANY_CASE:
         rows, headers = lowercase_headers(rows), [header.lower() for header in headers]
     elif layout.match is HeaderMatch.SNAKE_CASE:
         rows, headers = snake_case_headers(rows), [snake_case(header) for header in headers]
-    unambiguous = rows.toDF(*_first_of_repeats(rows.columns))
-    named = project_columns(unambiguous, headers).toDF(*layout.schema)
-    return named.withColumns(
-        {
-            name: read_cell(F.col(name).cast("string"), layout.schema[name])
-            for name, stored_type in named.dtypes
-            if stored_type != layout.schema[name]
-        }
-    )
+    unambiguous = rows.toDF(*first_of_repeats(rows.columns))
+    return project_columns(unambiguous, headers).toDF(*layout.schema)
+
+
+def _typed(
+    rows: DataFrame, layout: Layout, policy: Policy, floating: Collection[str] = ()
+) -> DataFrame:
+    """Give columns their types. ``floating`` ones hold numbers that may print with an exponent."""
+
+    def typed(name: str, stored_type: str) -> Column:
+        dtype, text = layout.schema[name], F.col(name).cast("string")
+        if stored_type == dtype != "string":
+            return F.col(name)
+        if stored_type.startswith("timestamp"):
+            text = F.substring_index(text, ".", 1)
+        if name in floating:
+            text = without_exponent(text)
+        if policy.null_tokens:
+            text = F.when(~text.isin(*policy.null_tokens), text)
+        if policy.date_formats and name.endswith("_date"):
+            text = F.coalesce(parse_formatted(text, policy.date_formats).cast("string"), text)
+        if name not in layout.vital:
+            return read_cell(text, dtype)
+        failure = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
+        return F.when(~is_blank(text), F.coalesce(read_cell(text, dtype), failure))
+
+    return rows.select([typed(name, stored_type).alias(name) for name, stored_type in rows.dtypes])

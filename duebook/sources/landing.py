@@ -18,6 +18,7 @@ from duebook.errors import InputError
 from duebook.operators.adjustments import REMOVAL_SHEET, RESOLVE_SHEET, UNRESOLVE_SHEET, StatusFeeds
 from duebook.operators.columns import derive_columns, union_feeds
 from duebook.operators.eligibility import PaymentFeeds
+from duebook.policy import STANDARD, Policy
 from duebook.session import allow_skew_splitting, concurrently
 from duebook.sources import layouts
 from duebook.sources.files import scan_by_extension, scan_control_table
@@ -49,12 +50,12 @@ def control_path(root: str, sheet: str) -> str:
 
 
 def read_landed_feeds(
-    spark: SparkSession, root: str, run_date: date
+    spark: SparkSession, root: str, run_date: date, policy: Policy = STANDARD
 ) -> tuple[StatusFeeds, PaymentFeeds]:
     """Look up a run in the manifest under ``root``, then read and type all of its feeds."""
     allow_skew_splitting(spark)
     sources = _locate_feeds(spark, root, run_date)
-    scans = [partial(scan_by_extension, spark, *source) for source in sources.values()]
+    scans = [partial(scan_by_extension, spark, *source, policy) for source in sources.values()]
     tables = dict(zip(sources, concurrently(spark, scans)))
 
     # The report reads the prior report three times, which is too often to parse it as text.

@@ -25,7 +25,8 @@ class Layout:
 
     ``headers`` maps each required header to its column name, and ``types`` gives the type that
     the column is read as. In a workbook the table is on the sheet named ``sheet``, or else on the
-    first one whose name starts with ``sheet_prefix``.
+    first one whose name starts with ``sheet_prefix``. In a ``vital`` column, reading junk as null
+    would pass a late loan as resolved or make a payment vanish.
     """
 
     headers: Mapping[str, str]
@@ -33,6 +34,7 @@ class Layout:
     sheet: str | None = None
     sheet_prefix: str = ""
     match: HeaderMatch = HeaderMatch.ANY_CASE
+    vital: tuple[str, ...] = ()
 
     @property
     def schema(self) -> Schema:
@@ -92,6 +94,7 @@ PAR_LINES = Layout(
         "Ageing for PAR": "ageing_for_par",
     },
     TABLE_SCHEMAS["par_lines"],
+    vital=("total_late_days",),
 )
 PAYMENTS = Layout(
     {
@@ -108,6 +111,7 @@ PAYMENTS = Layout(
     },
     TABLE_SCHEMAS["payments"],
     sheet_prefix="TransactionAllocation",
+    vital=("payment_date",),
 )
 HYBRID_EVENTS = Layout(
     {

@@ -12,6 +12,7 @@ from duebook.operators.adjustments import StatusFeeds
 from duebook.operators.eligibility import PaymentFeeds
 from duebook.operators.runs import on_dates, run_dates_of
 from duebook.session import allow_skew_splitting, concurrently
+from duebook.sources.parquet import read_common_columns
 from duebook.sources.schemas import TABLE_SCHEMAS
 
 STATUS_TABLES = tuple(field.name for field in fields(StatusFeeds) if field.name in TABLE_SCHEMAS)
@@ -23,12 +24,12 @@ def read_table(
 ) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, a file or a folder, with its declared column types.
 
-    A column that the files lack stays absent rather than reading as null, so the first operator
+    A column that any file lacks stays absent rather than reading as null, so the first operator
     that needs it fails. ``run_dates`` narrows a dated table and leaves an undated one whole.
     """
     allow_skew_splitting(spark)
     declared = TABLE_SCHEMAS[name]
-    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    rows = read_common_columns(spark, f"{data_dir}/{name}.parquet", run_dates)
     if rows.dtypes != list(declared.items()):
         present = [column for column in declared if column in rows.columns]
         rows = rows.select([F.col(column).cast(declared[column]) for column in present])

@@ -2,6 +2,7 @@
 
 import csv
 from datetime import date
+from decimal import Decimal
 from itertools import product
 from pathlib import Path
 
@@ -11,10 +12,11 @@ import pytest
 
 from duebook.errors import InputError, ManifestError, MissingColumnsError, UnknownSuffixError
 from duebook.plans.reporting.daily import daily_report_from_files
+from duebook.policy import Policy
 from duebook.sources import files, layouts
 from duebook.sources.manifest import PATH_COLUMNS
 from duebook.sources.sinks import export_csv, read_latest
-from tests.support import RUN, values, workbook
+from tests.support import RUN, settings, values, workbook
 
 LANDING_PATHS = [
     "prior.csv",
@@ -130,7 +132,75 @@ def test_line_breaks_in_cells_do_not_depend_on_those_of_the_file(spark, tmp_path
 def test_null_tokens_apply_only_when_asked_for(spark, tmp_path):
     (tmp_path / "a.csv").write_text("Loan_ID,DRR Status\nNA,NAB\n")
     assert values(files.scan_csv(spark, str(tmp_path), layouts.BOUNCES)) == [("NA", "NAB")]
-    assert values(files.scan_csv(spark, str(tmp_path), layouts.BOUNCES, ["NA"])) == [(None, "NAB")]
+    policy = Policy(null_tokens=("NA",))
+    assert values(files.scan_csv(spark, str(tmp_path), layouts.BOUNCES, policy)) == [(None, "NAB")]
+
+
+def test_the_policy_names_date_formats_and_null_tokens(spark, landing, output_dir):
+    save_manifest(landing, [RUN, *LANDING_PATHS])
+    entry = {"contract_id": "CL1", "override_date": "10-Jun-2024"}
+    save_csv(landing / "control/manual_reso.csv", sheet(layouts.MANUAL_OVERRIDES, entry))
+    paid = {"contract_id": "CL1", "principal_paid": 7, "interest_paid": 0, "excess": 0}
+    rows = sheet(layouts.PAYMENTS, *[{**paid, "payment_date": at} for at in ("10-Jun-2024", "NA")])
+    (landing / "payments.xlsx").write_bytes(workbook({"TransactionAllocation": rows}))
+
+    policy = Policy(null_tokens=("NA",), date_formats=("dd-MMM-yyyy",))
+    report = daily_report_from_files(spark, str(landing), output_dir, RUN, policy)
+    assert values(report, "contract_id", "cih_reso", "emi_collected")[0] == ("CL1", "reso", 1007)
+
+
+@pytest.mark.parametrize("layout", [layouts.PAR_LINES, layouts.PAYMENTS])
+def test_junk_in_a_vital_column_fails_the_read(spark, tmp_path, layout):
+    save_csv(tmp_path / "feed.csv", sheet(layout, dict.fromkeys(layout.vital, "see note")))
+    with pytest.raises(Exception, match=f"unreadable {layout.vital[0]}: see note"):
+        files.scan_csv(spark, str(tmp_path), layout).collect()
+
+
+# Deliberately damaged records.
+@pytest.mark.parametrize(
+    "records", [b'A,"open\nB,x\n', b'A,"x\ny","z""\n', b'5" pipe,"x\n', b"A,80:20\xa0\n"]
+)
+def test_a_damaged_csv_file_fails_the_read(spark, tmp_path, records):
+    (tmp_path / "a b.csv").write_bytes(b"Loan_ID,DRR Status\n" + records)
+    with pytest.raises(InputError, match="a b.csv (ends inside quotes|is empty or is not UTF-8)"):
+        files.scan_csv(spark, str(tmp_path), layouts.BOUNCES)
+
+
+def test_line_ends_may_change_within_a_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b'Loan_ID,DRR Status\nA,Add\r\n5" pipe,Hold\n')
+    (tmp_path / "b.csv").write_bytes(b'Loan_ID,DRR Status\n"B\r\nC",Add\r\n')
+    rows = files.scan_csv(spark, str(tmp_path), layouts.BOUNCES)
+    assert values(rows) == [('5" pipe', "Hold"), ("A", "Add"), ("B\r\nC", "Add")]
+
+
+def test_a_file_without_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path):
+    cells = [(f"{number:05d}", 'say "no", twice') for number in range(5000)]
+    save_csv(tmp_path / "a.csv", [layouts.BOUNCES.headers, *cells])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        rows = files.scan_csv(spark, str(tmp_path), layouts.BOUNCES)
+        assert rows.rdd.getNumPartitions() > 5 and values(rows) == cells
+
+
+def test_large_and_small_floating_amounts_are_read(spark, tmp_path):
+    header, cells = sheet(layouts.HYBRID_EVENTS, {"amount": 12_500_000.0})
+    columns = [pa.array([cell], pa.float64() if cell else pa.string()) for cell in cells]
+    pq.write_table(pa.table(columns, header), tmp_path / "a.parquet")
+    stored = [{"amount": Decimal(text), "narration": "1E3"} for text in ("1.25E+7", "7.1E-7")]
+    (tmp_path / "b.xlsx").write_bytes(workbook({"any": sheet(layouts.HYBRID_EVENTS, *stored)}))
+
+    def read(name):
+        rows = files.scan_by_extension(spark, str(tmp_path / name), layouts.HYBRID_EVENTS)
+        return values(rows, "amount", "narration")
+
+    assert read("a.parquet") == [(12_500_000, None)]
+    assert read("b.xlsx") == [(0, "1E3"), (12_500_000, "1E3")]
+
+
+def test_a_header_that_only_one_parquet_file_lacks_fails_the_read(spark, tmp_path):
+    pq.write_table(pa.table({"Loan_ID": ["A"], "DRR Status": ["Add"]}), tmp_path / "a.parquet")
+    pq.write_table(pa.table({"Loan_ID": ["B"]}), tmp_path / "b c.parquet")
+    with pytest.raises(MissingColumnsError, match="drr status"):
+        files.scan_parquet(spark, str(tmp_path), layouts.BOUNCES)
 
 
 def test_parquet_of_text_is_typed_like_any_other_file(spark, tmp_path):

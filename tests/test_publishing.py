@@ -15,7 +15,7 @@ from duebook.plans.reporting import backfill, daily, handover, readiness
 from duebook.sources.schemas import TABLE_SCHEMAS
 from duebook.sources.sinks import read_latest
 from duebook.sources.tables import read_table
-from tests.support import RUN, stopped_at, values
+from tests.support import RUN, arrow_table, stopped_at, values
 
 SATURDAY, SUNDAY, MONDAY = date(2024, 6, 22), date(2024, 6, 23), RUN
 
@@ -66,6 +66,31 @@ def test_a_missing_column_stops_the_run_before_any_write(spark, inputs, output_d
     assert not Path(output_dir).exists()
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "column"),
+    [
+        (daily.daily_report, "par_lines", "total_late_days"),
+        (daily.resolution_status, "par_lines", "ageing_for_par"),
+        (daily.adjusted_status, "bounces", "run_date"),
+        (daily.collected_totals, "payments", "excess"),
+    ],
+)
+def test_a_column_that_only_a_later_file_lacks_stops_the_run(spark, inputs, job, table, column):
+    inputs.add(table, {})
+    faulty = arrow_table(table, [{}]).drop_columns(column)
+    pq.write_table(faulty, Path(inputs.path, f"{table}.parquet", "last.parquet"))
+    with pytest.raises(MissingColumnsError, match=column):
+        job(spark, inputs.path)
+
+
+def test_a_faulty_file_of_another_run_and_an_extreme_value_stop_nothing(spark, inputs):
+    inputs.add("par_lines", {"total_late_days": -(2**31)})
+    faulty = arrow_table("par_lines", [{"run_date": SUNDAY}]).drop_columns("total_late_days")
+    pq.write_table(faulty, Path(inputs.path, "par_lines.parquet", "last.parquet"))
+    assert "total_late_days" in read_table(spark, inputs.path, "par_lines", [MONDAY]).columns
+    assert "total_late_days" not in read_table(spark, inputs.path, "par_lines", [SUNDAY]).columns
+
+
 def test_a_backfill_skips_finished_dates_and_redoes_unfinished_ones(spark, inputs, output_dir):
     add_three_runs(inputs)
     with stopped_at(f"finished/{SUNDAY}"):
@@ -114,6 +139,10 @@ def test_the_gate_publishes_sound_runs_only(spark, inputs, output_dir):
     assert values(spark.read.parquet(f"{output_dir}/statuses"), "run_date") == [SATURDAY, MONDAY]
     assert unclassified(spark, output_dir, "run_date") == [SUNDAY]
 
+    inputs.add("prior_report", {"run_date": SATURDAY, "opn_dpd": None})
+    readiness.strict_publish_gate(spark, inputs.path, output_dir)
+    assert values(spark.read.parquet(f"{output_dir}/statuses"), "run_date") == [MONDAY]
+
 
 def test_an_export_runs_in_order_across_its_files(spark, inputs, output_dir):
     ids = [" A", "A", "A", "A\N{NO-BREAK SPACE}", "B\n", "a", "\N{BANKNOTE WITH EURO SIGN}", None]
@@ -131,6 +160,14 @@ def test_an_export_runs_in_order_across_its_files(spark, inputs, output_dir):
     assert exported == ids
 
 
+def test_an_export_of_over_a_thousand_files_stays_in_order(spark, inputs, output_dir):
+    ids = [f"{number:04d}" for number in range(1005)]
+    inputs.add("prior_report", *[{"contract_id": contract} for contract in ids])
+    handover.report_sorted_export(spark, inputs.path, output_dir, rows_per_file=1)
+    files = sorted(Path(output_dir).glob("export/2024-06-24/*.csv"))
+    assert [file.read_text().splitlines()[1][:4] for file in files] == ids
+
+
 def test_ranked_files_run_in_rank_order(spark, odd_dir, output_dir):
     ranking = par_late_days_ranking(spark, odd_dir, output_dir)
     files = sorted(Path(output_dir).glob("late_days_ranking/000001/*.parquet"))
@@ -152,6 +189,18 @@ def test_the_next_day_book_is_a_valid_prior_report(spark, inputs, output_dir):
     assert values(spark.read.parquet(f"{output_dir}/bounce_additions"), "contract_id") == ["NEW"]
 
 
+def test_the_next_run_reads_its_book_from_the_same_table(spark, inputs, output_dir):
+    (empty,) = Path(inputs.path, "prior_report.parquet").iterdir()
+    partition = empty.with_name(f"run_date={MONDAY}")
+    partition.mkdir()
+    book = arrow_table("prior_report", [{"cih_date": "45448", "bounced_date": "6/1/2024"}])
+    pq.write_table(book.drop_columns("run_date"), empty.rename(partition / "book.parquet"))
+
+    handover.next_day_book(spark, inputs.path, output_dir=inputs.path)
+    report = daily.daily_report(spark, inputs.path, output_dir, date(2024, 6, 25))
+    assert values(report, "contract_id", "cih_date") == [("CL1", date(2024, 6, 5))]
+
+
 def test_strict_date_validation_fails_on_junk_but_not_on_blanks(spark, inputs, output_dir):
     inputs.add("cih_removals", {"cih_date": " "})
     verdicts = override_date_validation(spark, inputs.path, output_dir, strict=True)
