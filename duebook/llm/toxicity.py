@@ -6,7 +6,7 @@ disguised spellings. Densities are those of the densest passage, so a long text
 outburst. Training takes a bounded sample; scoring is one pass without a shuffle.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from string import ascii_uppercase, punctuation
 
@@ -49,6 +49,8 @@ FEATURES = (
 _DISGUISE = r"[A-Za-z][013457@$*]+[A-Za-z]"
 _PASSAGE_WORDS, _NEAR_WORDS = 100, 4
 _LEAF_EXAMPLES = 20
+# Setting one misjudged example apart lowers the squared residuals by up to 16.
+_SPLIT_GAIN = 24
 _CALIBRATION_BINS, _PRIOR_WEIGHT = 20, 2.0
 
 
@@ -99,7 +101,7 @@ def train_toxicity(
         described = store(examples.select("label", "fold", features), "described")
         # The sample is bounded, and in one sorted partition it gives the same trees on any cluster.
         training = described.filter(for_trees).coalesce(1).sortWithinPartitions("label", "features")
-        trees = _booster(min(classes.values())).fit(training)
+        trees = _booster(classes.values()).fit(training)
         calibration = _calibrate(_raw_scores(trees, described.filter(~for_trees)))
     return ToxicityModel(lexicon, trees, calibration)
 
@@ -160,11 +162,11 @@ def _features(text: Column, fold: Column, lexicon: Mapping[str, int]) -> Column:
     return array_to_vector(sliced_udf(describe, "array<double>")(text, fold)).alias("features")
 
 
-def _booster(rarer_class: int) -> GBTClassifier:
-    """Leaves are kept large enough that a few wrong labels cannot get one of their own."""
-    leaf_size = min(_LEAF_EXAMPLES, 1 + rarer_class // 3)
+def _booster(class_sizes: Collection[int]) -> GBTClassifier:
+    """Leaves and splits must account for several examples, so a few odd labels shape no tree."""
     booster = GBTClassifier(maxIter=12, maxDepth=3, maxBins=256, checkpointInterval=-1, seed=1)
-    return booster.setMinInstancesPerNode(leaf_size)
+    booster.setMinInstancesPerNode(min(_LEAF_EXAMPLES, 1 + min(class_sizes) // 3))
+    return booster.setMinInfoGain(_SPLIT_GAIN / sum(class_sizes))
 
 
 def _raw_scores(trees: GBTClassificationModel, described: DataFrame) -> DataFrame:
