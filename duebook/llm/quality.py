@@ -2,12 +2,12 @@
 
 One classifier sees only statistics of the text, the other only what is known about the page. Each
 round, both go over all unlabelled documents and hand their surest verdicts to the other as labels.
-Every view is calibrated on labelled documents that neither is trained on, so a view that knows
+Every view is calibrated on labelled documents that neither has seen yet, so a view that knows
 nothing is never sure and teaches nothing. The final score adds up the evidence of both.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from string import ascii_uppercase, digits, punctuation
 
@@ -115,7 +115,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     symbols = "".join(sorted(set(punctuation) - set(".,")))
     counts = [
         words.count_marked(pc.is_in(words.strings, pa.array(sorted(STOP_WORDS)))),
-        words.count_distinct(hashes),
+        words.counts - words.count_distinct(hashes),
         np.bincount(owners[hashes[pairs] == hashes[pairs + 1]], minlength=len(texts)),
         pc.utf8_length(texts).to_numpy(),
         *(count_characters(texts, kind) for kind in (ascii_uppercase, digits, symbols, ".")),
@@ -168,7 +168,10 @@ def _co_train(
         if not taught:
             break
         fitted |= fit(taught)
-    return fitted
+    # With the scales fixed, the calibration examples are free to be learned from as well.
+    last_fits = [partial(_learn, name, lessons[name].union(calibration)) for name in fitted]
+    models = concurrently(spark, last_fits)
+    return {name: replace(fitted[name], model=model) for name, model in zip(fitted, models)}
 
 
 def _without(views: DataFrame, known: DataFrame) -> DataFrame:
@@ -190,11 +193,16 @@ def _surest(view: _View, unlabelled: DataFrame, good_share: float, plan: CoTrain
     return good.union(bad)
 
 
-def _fit(name: str, lessons: DataFrame, calibration: DataFrame) -> _View:
-    forest = partial(RandomForestClassifier, numTrees=30, maxDepth=6, maxBins=64, seed=1)
-    learner = (forest if name == TEXT else NaiveBayes)(featuresCol=name)
+def _learn(name: str, lessons: DataFrame) -> Model:
+    # A rare kind of junk may show in one statistic only, so every split may choose from all.
+    forest = partial(RandomForestClassifier, maxDepth=6, featureSubsetStrategy="all", seed=1)
+    learner = forest(featuresCol=name, maxBins=64) if name == TEXT else NaiveBayes(featuresCol=name)
     # The lessons are bounded, and in one sorted partition they give the same model on any cluster.
-    view = _View(name, learner.fit(lessons.coalesce(1).sortWithinPartitions("key")))
+    return learner.fit(lessons.coalesce(1).sortWithinPartitions("key"))
+
+
+def _fit(name: str, lessons: DataFrame, calibration: DataFrame) -> _View:
+    view = _View(name, _learn(name, lessons))
     checked = view.weigh(calibration).select(f"{name}_evidence", "label").collect()
     return _View(name, view.model, *_platt_line(*np.array(checked).reshape(-1, 2).T))
 
