@@ -4,12 +4,12 @@ Each contract has a profile of its amounts, modes and times of day. A payment is
 profile of the contract's other payments, so it cannot vouch for itself. Profiles are shrunk toward
 that of the whole book, which is all that a contract without history is judged by.
 
-A profile is a fixed set of sums. Learning is therefore one aggregation and scoring one join,
+A profile is nothing but sums and counts. Learning is therefore aggregation and scoring is joins,
 however many payments a single contract has.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,14 @@ from duebook.workspace import materialize, new_folder
 
 # The whole book's profile weighs as much as this many of a contract's own payments.
 _PRIOR_PAYMENTS = 3
-# Modes other than the most common ones count as one rare mode.
-_COMMON_MODES = 6
+# Contracts differ most in their usual amount, so there the book weighs less.
+_PRIOR_AMOUNTS = 1
 _DAY_PARTS = 4
-# Sizes are taken to follow a Student's t on the log scale, at least ten percent wide.
+# Deviations are taken to follow a Student's t on the log scale, at least ten percent wide.
 _TAIL_DEGREES = 8
 _LEAST_VARIANCE = 0.01
-# While learning, sizes are limited to this range, so that slips do not come to look usual.
-_USUAL_SIZES = (math.log(1 / 100), math.log(4))
+# While learning, they are limited to this range, so that slips do not come to look usual.
+_USUAL_DEVIATIONS = (math.log(1 / 100), math.log(4))
 _SCORES_PER_RANK_BLOCK = 0.01
 
 _RECEIPT = ("feed", "contract_id", "payment_ref", "posted_at", "payment_mode", "amount")
@@ -56,45 +56,57 @@ def distinct_receipts(payments: DataFrame, hybrid: DataFrame, prior: DataFrame)
 
 
 def describe_receipts(receipts: DataFrame) -> DataFrame:
-    """Add the ``size``, ``mode`` and ``timing`` that a profile is made of.
+    """Add the ``size``, ``deviation``, ``mode`` and ``timing`` that a profile is made of.
 
     ``size`` is the logarithm of the amount in instalments, or in typical payments of the book if
-    there is no instalment. The other two are small numbers; ``timing`` is null without a time.
+    there is no instalment. ``deviation`` is its distance from the mean size of the contract's other
+    payments, which is shrunk toward one instalment. ``timing`` is null without a time.
     """
-    modes = receipts.groupBy("payment_mode").count().orderBy(F.desc("count"), "payment_mode")
-    common = F.lit([row.payment_mode for row in modes.head(_COMMON_MODES)]).cast("array<string>")
     (typical,) = receipts.agg(F.round(F.avg(F.log("amount")), 6)).first()
-    return receipts.withColumns(
-        {
-            "size": F.log("amount") - fill_null(F.log("emi"), typical),
-            "mode": F.array_position(common, F.col("payment_mode")),
-            "timing": F.floor(F.hour("posted_at") * _DAY_PARTS / 24),
-        }
-    )
+    sized = receipts.withColumn("size", F.log("amount") - fill_null(F.log("emi"), typical))
+    totals = sized.groupBy("contract_id").agg(F.sum("size").alias("sizes"), F.count("*").alias("n"))
+    usual_size = (F.col("sizes") - F.col("size")) / (F.col("n") - 1 + _PRIOR_AMOUNTS)
+    described = {
+        "deviation": F.col("size") - usual_size,
+        "mode": fill_null("payment_mode", ""),
+        "timing": F.floor(F.hour("posted_at") * _DAY_PARTS / 24),
+    }
+    return lookup(sized, totals, ["contract_id"]).withColumns(described).drop("sizes", "n")
 
 
 def learn_profiles(described: DataFrame) -> DataFrame:
-    """Each contract's number of payments, and the sum of each of their traits."""
+    """Each contract's number of payments, their mean size, and the sum of each of their traits."""
     sums = [F.sum(trait).alias(name) for name, trait in _traits().items()]
-    return described.groupBy("contract_id").agg(F.count("*").alias("payments"), *sums)
+    return described.groupBy("contract_id").agg(
+        F.count("*").alias("payments"), F.avg("size").alias("mean_size"), *sums
+    )
+
+
+def learn_modes(described: DataFrame) -> DataFrame:
+    """How often each contract, and the whole book, used each of the contract's modes."""
+    own = described.groupBy("contract_id", "mode").agg(F.count("*").alias("own_uses"))
+    return lookup(own, own.groupBy("mode").agg(F.sum("own_uses").alias("book_uses")), ["mode"])
 
 
-def score_receipts(described: DataFrame, profiles: DataFrame) -> DataFrame:
+def score_receipts(described: DataFrame, profiles: DataFrame, modes: DataFrame) -> DataFrame:
     """Each receipt's three surprises in nats, their sum and the ``main_reason`` among them."""
     traits = _traits()
-    book = profiles.agg(*[(F.sum(name) / F.sum("payments")).alias(name) for name in traits]).first()
-    weight = F.col("payments") - 1 + _PRIOR_PAYMENTS
-    usual = {
-        name: (F.col(name) - trait + _PRIOR_PAYMENTS * F.lit(book[name])) / weight
-        for name, trait in traits.items()
-    }
+    book = profiles.agg(*[F.sum(name).alias(name) for name in [*traits, "payments"]]).first()
+
+    def shrunk(among_others: Column, in_book: Column) -> Column:
+        prior = in_book * _PRIOR_PAYMENTS / F.lit(book.payments)
+        return (among_others + prior) / (F.col("payments") - 1 + _PRIOR_PAYMENTS)
+
+    usual = {name: shrunk(F.col(name) - own, F.lit(book[name])) for name, own in traits.items()}
+    timing = [(F.col("timing") == part, usual[f"timing_{part}"]) for part in range(_DAY_PARTS)]
     surprises = {
         "amount": _size_surprise(usual),
-        "mode": _habit_surprise(usual, "mode", range(_COMMON_MODES + 1)),
-        "timing": _habit_surprise(usual, "timing", range(_DAY_PARTS)),
+        "mode": F.log(1 / shrunk(F.col("own_uses") - 1, F.col("book_uses"))),
+        "timing": F.log(1 / first_match(timing, 1)),
     }
     scores = [F.round(value, 4).alias(f"{reason}_surprise") for reason, value in surprises.items()]
-    scored = lookup(described, profiles, ["contract_id"]).select(*_RECEIPT, *scores)
+    profiled = lookup(described, profiles, ["contract_id"])
+    scored = lookup(profiled, modes, ["contract_id", "mode"]).select(*_RECEIPT, *scores)
     by_reason = {reason: F.col(f"{reason}_surprise") for reason in surprises}
     greatest = F.greatest(*by_reason.values())
     main_reason = first_match([(value == greatest, reason) for reason, value in by_reason.items()])
@@ -109,36 +121,30 @@ def payment_anomaly_model(
     """Rank every receipt of both feeds for review, the least usual for its contract first."""
     output_dir = output_dir or new_folder(spark, "anomalies")
     tables = read_tables(spark, data_dir, "payments", "hybrid_events", "prior_report")
-    described = describe_receipts(materialize(distinct_receipts(*tables), "receipts"))
+    receipts = materialize(distinct_receipts(*tables), "receipts")
+    described = materialize(describe_receipts(receipts), "described-receipts")
     profiles = write_edition(learn_profiles(described), f"{output_dir}/payment_profiles")
-    scored = write_edition(score_receipts(described, profiles), f"{output_dir}/anomaly_scores")
+    modes = write_edition(learn_modes(described), f"{output_dir}/payment_modes")
+    scores = score_receipts(described, profiles, modes)
+    scored = write_edition(scores, f"{output_dir}/anomaly_scores")
     ranks = descending_ranks(scored, "anomaly_score", _SCORES_PER_RANK_BLOCK, "review_rank")
     return lookup(scored, ranks, ["anomaly_score"]).select("review_rank", *scored.columns)
 
 
 def _traits() -> dict[str, Column]:
-    """What a profile adds up: squared size above and below the instalment, and habit counts."""
-    smallest, largest = _USUAL_SIZES
-    habits = {"mode": _COMMON_MODES + 1, "timing": _DAY_PARTS}
+    """What a profile adds up: squared deviations on either side, and payments by time of day."""
+    lowest, highest = _USUAL_DEVIATIONS
+    timing = F.col("timing")
     return {
-        "spread_above": clamp("size", 0.0, largest) ** 2,
-        "spread_below": clamp("size", smallest, 0.0) ** 2,
-        **{
-            f"{habit}_{value}": F.col(habit).eqNullSafe(value).cast("int")
-            for habit, values in habits.items()
-            for value in range(values)
-        },
+        "spread_above": clamp("deviation", 0.0, highest) ** 2,
+        "spread_below": clamp("deviation", lowest, 0.0) ** 2,
+        **{f"timing_{part}": timing.eqNullSafe(part).cast("int") for part in range(_DAY_PARTS)},
     }
 
 
 def _size_surprise(usual: Mapping[str, Column]) -> Column:
     """Small payments are common and overpayments are not, so each side has its own spread."""
-    size = F.col("size")
-    spread = F.when(size > 0, usual["spread_above"]).otherwise(usual["spread_below"])
+    deviation = F.col("deviation")
+    spread = F.when(deviation > 0, usual["spread_above"]).otherwise(usual["spread_below"])
     variance = F.greatest(2 * spread, F.lit(_LEAST_VARIANCE))
-    return (_TAIL_DEGREES + 1) / 2 * F.log1p(size**2 / variance / _TAIL_DEGREES)
-
-
-def _habit_surprise(usual: Mapping[str, Column], habit: str, values: Sequence[int]) -> Column:
-    chances = [(F.col(habit) == value, usual[f"{habit}_{value}"]) for value in values]
-    return F.log(1 / first_match(chances, 1))
+    return (_TAIL_DEGREES + 1) / 2 * F.log1p(deviation**2 / variance / _TAIL_DEGREES)

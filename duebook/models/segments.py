@@ -3,7 +3,7 @@
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import BisectingKMeans, BisectingKMeansModel, KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +52,10 @@ def fit_segments(profiles: DataFrame, segments: int) -> PipelineModel:
     ).fit(profiles)
     distinct_profiles = materialize(profiles.groupBy(*PROFILE_FEATURES).count(), "profile-kinds")
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=_TOLERANCE)
+    kinds = distinct_profiles.count()
     with cached(scaling.transform(distinct_profiles).select("features", "count")) as points:
-        clusters = _best_fit(k_means, points)
-        if len(clusters.clusterCenters()) < segments:
+        clusters = _best_fit(k_means, points) if kinds > 1 else _lone_centre(points)
+        if len(clusters.clusterCenters()) < min(segments, kinds):
             # A far outlier can use up a whole seeding step, so allow one for each centre.
             clusters = _best_fit(k_means.setInitSteps(segments), points)
     return PipelineModel([*scaling.stages, clusters])
@@ -69,13 +70,18 @@ def repayment_segments(
     """
     prior, bounces = read_tables(spark, data_dir, "prior_report", "bounces")
     profiles = materialize(repayment_profiles(prior, bounces), "profiles")
-    if len(profiles.select(*PROFILE_FEATURES).distinct().head(2)) < 2:
+    if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     path = model_path(spark, output_dir, "repayment-segments")
     model = save_and_reload(fit_segments(profiles, segments), path)
     return model.transform(profiles).select(*profiles.columns, "segment")
 
 
+def _lone_centre(points: DataFrame) -> BisectingKMeansModel:
+    """Plain k-means cannot end with one centre, whereas bisecting just finds nothing to split."""
+    return BisectingKMeans(k=2, weightCol="count", predictionCol="segment").fit(points)
+
+
 def _best_fit(k_means: KMeans, points: DataFrame) -> KMeansModel:
     """The tightest of several fits from different seeds, as any one may stall in a poor optimum."""
     starts = [partial(k_means.copy().setSeed(seed).fit, points) for seed in range(_STARTS)]

@@ -139,12 +139,13 @@ def test_segments_explain_most_of_the_variation(spark, medium_dir):
 
 
 @pytest.mark.parametrize("kinds", [0, 1, 5])
-def test_every_kind_of_loan_gets_a_segment_however_rare(spark, inputs, kinds):
+def test_every_kind_of_loan_gets_a_segment_however_rare(spark, inputs, output_dir, kinds):
     instalments = [100] * 2000 * min(kinds, 1) + [101, 102, 103, 10**9][: max(kinds - 1, 0)]
     loans = [{"contract_id": at, "emi": emi} for at, emi in enumerate(instalments)]
     inputs.add("prior_report", *loans)
-    segments = repayment_segments(spark, inputs.path).select("log_emi", "segment").distinct()
-    assert values(segments, "segment") == list(range(kinds))
+    segments = repayment_segments(spark, inputs.path, output_dir)
+    assert values(segments.select("log_emi", "segment").distinct(), "segment") == list(range(kinds))
+    assert Path(output_dir, "repayment-segments").exists() == (kinds > 0)
 
 
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, inputs):
@@ -169,6 +170,22 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, inputs):
     assert {row[1:] for row in ranked[1:3]} == {("mode", "mode"), ("timing", "timing")}
 
 
+def test_slips_and_rare_modes_are_judged_by_the_contracts_own_habits(spark, inputs):
+    payments = []
+    for loan in range(30):
+        inputs.add("prior_report", {"contract_id": loan, "emi": 10_000})
+        habit = {"excess": (100, 10_000, 100_000)[loan % 3], "payment_mode": f"mode {loan % 15}"}
+        payments += [{**habit, "contract_id": loan, "transaction_id": n} for n in range(12)]
+    for slip in payments[0:36:12]:
+        slip.update(transaction_id="amount", excess=100 * slip["excess"])
+    payments[8 * 12].update(transaction_id="mode", payment_mode="barter")
+    inputs.add("payments", *payments)
+
+    scores = payment_anomaly_model(spark, inputs.path)
+    ranked = [row[1:] for row in values(scores, "review_rank", "payment_ref", "main_reason")]
+    assert ranked[:4] == [("amount", "amount")] * 3 + [("mode", "mode")]
+
+
 def test_every_odd_receipt_gets_an_anomaly_score(spark, odd_dir):
     scores = payment_anomaly_model(spark, odd_dir).toPandas()
     assert set(scores.feed) == {"normal", "hybrid"} and (scores.anomaly_score >= 0).all()
