@@ -45,5 +45,5 @@ def commit_runs(
     table: VersionedTable, covered: Fingerprints, combine: Combine, periods: set[str] | None = None
 ) -> None:
     """Merge, and record in the same step that the table now covers exactly ``covered``."""
-    change = f"{len(table.changes()) + 1}-through-{max(covered, default='none')}"
+    change = f"{table.version() + 1}-through-{max(covered, default='none')}"
     table.merge(change, combine, periods, {day.isoformat(): own for day, own in covered.items()})

@@ -46,7 +46,7 @@ def refresh_totals(table: VersionedTable, totals: DataFrame, log_dir: str) -> Da
     The log is written before the table moves on. After a stop in between, the next refresh has
     the same number, and its log is a newer edition of the same one.
     """
-    refresh = f"refresh-{len(table.changes()):06d}"
+    refresh = f"refresh-{table.version():06d}"
     changes = write_edition(change_log(table.read(), totals), f"{log_dir}/{refresh}")
     table.merge(refresh, lambda stored: apply_changes(stored, changes))
     return changes
@@ -69,6 +69,6 @@ def incremental_totals_refresh(
 
     output_dir = output_dir or new_folder(spark, "totals")
     table = VersionedTable(spark, f"{output_dir}/totals", TOTALS_SCHEMA)
-    if not table.changes():
+    if not table.version():
         table.append("opening", totals_on(run_date - timedelta(days=1)))
     return refresh_totals(table, totals_on(run_date), f"{output_dir}/totals_changes")

@@ -37,6 +37,11 @@ class SharedPath:
         names = (status.getPath().getName() for status in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches a glob. Only that one reaches Python."""
+        found = self._files.globStatus((self / pattern)._path)
+        return found[len(found) - 1].getPath().getName() if found else None
+
     def data_files(self) -> list[str]:
         """The path itself if it is a file, else the files in the folder."""
         return [self._text] if self.is_file() else [f"{self}/{name}" for name in self.names()]

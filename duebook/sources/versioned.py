@@ -1,6 +1,7 @@
 """A Parquet table that takes named changes, each of them once and as a whole."""
 
 import json
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
@@ -14,6 +15,7 @@ from duebook.sources.storage import SharedPath
 Combine = Callable[[DataFrame], DataFrame]
 
 _UNDATED = "undated"
+_ANY_VERSION = "[0-9]" * 10
 
 
 @dataclass(frozen=True, eq=False)
@@ -37,6 +39,14 @@ class VersionedTable:
         """The names of the changes applied so far, oldest first."""
         return [record.partition("-")[2] for record in self._commits.names()]
 
+    def has(self, change: str) -> bool:
+        """Whether a change has been applied."""
+        return self._commits.last_name(f"{_ANY_VERSION}-{change}") is not None
+
+    def version(self) -> int:
+        """The number of changes applied so far."""
+        return int((self._newest_name() or "0").partition("-")[0])
+
     def notes(self) -> dict:
         """What the last change put on record with its rows, such as the input that they cover."""
         return self._newest_record()["notes"]
@@ -53,7 +63,7 @@ class VersionedTable:
 
     def append(self, change: str, rows: DataFrame) -> None:
         """Add rows, unless ``change`` was applied before."""
-        if change not in self.changes():
+        if not self.has(change):
             self._commit(change, rows, kept=self._folders())
 
     def merge(
@@ -68,11 +78,17 @@ class VersionedTable:
         Only the rows of ``periods`` are handed over and replaced. Whatever ``combine`` returns
         for other periods is added to them.
         """
-        if change not in self.changes():
+        if not self.has(change):
             folders = self._folders()
             reached = _within(folders, periods)
             self._commit(change, combine(self._read(reached)), set(folders) - set(reached), notes)
 
+    def compact(self) -> None:
+        """Rewrite each period that appends have spread over several folders as one."""
+        folders = Counter(name.rpartition("=")[2] for name in self._folders())
+        if spread := {period for period, count in folders.items() if count > 1}:
+            self.merge(f"compaction-{self.version()}", lambda rows: rows, spread, self.notes())
+
     def superseded_folders(self) -> list[str]:
         """The data folders that are no longer in force, for clearing out while no job runs."""
         table = SharedPath(self.spark, self.path)
@@ -88,9 +104,12 @@ class VersionedTable:
     def _period_name(self) -> Column:
         return fill_null(self.period.cast("string"), _UNDATED)
 
+    def _newest_name(self) -> str | None:
+        return self._commits.last_name(f"{_ANY_VERSION}-*")
+
     def _newest_record(self) -> dict:
-        records = self._commits.names()
-        record = json.loads((self._commits / records[-1]).first_line()) if records else []
+        name = self._newest_name()
+        record = json.loads((self._commits / name).first_line()) if name else []
         # A change without notes is recorded as just its list of folders.
         return {"folders": record, "notes": {}} if isinstance(record, list) else record
 
@@ -106,7 +125,7 @@ class VersionedTable:
     def _commit(
         self, change: str, rows: DataFrame, kept: Collection[str], notes: dict | None = None
     ) -> None:
-        version = f"{len(self._commits.names()) + 1:010d}"
+        version = f"{self.version() + 1:010d}"
         attempt = f"data/{version}-{uuid4().hex}"
         target = SharedPath(self.spark, f"{self.path}/{attempt}")
         typed = rows.selectExpr(

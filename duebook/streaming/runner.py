@@ -50,7 +50,7 @@ def catch_up(stream: DataFrame, table: VersionedTable, apply: Apply) -> DataFram
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         change = f"batch-{batch_id}"
-        if change not in table.changes():
+        if not table.has(change):
             apply(change, batch)
 
     writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
@@ -74,7 +74,7 @@ def catch_up_on_new_rows(stream: DataFrame, table: VersionedTable, apply: Apply)
         rows = batch.distinct().withColumns(marks)
         known = delivered.read(delivered.periods_of(batch.withColumns(marks)))
         with cached(rows.join(known, "digest", "left_anti")) as news:
-            if change not in table.changes():
+            if not table.has(change):
                 apply(change, news.select(*stream.columns))
             # This comes last, so that a batch delivered again finds its rows still new.
             delivered.append(change, news.hint("rebalance", "month"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from duebook.sources.sinks import read_latest, read_stored, write_edition, write_report_partition
 from duebook.sources.versioned import VersionedTable
-from duebook.workspace import new_folder
+from duebook.workspace import new_folder, temporary_folder
 from tests.support import stopped_at, values
 
 MONDAY, TUESDAY = date(2024, 6, 24), date(2024, 6, 25)
@@ -82,6 +82,24 @@ def test_a_merge_rewrites_only_the_periods_that_it_reaches(spark, output_dir):
     assert [Path(folder).name for folder in table.superseded_folders()] == [f"period={MONDAY}"]
 
 
+def test_compaction_keeps_the_rows_and_the_record_of_changes(spark, output_dir):
+    table = VersionedTable(spark, output_dir, SCHEMA, F.col("run_date"))
+    for number, day in enumerate([MONDAY, MONDAY, TUESDAY]):
+        table.append(f"batch-{number}", spark.range(1).withColumn("run_date", F.lit(day)))
+    table.compact()
+    table.compact()
+    assert values(table.read()) == [(MONDAY, 0), (MONDAY, 0), (TUESDAY, 0)]
+    assert table.version() == 4 and len(table.superseded_folders()) == 2
+    assert table.has("batch-1") and not table.has("1")
+
+
+def test_a_temporary_folder_goes_when_its_block_ends(spark):
+    with pytest.raises(KeyError), temporary_folder(spark, "trial") as folder:
+        spark.range(1).write.parquet(f"{folder}/rows")
+        raise KeyError
+    assert Path(folder).parent.exists() and not Path(folder).exists()
+
+
 def test_working_folders_lie_where_the_cluster_says():
     cluster = session_with({"spark.master": "yarn", "spark.checkpoint.dir": "hdfs:///shared/"})
     assert new_folder(cluster, "report").startswith("hdfs:///shared/duebook/report-")
