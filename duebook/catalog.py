@@ -3,8 +3,9 @@
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cache
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,16 @@ Job = Callable[..., DataFrame]
 
 @cache
 def jobs() -> dict[str, Job]:
-    """Every public function that needs only a session and its folders to return a DataFrame."""
-    modules = [
+    """The jobs on loans and payments."""
+    return jobs_in(
         importlib.import_module(found.name)
         for package in (plans, streaming, models)
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
-    ]
+    )
+
+
+def jobs_in(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function that needs only a session and its folders to return a DataFrame."""
     return {
         name: function
         for module in modules

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from pathlib import Path
 
@@ -20,11 +20,11 @@ def read_policy(path: str) -> Policy:
     return Policy(**(settings | lists))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(catalog: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's own parameters."""
-    parser = argparse.ArgumentParser(prog="duebook", description="Loan collections analytics.")
+    parser = argparse.ArgumentParser(prog="duebook", description="Run one job on a data folder.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in (catalog or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder that holds the input tables")
@@ -34,10 +34,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> None:
     """Run one job, then save its result or show the first rows."""
-    options = vars(build_parser().parse_args(argv))
-    job, master, save = jobs()[options.pop("job")], options.pop("master"), options.pop("save")
+    catalog = catalog or jobs()
+    options = vars(build_parser(catalog).parse_args(argv))
+    job, master, save = catalog[options.pop("job")], options.pop("master"), options.pop("save")
     try:
         result = job(build_session(master), **options)
     except InputError as error:
