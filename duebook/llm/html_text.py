@@ -50,6 +50,8 @@ _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PUNCTUATION = ".,;:!?()\"'"
+_SENTENCE_ENDS = (".", "!", "?", "。")
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _PAGE, _MAIN, _ARTICLE = range(3)
 
 
@@ -95,16 +97,18 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page.
 
     Where the page marks its article or main part, only that is judged and its edges count as good
-    neighbours, so an article of nothing but short lines survives. A page's edges count as bad.
+    neighbours, so an article of nothing but short lines survives. A page's edges count as bad,
+    unless no block is good by itself; the likely ones then stand in as good.
     """
     blocks = _BlockReader().read(html)
     scope = max((block.scope for block in blocks if not block.in_furniture), default=_PAGE)
     if scope != _PAGE:
         blocks = [block for block in blocks if block.scope == scope and not block.in_furniture]
     labels = [classify_alone(block, rules) for block in blocks]
+    edge = BAD if scope == _PAGE and GOOD in labels else GOOD
     if GOOD not in labels:
         labels = [GOOD if label == LIKELY else label for label in labels]
-    labels = inherit_labels(labels, edge=BAD if scope == _PAGE else GOOD)
+    labels = inherit_labels(labels, edge)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
 
 
@@ -126,7 +130,9 @@ def classify_alone(block: Block, rules: BlockRules) -> str:
             return LIKELY
     if block.is_heading or block.scope != _PAGE:
         return LIKELY
-    return BAD if block.link_density or "©" in block.text else SHORT
+    if block.link_density or "©" in block.text:
+        return BAD
+    return LIKELY if block.text.endswith(_SENTENCE_ENDS) else SHORT
 
 
 def inherit_labels(labels: Sequence[str], edge: str) -> list[str]:
@@ -170,8 +176,9 @@ class _BlockReader(HTMLParser):
         self._after_break = False
 
     def read(self, html: str) -> list[Block]:
-        # Browsers take a marked section for a comment, whereas this parser may refuse it.
-        self.feed(html.replace("<![", "<!_["))
+        # Browsers take a marked section for a comment and a huge code for U+FFFD. This parser may
+        # refuse either.
+        self.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.replace("<![", "<!_[")))
         self.close()
         self._end_block()
         return self._blocks
@@ -224,7 +231,7 @@ def _enter(parent: _Place, tag: str, attributes: dict[str, str]) -> _Place:
     kinds = {tag, attributes.get("role")}
     scope = _ARTICLE if "article" in kinds else _MAIN if "main" in kinds else _PAGE
     marks = {tag} & _FURNITURE_TAGS
-    if attributes and scope == _PAGE and tag not in ("html", "body"):
+    if attributes and scope != _MAIN and tag not in ("html", "body"):
         names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
         words = _NAME_WORD.findall(_DESCRIPTIVE_NAME.sub("", names))
         marks |= _FURNITURE_NAMES.intersection(map(str.lower, words))

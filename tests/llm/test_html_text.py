@@ -30,10 +30,11 @@ def test_stored_pages_give_exactly_their_article(medium_dir):
 
 def test_unmarked_pages_are_decided_by_the_block_rules():
     page = (
-        f"<div>Sign in</div>{MENU}<h2>Boats</h2><div>{PROSE}</div><p>So it goes.<p>{PROSE}</p>"
+        f"<div>Sign in</div>{MENU}<h2>Boats</h2><div>{PROSE}</div><p>Later<p>{PROSE}<p>The end."
         f"<p>Print</p>{MENU}<div>&copy; Harbour Press</div>"
     )
-    assert main_text(page) == f"Boats\n{PROSE}\nSo it goes.\n{PROSE}"
+    assert main_text(page) == f"Boats\n{PROSE}\nLater\n{PROSE}\nThe end."
+    assert main_text("<p>Closed today</p>") == "Closed today" and main_text(MENU) == ""
 
 
 @pytest.mark.parametrize("wrapper", ["article", "main", "div"])
@@ -46,6 +47,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(wrapper):
             ("footer", ""),
             ("div", 'class="cookieNotice"'),
             ("section", "id=reader-comments"),
+            ("article", "class=comment"),
             ("div", 'style="display: none"'),
         ]
     )
@@ -61,7 +63,7 @@ def test_furniture_goes_even_if_it_reads_like_prose(wrapper):
         ('<script>var p = "</p>";</script><!-- <p>no --><style>p{}</style>yes', "yes"),
         ("<header><h1><a href=/x>Title</a></h1></header><p>Body", "Title\nBody"),
         (f"<p>One{MENU}<p>Two <span class=ad>buy</span>three", "One\nTwo three"),
-        ("<![if x]><![bad[ ]]></i></div>text <", "text <"),
+        (f"<![if x]><![bad[ ]]></i></div>&#{'9' * 5000};text <", "\ufffdtext <"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=["references", "spaces", "unseen", "heading", "links", "broken", "deep"],
