@@ -79,15 +79,15 @@ def normalize_archives(spark: SparkSession, source: str, target: str) -> DataFra
     """Rewrite the ``*.gz`` archives in ``source`` with a member per record, each beside its index.
 
     Returns the ``source``, new ``archive`` and number of ``records`` of each. A file appears whole
-    or not at all, under a name that its source fixes, and the index comes last, so tasks and whole
-    runs can be repeated. A truncated or malformed archive fails the job.
+    or not at all, under a name that its source fixes, and the index comes last. A repeated task
+    or run therefore skips what is done. A truncated or malformed archive fails the job.
     """
 
     def normalize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
                 name = hashlib.sha256(path.encode()).hexdigest()[:32] + _ARCHIVE_SUFFIX
-                count = _rewrite(path, target, name)
+                count = _indexed_records(f"{target}/{name}") or _rewrite(path, target, name)
                 yield pa.record_batch({"source": [path], "archive": [name], "records": [count]})
 
     paths = spark.read.load(source, "binaryFile", pathGlobFilter="*.gz").select("path")
@@ -192,6 +192,14 @@ def _record_id(page: Column) -> Column:
     return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _indexed_records(archive: str) -> int:
+    files, location = _locate(archive + _INDEX_SUFFIX)
+    if not files.get_file_info(location).is_file:
+        return 0
+    with files.open_input_stream(location) as index:
+        return sum(block.count(b"\n") for block in iter(lambda: index.read(SLICE_BYTES), b""))
+
+
 def _rewrite(path: str, target: str, name: str) -> int:
     files, location = _locate(path)
     count = offset = 0

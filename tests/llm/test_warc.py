@@ -52,9 +52,11 @@ def test_every_record_becomes_one_member_that_the_index_finds(spark, tmp_path):
     (tmp_path / "whole").mkdir()
     (tmp_path / "whole/a b%20.warc.gz").write_bytes(gzip.compress(b"".join(map(record, blocks))))
     read_back(spark, tmp_path)
+    written = {file: file.stat().st_mtime_ns for file in (tmp_path / "by record").iterdir()}
     again = read_back(spark, tmp_path).orderBy("offset").collect()
     assert [bytes(row.payload) for row in again] == blocks
     assert again[0].headers["note"] == "two lines"
+    assert all(file.stat().st_mtime_ns == time for file, time in written.items())
 
     (index,) = (tmp_path / "by record").glob("*.jsonl")
     for entry, block in zip(map(json.loads, index.read_text().splitlines()), blocks, strict=True):
