@@ -15,7 +15,7 @@ from duebook.llm.corpus import read_corpus_table
 from duebook.llm.decontamination import contamination
 from duebook.llm.exact_dedup import exact_copies
 from duebook.llm.html_text import extract_main_text
-from duebook.llm.labels import is_held_out
+from duebook.llm.labels import is_held_out, training_labels
 from duebook.llm.near_dedup import near_copies
 from duebook.llm.quality import quality_scores
 from duebook.llm.sharding import assign_shards
@@ -34,11 +34,6 @@ def load_tokenizer(tokenizer_dir: str | None = None) -> BytePairModel:
     return BytePairModel.from_rank_file(f"{folder}/{RANK_FILE}")
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that models may learn from: all but those of the held-out documents."""
-    return read_corpus_table(spark, data_dir, "labels").filter(~is_held_out())
-
-
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, and whether it is the one that stays."""
     return near_copies(read_corpus_table(spark, data_dir, "documents"))

@@ -1,8 +1,9 @@
 """Choosing the labelled documents that a classifier learns from."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from duebook.llm.corpus import read_corpus_table
 from duebook.operators.ordering import top_per_group
 
 MAX_EXAMPLES = 20_000
@@ -13,6 +14,11 @@ def is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
 
 
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored labels that models may learn from: all but those of the held-out documents."""
+    return read_corpus_table(spark, data_dir, "labels").filter(~is_held_out())
+
+
 def labelled_sample(
     rows: DataFrame, labels: DataFrame, column: str, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:

@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from duebook.llm.corpus import keyed_texts, read_corpus_table
-from duebook.llm.jobs import document_quality, training_labels
-from duebook.llm.labels import labelled_sample
+from duebook.llm.jobs import document_quality
+from duebook.llm.labels import labelled_sample, training_labels
 from duebook.llm.quality import CoTraining, quality_scores
 from duebook.llm.toxicity import FEATURES, REJECT_FROM, dense_features, train_toxicity
 from tests.llm.support import documents, odd_rows, stored_rows, table, text
