@@ -13,7 +13,8 @@ from duebook.llm.bpe import encode_documents
 from duebook.llm.corpus import read_corpus_table
 from duebook.llm.decontamination import drop_contaminated
 from duebook.llm.exact_dedup import drop_exact_copies
-from duebook.llm.jobs import load_tokenizer, training_labels
+from duebook.llm.jobs import load_tokenizer
+from duebook.llm.labels import training_labels
 from duebook.llm.near_dedup import drop_near_copies
 from duebook.llm.scratch import scratch_tables, settle
 from duebook.llm.toxicity import drop_toxic, train_toxicity
