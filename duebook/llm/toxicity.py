@@ -6,6 +6,7 @@ disguised spellings. Densities are those of the densest passage, so a long text
 outburst. Training takes a bounded sample; scoring is one pass without a shuffle.
 """
 
+import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from string import ascii_uppercase, punctuation
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.llm.batches import lists_of, sliced_udf
@@ -32,6 +33,7 @@ from duebook.llm.lexicon import (
 )
 from duebook.llm.scratch import scratch_tables
 from duebook.llm.words import Words, count_characters
+from duebook.sources.storage import SharedPath
 
 REJECT_FROM = 0.3
 MAX_TERMS = 10_000
@@ -63,6 +65,27 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
     constant: float = 0.0
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityModel":
+        """Read a model that :meth:`save` wrote."""
+        stored = json.loads((SharedPath(spark, folder) / "model.json").first_line())
+        if not stored.pop("has_trees"):
+            return cls(**stored)
+        return cls(
+            trees=GBTClassificationModel.load(f"{folder}/trees"),
+            calibration=IsotonicRegressionModel.load(f"{folder}/calibration"),
+            **stored,
+        )
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder, for scoring other corpora without training again."""
+        has_trees = self.trees is not None
+        if has_trees:
+            self.trees.save(f"{folder}/trees")
+            self.calibration.save(f"{folder}/calibration")
+        stored = {"lexicon": self.lexicon, "constant": self.constant, "has_trees": has_trees}
+        (SharedPath(spark, folder) / "model.json").create(json.dumps(stored))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row as the struct ``document``, with a ``score`` from 0 to 1.
 

@@ -12,7 +12,13 @@ from duebook.llm.corpus import keyed_texts, read_corpus_table
 from duebook.llm.jobs import document_quality
 from duebook.llm.labels import labelled_sample, training_labels
 from duebook.llm.quality import CoTraining, quality_scores
-from duebook.llm.toxicity import FEATURES, REJECT_FROM, dense_features, train_toxicity
+from duebook.llm.toxicity import (
+    FEATURES,
+    REJECT_FROM,
+    ToxicityModel,
+    dense_features,
+    train_toxicity,
+)
 from tests.llm.support import documents, odd_rows, stored_rows, table, text
 
 
@@ -27,9 +33,11 @@ def label_table(spark, rows):
 
 
 @pytest.fixture(scope="module")
-def toxicity(spark, medium_dir):
-    docs = read_corpus_table(spark, medium_dir, "documents")
-    return train_toxicity(docs, training_labels(spark, medium_dir))
+def toxicity(spark, medium_dir, tmp_path_factory):
+    """A model that has been saved and loaded again."""
+    docs, folder = read_corpus_table(spark, medium_dir, "documents"), tmp_path_factory.mktemp("m")
+    train_toxicity(docs, training_labels(spark, medium_dir)).save(spark, str(folder))
+    return ToxicityModel.load(spark, str(folder))
 
 
 def test_held_out_labels_are_never_trained_on(spark, medium_dir):
