@@ -107,7 +107,7 @@ def _classes(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
     texts = keyed_texts(docs)
     with scratch_tables(docs.sparkSession, "near-copies") as store:
         sketches = store(_sketches(texts, rules), "sketches")
-        nodes = store(sketches.groupBy("digest").agg(F.min("row").alias("node")), "nodes")
+        nodes = sketches.groupBy("digest").agg(F.min("row").alias("node"))
         originals = sketches.withColumnRenamed("row", "node")
         members = store(_shared_buckets(originals.join(nodes, "node", "left_semi")), "members")
         families = _families(members).join(originals.select("node", "key", "load"), "node")
@@ -115,7 +115,7 @@ def _classes(docs: DataFrame, rules: NearCopyRules) -> DataFrame:
         with_texts = lookup(texts, dealt, ["key"], "inner").dropDuplicates(["key"])
         candidates = store(with_texts.drop("key"), "candidates")
         roots = _roots(candidates, members, rules, store)
-        rows = sketches.join(nodes, "digest").join(roots, "node", "left")
+        rows = lookup(sketches, nodes, ["digest"], "inner").join(roots, "node", "left")
         classed = rows.select("key", "row", F.coalesce("root", "node").alias("root"))
         return elect_keepers(settle(classed, "near-copy-classes"), "root")
 
@@ -176,7 +176,7 @@ def _roots(
     # A second deal ties the blocks of a large family to each other.
     parts = F.explode(F.array_distinct(F.array(_part(0), _part(1))))
     seated = candidates.select("family", parts.alias("part"), F.col("node").alias("root"), "text")
-    found = connected_components(store(_links(seated, ["family", "part"], rules), "links"))
+    found = connected_components(_links(seated, ["family", "part"], rules))
     placed = lookup(candidates, found, ["node"]).select(
         "node",
         "family",
@@ -192,7 +192,7 @@ def _roots(
     rivals = _thinned(contested, candidates, placed, rules, store)
     blocks = store(_blocks(store(keep_listed(placed, rivals, ["node"]), "open"), rules), "blocks")
     seated = _visits(rivals, blocks).join(candidates.select("node", "text"), "node")
-    merged = connected_components(store(_links(seated, ["meeting"], rules), "late-links"))
+    merged = connected_components(_links(seated, ["meeting"], rules))
     joined = lookup(placed, merged.toDF("root", "merged"), ["root"])
     return joined.select("node", F.coalesce("merged", "root").alias("root"))
 
@@ -212,10 +212,10 @@ def _links(seated: DataFrame, meeting: list[str], rules: NearCopyRules) -> DataF
 
 def _contested(members: DataFrame, placed: DataFrame) -> DataFrame:
     """The members of the buckets whose nodes are neither of one class nor from one block."""
-    known = members.join(placed, "node").select("bucket", "node", "root", "home")
+    known = members.join(placed, "node")
     spans = (F.min("root") < F.max("root")) & (F.min("home") < F.max("home"))
     buckets = known.groupBy("bucket").agg(F.count("*").alias("size"), spans.alias("spans"))
-    open_members = lookup(known, buckets.filter("spans"), ["bucket"], "inner")
+    open_members = lookup(members, buckets.filter("spans"), ["bucket"], "inner")
     return open_members.select("bucket", "node", "size")
 
 
