@@ -4,4 +4,4 @@
 everything that touches storage. ``plans``, ``streaming`` and ``models`` assemble them into jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
