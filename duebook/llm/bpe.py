@@ -11,7 +11,6 @@ import base64
 import struct
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
@@ -29,6 +28,19 @@ from duebook.llm.words import Words
 # Contractions, then words, numbers and symbols with their leading blank, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The letters and numbers that Unicode added after version 16. To tiktoken they are unassigned, and
+# so split like symbols, whereas the regex module knows them.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_CHARACTER = "[" + regex.sub(r"\s*(\w+)\s*", r"\\x{\1}", _NEWER_CODE_POINTS) + "]"
+_ANY_SYMBOL = "#"
+
 # Byte b is the character U+0100 + b, none of which SentencePiece treats specially.
 _FIRST_CHARACTER = 0x100
 _TO_CHARACTERS = {byte: _FIRST_CHARACTER + byte for byte in range(256)}
@@ -89,11 +101,9 @@ def encode_documents(docs: DataFrame, model: BytePairModel, round_trip: bool = F
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=model.proto)
-        split = partial(regex.compile(model.pattern).findall, concurrent=False)
         encode_pre_token, decode = _pre_token_encoder(processor), _decoder(processor)
         for batch in slices(batches):
-            matches = [pa.array(split(text), pa.string()) for text in objects(batch["text"])]
-            found = Words(pa.concat_arrays(matches), offsets_of(list(map(len, matches))))
+            found = pre_tokens(batch["text"], model.pattern)
             distinct, codes = found.dictionary()
             encoded = list(map(encode_pre_token, objects(distinct)))
             running = pa.array(encoded, pa.list_(pa.int32())).take(codes)
@@ -106,6 +116,21 @@ def encode_documents(docs: DataFrame, model: BytePairModel, round_trip: bool = F
     return texts.mapInArrow(encode, schema)
 
 
+def pre_tokens(texts: pa.Array, pattern: str = SPLIT_PATTERN) -> Words:
+    """The matches of ``pattern`` in each of ``texts``, with the character classes of Unicode 16."""
+    splitter = regex.compile(pattern)
+
+    def split(text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return splitter.findall(text, concurrent=False)
+        masked = pc.replace_substring_regex(text, _NEWER_CHARACTER, _ANY_SYMBOL).as_py()
+        return [text[match.start() : match.end()] for match in splitter.finditer(masked)]
+
+    newer = objects(pc.match_substring_regex(texts, _NEWER_CHARACTER))
+    matches = [pa.array(found, pa.string()) for found in map(split, objects(texts), newer)]
+    return Words(pa.concat_arrays(matches), offsets_of(list(map(len, matches))))
+
+
 def decode_tokens(token_ids: Column, model: BytePairModel) -> Column:
     """The bytes that a list of ids stands for. Null gives none, and an unknown id is an error."""
 

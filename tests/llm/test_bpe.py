@@ -6,11 +6,18 @@ from collections import Counter
 from hashlib import sha256
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from duebook.llm.bpe import SPLIT_PATTERN, BytePairModel, decode_tokens, encode_documents
+from duebook.llm.bpe import (
+    SPLIT_PATTERN,
+    BytePairModel,
+    decode_tokens,
+    encode_documents,
+    pre_tokens,
+)
 from duebook.llm.jobs import RANK_FILE, load_tokenizer, token_round_trip
 from tests.llm.support import documents, odd_rows, stored_rows
 
@@ -30,6 +37,7 @@ def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(spark, tmp_path
     rows = odd_rows() + [
         (1, "It's  they'LL \n\n\t x  1234567 <|endoftext|> <unk> ▁ aaaaaaa   "),
         (2, "".join(f"a{chr(point)} {chr(point) * 2}1" for point in scripts)),
+        (3, "\U000323b0's \u0558'll 1\U00011de0't"),
     ]
     model = load_tokenizer()
     encoded = encode_documents(documents(spark, tmp_path, rows), model)
@@ -39,6 +47,14 @@ def test_odd_texts_encode_like_tiktoken_and_decode_to_themselves(spark, tmp_path
     )
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_in_the_class_that_tiktoken_puts_it_in(pattern):
+    text = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    own = tiktoken.Encoding("own", pat_str=pattern, mergeable_ranks=SINGLE_BYTES, special_tokens={})
+    found = pre_tokens(pa.array([text]), pattern).strings.to_pylist()
+    assert set(found) ^ set(own.decode(own.encode_ordinary(text))) == set()
+
+
 def test_digests_of_the_stored_documents(spark, small_dir, encode):
     expected = set()
     for doc_id, text in stored_rows(small_dir, "documents", "doc_id", "text"):
