@@ -44,16 +44,20 @@ def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame
     return union_feeds(lookup(rows, table, keys, "inner"), drop_listed(rows, table, keys))
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, copies: str, number: str | None = None) -> DataFrame:
     """Each row as often as its column ``copies`` says, which is dropped; null means once.
 
-    Copies are made in two steps, so no array is as long as a large count.
+    Copies are made in two steps, so no array is as long as a large count. If ``number`` is given,
+    a column of that name counts the copies of each row from 1.
     """
     count = F.coalesce(copies, F.lit(1))
     steps = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_STEP))
     within_step = F.sequence(F.lit(1), F.least(count - F.col("_made"), F.lit(_COPIES_PER_STEP)))
     stepped = rows.withColumn("_made", F.explode(steps))
-    return stepped.withColumn("_copy", F.explode(within_step)).drop(copies, "_made", "_copy")
+    repeated = stepped.withColumn("_copy", F.explode(within_step))
+    if number:
+        repeated = repeated.withColumn(number, F.col("_made") + F.col("_copy"))
+    return repeated.drop(copies, "_made", "_copy")
 
 
 def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -17,8 +17,8 @@ from duebook.policy import STANDARD, Policy
 
 NORMAL_FEED, HYBRID_FEED = "normal", "hybrid"
 
-# Event types of the hybrid feed: money received, and a debit that failed.
-RECEIPT_EVENT, BOUNCE_EVENT = "transaction", "bounce"
+# Event types of the hybrid feed: money received, a debit that failed, and a receipt undone.
+RECEIPT_EVENT, BOUNCE_EVENT, REVERSAL_EVENT = "transaction", "bounce", "reversal"
 
 INSTALMENT_PARTS = ("principal_paid", "interest_paid", "excess")
 MONEY_PARTS = (*INSTALMENT_PARTS, "charges_paid")
