@@ -15,6 +15,7 @@ from duebook.operators.eligibility import TOTAL_COLUMNS
 from duebook.operators.joins import lookup
 from duebook.operators.ordering import running_total
 from duebook.operators.report import REPORT_SCHEMA, sort_report
+from duebook.operators.runs import LOAN_KEY
 from duebook.plans.reporting.daily import daily_report
 from duebook.plans.reporting.publishing import quarantine_unclassified
 from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
@@ -62,7 +63,7 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 def roll_forward(book: DataFrame, prior: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """One run's adjusted book and its loans outside the pool, in the shape of a prior report.
+    """Each run's adjusted book and its loans outside the pool, in the shape of a prior report.
 
     Every row of a contract gets its latest bounce date, and rows that the joins of the run have
     doubled fold back into one, so repeats do not compound from day to day.
@@ -73,12 +74,13 @@ def roll_forward(book: DataFrame, prior: DataFrame, policy: Policy = STANDARD) -
     )
     loans = union_feeds(book.select(*carried), unreported.select(*carried))
     last_bounces = (
-        prior.select("contract_id", parse_mixed_date("bounced_date").alias("bounced_date"))
+        prior.select(*LOAN_KEY, parse_mixed_date("bounced_date").alias("bounced_date"))
         .dropna()
-        .groupBy("contract_id")
+        .groupBy(*LOAN_KEY)
         .agg(F.max("bounced_date").alias("bounced_date"))
     )
-    return lookup(loans.dropna(subset=["contract_id"]).distinct(), last_bounces, ["contract_id"])
+    named = loans.dropna(subset=["contract_id"]).distinct()
+    return _with_dates_as("string", lookup(named, last_bounces, LOAN_KEY))
 
 
 def next_day_book(
@@ -97,7 +99,7 @@ def next_day_book(
     output_dir = output_dir or new_folder(spark, "next-day")
     feeds = read_status_feeds(spark, data_dir, [run_date])
     prior, next_run = feeds.prior_report, run_date + timedelta(days=1)
-    book = _with_dates_as("string", roll_forward(adjusted_book(feeds, policy), prior, policy))
+    book = roll_forward(adjusted_book(feeds, policy), prior, policy)
     additions = new_bounces(feeds.bounces, prior, policy).dropna().distinct()
     writes = [
         partial(write_report_partition, book, f"{output_dir}/prior_report.parquet", next_run),
