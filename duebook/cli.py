@@ -4,20 +4,22 @@ import argparse
 import inspect
 import json
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 from duebook.catalog import Job, jobs
 from duebook.errors import InputError
-from duebook.policy import Policy
+from duebook.policy import STANDARD, Policy
 from duebook.session import build_session
 
 
-def read_policy(path: str) -> Policy:
-    """The standard policy with the settings of a JSON file laid over it."""
+def read_policy(path: str, base: Policy = STANDARD) -> Policy:
+    """The ``base`` policy with the settings of a JSON file laid over it."""
     settings = json.loads(Path(path).read_text("utf-8"))
     lists = {name: tuple(value) for name, value in settings.items() if isinstance(value, list)}
-    return Policy(**(settings | lists))
+    return replace(base, **(settings | lists))
 
 
 def build_parser(catalog: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
@@ -50,14 +52,16 @@ def main(argv: Sequence[str] | None = None, catalog: Mapping[str, Job] | None =
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
+    parameters = inspect.signature(job).parameters
+    usual_policy = parameters["policy"].default if "policy" in parameters else STANDARD
     by_type = {
         bool: {"action": "store_true"},
         int: {"type": int},
         date: {"type": date.fromisoformat},
         Sequence[date]: {"type": date.fromisoformat, "nargs": "+"},
-        Policy: {"type": read_policy, "metavar": "JSON_FILE"},
+        Policy: {"type": partial(read_policy, base=usual_policy), "metavar": "JSON_FILE"},
     }
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in list(parameters.values())[2:]:
         # A scheduled run must not fall back on a fixed date or publish into a working folder.
         essential = parameter.name in ("run_date", "output_dir")
         command.add_argument(

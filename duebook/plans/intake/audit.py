@@ -21,6 +21,11 @@ def with_digest(files: DataFrame) -> DataFrame:
 def audit_files(files: DataFrame) -> DataFrame:
     """Each file's verdict and row count, and whether a file with a lower id has the same bytes."""
     judged = judge_files(with_digest(files), UPLOAD_FEEDS, [*UPLOAD_IDENTITY, "digest"])
+    return mark_resent(judged)
+
+
+def mark_resent(judged: DataFrame) -> DataFrame:
+    """Add ``resent`` to the verdicts of files that carry their ``digest``."""
     verdicts = materialize(judged, "verdicts")
     originals = verdicts.groupBy(*DELIVERY_KEY).agg(F.min("file_id").alias("original_id"))
     resent = F.col("file_id") != F.col("original_id")

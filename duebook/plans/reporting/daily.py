@@ -1,6 +1,7 @@
 """The daily run, whole and in its three parts."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from duebook.plans.reporting.publishing import (
 from duebook.policy import DEFAULT_RUN_DATE, STANDARD, Policy
 from duebook.session import concurrently
 from duebook.sources.landing import read_landed_feeds
+from duebook.sources.sinks import quarantine
 from duebook.sources.tables import read_payment_feeds, read_status_feeds, read_tables
 from duebook.workspace import new_folder
 
@@ -43,15 +45,19 @@ def daily_report_from_files(
     output_dir: str | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     policy: Policy = STANDARD,
+    quarantine_unreadable: bool = False,
 ) -> DataFrame:
     """Publish one day's report from the CSV, Parquet and xlsx files that the manifest names.
 
     ``data_dir`` is a landing folder as :mod:`duebook.sources.landing` describes it. An unlisted
     date, a missing path or column, an unknown suffix or a damaged file fails the run, and so do
-    late days or a payment date that cannot be read.
+    late days or a payment date that cannot be read, unless ``quarantine_unreadable`` is set.
     """
-    status_feeds, payment_feeds = read_landed_feeds(spark, data_dir, run_date, policy)
     output_dir = output_dir or new_folder(spark, "daily-report")
+    set_aside = partial(quarantine, output_dir=output_dir, name="landed_rows", run_dates=[run_date])
+    status_feeds, payment_feeds = read_landed_feeds(
+        spark, data_dir, run_date, policy, set_aside if quarantine_unreadable else None
+    )
     return publish_report(status_feeds, payment_feeds, output_dir, policy).drop("run_date")
 
 

@@ -30,8 +30,8 @@ class Policy:
     # Cash that a branch announces should be posted within this many days.
     cash_posting_days: int = 7
 
-    # How landed files spell a missing value, such as "NA", and Spark datetime patterns, such as
-    # "dd-MMM-yyyy", that are tried on their dates before the standard forms.
+    # How files spell a missing value, such as "NA", and Spark datetime patterns, such as
+    # "dd-MMM-yyyy", that are tried in order on the dates that the standard forms cannot read.
     null_tokens: tuple[str, ...] = ()
     date_formats: tuple[str, ...] = ()
 
@@ -42,3 +42,9 @@ class Policy:
 
 
 STANDARD = Policy()
+
+# With the spellings of missing values and the further date formats that the branches use.
+BRANCH_UPLOADS = Policy(
+    null_tokens=("NA", "N/A", "#N/A", "NULL", "NaN", "nan"),
+    date_formats=("dd/MM/yyyy", "dd-MMM-yyyy", "yyyy-MM-dd'T'HH:mm:ss"),
+)

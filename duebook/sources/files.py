@@ -2,7 +2,8 @@
 
 Columns are matched by header, never by position. Unlike the intake of branch uploads, these
 readers serve a run that needs all of its input. A faulty file fails the job, and so does a cell
-that cannot be read in a column that the layout calls vital.
+that cannot be read in a column that the layout calls vital. With ``keep_raw`` such a cell is null
+instead, and every row keeps its text in ``raw`` for a :class:`CellGuard` to judge.
 """
 
 from collections.abc import Collection
@@ -11,9 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duebook.errors import InputError, UnknownSuffixError
-from duebook.functions.dates import parse_formatted
 from duebook.functions.numbers import without_exponent
-from duebook.functions.text import is_blank
 from duebook.operators.columns import (
     lowercase_headers,
     project_columns,
@@ -22,14 +21,19 @@ from duebook.operators.columns import (
     union_feeds,
 )
 from duebook.policy import STANDARD, Policy
+from duebook.sources.cells import QUARANTINED, CellGuard, read_cell
 from duebook.sources.csv_files import csv_by_header, first_of_repeats
 from duebook.sources.layouts import Feed, HeaderMatch, Layout
 from duebook.sources.parquet import read_common_columns
-from duebook.sources.uploads import decode_files, read_cell
+from duebook.sources.uploads import decode_files
 
 
 def scan_by_extension(
-    spark: SparkSession, path: str, layout: Layout, policy: Policy = STANDARD
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    policy: Policy = STANDARD,
+    keep_raw: bool = False,
 ) -> DataFrame:
     """Read a feed with the reader that the case-sensitive suffix of ``path`` names.
 
@@ -39,28 +43,40 @@ def scan_by_extension(
     _, dot, suffix = path.rpartition(".")
     if not dot or suffix not in readers:
         raise UnknownSuffixError(f"{path} does not end in one of {sorted(readers)}")
-    return readers[suffix](spark, path, layout, policy)
+    return readers[suffix](spark, path, layout, policy, keep_raw)
 
 
 def scan_csv(
-    spark: SparkSession, path: str, layout: Layout, policy: Policy = STANDARD
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    policy: Policy = STANDARD,
+    keep_raw: bool = False,
 ) -> DataFrame:
     """Read a CSV feed whose files may each order their columns differently."""
     parts = [_by_header(part, layout) for part in csv_by_header(spark, path)]
-    return _typed(union_feeds(*parts), layout, policy)
+    return _typed(union_feeds(*parts), layout, policy, keep_raw)
 
 
 def scan_parquet(
-    spark: SparkSession, path: str, layout: Layout, policy: Policy = STANDARD
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    policy: Policy = STANDARD,
+    keep_raw: bool = False,
 ) -> DataFrame:
     """Read a Parquet feed whose columns carry the source headers, as text or already typed."""
     rows = _by_header(read_common_columns(spark, path), layout)
     floating = [name for name, dtype in rows.dtypes if dtype in ("float", "double")]
-    return _typed(rows, layout, policy, floating)
+    return _typed(rows, layout, policy, keep_raw, floating)
 
 
 def scan_workbooks(
-    spark: SparkSession, path: str, layout: Layout, policy: Policy = STANDARD
+    spark: SparkSession,
+    path: str,
+    layout: Layout,
+    policy: Policy = STANDARD,
+    keep_raw: bool = False,
 ) -> DataFrame:
     """Read the layout's sheet from every xlsx workbook at a path, folder or glob."""
     files = spark.read.format("binaryFile").load(path)
@@ -69,7 +85,7 @@ def scan_workbooks(
     if faulty := decoded.rejected().first():
         raise InputError(f"{faulty.file_path}: {faulty.reason}")
     numbers = [name for name, to in layout.schema.items() if to != "string" or name == "cih_amt"]
-    return _typed(decoded.rows("sheet").select("raw.*"), layout, policy, numbers)
+    return _typed(decoded.rows("sheet").select("raw.*"), layout, policy, keep_raw, numbers)
 
 
 def scan_control_table(spark: SparkSession, path: str) -> DataFrame:
@@ -89,25 +105,29 @@ def _by_header(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _typed(
-    rows: DataFrame, layout: Layout, policy: Policy, floating: Collection[str] = ()
+    rows: DataFrame, layout: Layout, policy: Policy, keep_raw: bool, floating: Collection[str] = ()
 ) -> DataFrame:
-    """Give columns their types. ``floating`` ones hold numbers that may print with an exponent."""
+    """Give columns their types. ``floating`` ones hold numbers that may print with an exponent.
 
-    def typed(name: str, stored_type: str) -> Column:
-        dtype, text = layout.schema[name], F.col(name).cast("string")
-        if stored_type == dtype != "string":
-            return F.col(name)
+    A hand-kept sheet never fails the read, since the run quarantines its undated entries.
+    """
+    guard = CellGuard(layout, policy)
+
+    def as_text(name: str, stored_type: str) -> Column:
+        text = F.col(name).cast("string")
         if stored_type.startswith("timestamp"):
             text = F.substring_index(text, ".", 1)
-        if name in floating:
-            text = without_exponent(text)
-        if policy.null_tokens:
-            text = F.when(~text.isin(*policy.null_tokens), text)
-        if policy.date_formats and name.endswith("_date"):
-            text = F.coalesce(parse_formatted(text, policy.date_formats).cast("string"), text)
-        if name not in layout.vital:
-            return read_cell(text, dtype)
-        failure = F.raise_error(F.concat(F.lit(f"unreadable {name}: "), text))
-        return F.when(~is_blank(text), F.coalesce(read_cell(text, dtype), failure))
-
-    return rows.select([typed(name, stored_type).alias(name) for name, stored_type in rows.dtypes])
+        return (without_exponent(text) if name in floating else text).alias(name)
+
+    def typed(name: str, stored_type: str) -> Column:
+        if stored_type == layout.schema[name] != "string":
+            return F.col(name)
+        value = read_cell(guard.cleaned(name), layout.schema[name])
+        if keep_raw or layout.hand_kept or name not in layout.vital:
+            return value
+        failure = F.raise_error(guard.complaint(name))
+        return F.coalesce(value, F.when(guard.outcome(name) == QUARANTINED, failure))
+
+    with_text = rows.withColumn("raw", F.struct(*[as_text(*column) for column in rows.dtypes]))
+    read = with_text.withColumns({name: typed(name, stored) for name, stored in rows.dtypes})
+    return read if keep_raw else read.drop("raw")

@@ -8,6 +8,7 @@ The folder holds CSV exports of the hand-kept sheets, and the manifest names the
     control/cih_removal.csv
 """
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -21,6 +22,7 @@ from duebook.operators.eligibility import PaymentFeeds
 from duebook.policy import STANDARD, Policy
 from duebook.session import allow_skew_splitting, concurrently
 from duebook.sources import layouts
+from duebook.sources.cells import CellGuard
 from duebook.sources.files import scan_by_extension, scan_control_table
 from duebook.sources.manifest import resolve_manifest
 from duebook.sources.storage import SharedPath
@@ -50,13 +52,30 @@ def control_path(root: str, sheet: str) -> str:
 
 
 def read_landed_feeds(
-    spark: SparkSession, root: str, run_date: date, policy: Policy = STANDARD
+    spark: SparkSession,
+    root: str,
+    run_date: date,
+    policy: Policy = STANDARD,
+    set_aside: Callable[[DataFrame], object] | None = None,
 ) -> tuple[StatusFeeds, PaymentFeeds]:
-    """Look up a run in the manifest under ``root``, then read and type all of its feeds."""
+    """Look up a run in the manifest under ``root``, then read and type all of its feeds.
+
+    Rows with an unreadable vital cell fail the run, unless ``set_aside`` is there to take them.
+    """
     allow_skew_splitting(spark)
     sources = _locate_feeds(spark, root, run_date)
-    scans = [partial(scan_by_extension, spark, *source, policy) for source in sources.values()]
+    scan = partial(scan_by_extension, spark, policy=policy, keep_raw=set_aside is not None)
+    scans = [partial(scan, *source) for source in sources.values()]
     tables = dict(zip(sources, concurrently(spark, scans)))
+    if set_aside:
+        guards = {name: CellGuard(layout, policy) for name, (_, layout) in sources.items()}
+        unusable = [
+            guard.quarantined_rows(derive_columns(tables[name], {"feed": name}), ["feed"])
+            for name, guard in guards.items()
+            if guard.layout.vital
+        ]
+        set_aside(union_feeds(*unusable).withColumn("run_date", F.lit(run_date)))
+        tables = {name: guards[name].usable_rows(rows).drop("raw") for name, rows in tables.items()}
 
     # The report reads the prior report three times, which is too often to parse it as text.
     tables["prior_report"] = materialize(tables["prior_report"], "prior-report")

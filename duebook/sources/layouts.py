@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 
 from duebook.functions.numbers import MONEY
@@ -10,6 +10,8 @@ from duebook.operators.adjustments import REMOVAL_SHEET, RESOLVE_SHEET, UNRESOLV
 from duebook.sources.decoding import SheetRequest
 from duebook.sources.schemas import TABLE_SCHEMAS, Schema
 
+SHEET_TIME = "timestamp_ntz"
+
 
 class HeaderMatch(Enum):
     """How closely a file's header must resemble the expected one."""
@@ -26,7 +28,9 @@ class Layout:
     ``headers`` maps each required header to its column name, and ``types`` gives the type that
     the column is read as. In a workbook the table is on the sheet named ``sheet``, or else on the
     first one whose name starts with ``sheet_prefix``. In a ``vital`` column, reading junk as null
-    would pass a late loan as resolved or make a payment vanish.
+    would pass a late loan as resolved or make a payment or an override vanish. ``read_later``
+    names the text columns that the rules read as another type. A ``hand_kept`` sheet has no null
+    tokens: it means what was typed.
     """
 
     headers: Mapping[str, str]
@@ -35,12 +39,20 @@ class Layout:
     sheet_prefix: str = ""
     match: HeaderMatch = HeaderMatch.ANY_CASE
     vital: tuple[str, ...] = ()
+    read_later: Schema = field(default_factory=dict)
+    hand_kept: bool = False
 
     @property
     def schema(self) -> Schema:
         """The names and types of the columns that the file supplies."""
         return {name: self.types[name] for name in self.headers.values()}
 
+    @property
+    def forms(self) -> Schema:
+        """The columns that are read as numbers or dates sooner or later, with those types."""
+        types = {**self.schema, **self.read_later}
+        return {name: dtype for name, dtype in types.items() if dtype != "string"}
+
     @property
     def request(self) -> SheetRequest:
         """The layout as the file decoder takes it."""
@@ -51,9 +63,9 @@ class Layout:
             fold_spaces=self.match is HeaderMatch.SNAKE_CASE,
         )
 
-    def reading(self, dtype: str, *names: str) -> "Layout":
-        """The same layout, with the named columns read as ``dtype``."""
-        return replace(self, types={**self.types, **dict.fromkeys(names, dtype)})
+    def read_at_once(self) -> "Layout":
+        """The same layout, with its ``read_later`` columns typed as they are loaded."""
+        return replace(self, types={**self.types, **self.read_later})
 
 
 @dataclass(frozen=True)
@@ -83,6 +95,7 @@ PRIOR_REPORT = Layout(
     },
     TABLE_SCHEMAS["prior_report"],
     sheet="DATA",
+    read_later={"cih_date": "date", "bounced_date": "date"},
 )
 PAR_LINES = Layout(
     {
@@ -112,6 +125,7 @@ PAYMENTS = Layout(
     TABLE_SCHEMAS["payments"],
     sheet_prefix="TransactionAllocation",
     vital=("payment_date",),
+    read_later={"receipt_date": "date"},
 )
 HYBRID_EVENTS = Layout(
     {
@@ -123,12 +137,14 @@ HYBRID_EVENTS = Layout(
         "Amount": "amount",
     },
     TABLE_SCHEMAS["hybrid_events"],
+    read_later={"event_date": "date"},
 )
 CIH_NOTICES = Layout(
     {"CL Contract ID": "contract_id", "CIH Tag": "cih_flag", "Totl CIH/Collx Month": "cih_amt"},
     TABLE_SCHEMAS["cih_notices"],
     sheet="CIH",
     match=HeaderMatch.SNAKE_CASE,
+    read_later={"cih_amt": MONEY},
 )
 BOUNCES = Layout(
     {"Loan_ID": "contract_id", "DRR Status": "drr_status"}, TABLE_SCHEMAS["bounces"], sheet="Sheet1"
@@ -145,6 +161,9 @@ MANUAL_OVERRIDES = Layout(
     {"lender_id": "contract_id", "date": "override_date"},
     TABLE_SCHEMAS["manual_overrides"],
     match=HeaderMatch.EXACT,
+    vital=("override_date",),
+    read_later={"override_date": SHEET_TIME},
+    hand_kept=True,
 )
 CIH_REMOVALS = Layout(
     {
@@ -155,21 +174,24 @@ CIH_REMOVALS = Layout(
     },
     TABLE_SCHEMAS["cih_removals"],
     match=HeaderMatch.EXACT,
+    vital=("cih_date",),
+    read_later={"cih_amt": MONEY, "cih_date": SHEET_TIME},
+    hand_kept=True,
 )
 
 # Branch uploads by feed name. Their dates and amounts are read as they are loaded, except on the
 # control sheets, which are kept as people typed them.
 UPLOAD_FEEDS: Mapping[str, Feed] = {
-    "prior": Feed(
-        ("csv", "parquet", "xlsx"), (PRIOR_REPORT.reading("date", "cih_date", "bounced_date"),)
-    ),
+    "prior": Feed(("csv", "parquet", "xlsx"), (PRIOR_REPORT.read_at_once(),)),
     "par": Feed(("xlsx",), (PAR_LINES,)),
-    "payments": Feed(("xlsx",), (PAYMENTS.reading("date", "receipt_date"),)),
-    "hybrid": Feed(("csv",), (HYBRID_EVENTS.reading("date", "event_date"),)),
-    "cih": Feed(("xlsx",), (CIH_NOTICES.reading(MONEY, "cih_amt"),)),
+    "payments": Feed(("xlsx",), (PAYMENTS.read_at_once(),)),
+    "hybrid": Feed(("csv",), (HYBRID_EVENTS.read_at_once(),)),
+    "cih": Feed(("xlsx",), (CIH_NOTICES.read_at_once(),)),
     "bounce": Feed(("xlsx",), (BOUNCES,)),
     "ots": Feed(("xlsx",), (OTS_NORMAL, OTS_HYBRID)),
     RESOLVE_SHEET: Feed(("csv",), (MANUAL_OVERRIDES,)),
     UNRESOLVE_SHEET: Feed(("csv",), (MANUAL_OVERRIDES,)),
     REMOVAL_SHEET: Feed(("csv",), (CIH_REMOVALS,)),
 }
+# A run can do without control sheets, but not without any other feed.
+REQUIRED_FEEDS = ("bounce", "cih", "hybrid", "ots", "par", "payments", "prior")

@@ -96,13 +96,10 @@ def export_csv(rows: DataFrame, path: str, run_date: date, rows_per_file: int) -
 
 def quarantine(
     rows: DataFrame, output_dir: str, name: str, run_dates: Sequence[date] | None = None
-) -> None:
-    """Set rejected rows aside for correction, under ``<output_dir>/quarantine/<name>``.
+) -> DataFrame:
+    """Set rejected rows aside under ``<output_dir>/quarantine/<name>``, and return them as stored.
 
     They replace the rejects of ``run_dates`` if those are given, and are a new edition otherwise.
     """
     path = f"{output_dir}/quarantine/{name}"
-    if run_dates is None:
-        write_edition(rows, path)
-    else:
-        replace_dates(rows, path, run_dates)
+    return write_edition(rows, path) if run_dates is None else replace_dates(rows, path, run_dates)

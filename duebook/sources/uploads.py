@@ -3,8 +3,8 @@
 A workbook or a CSV file with quoted line breaks cannot be split, so the work spreads by file.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import cloudpickle
@@ -13,29 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from duebook.functions.conditions import first_match
-from duebook.functions.dates import parse_mixed_date
-from duebook.functions.numbers import MONEY, to_number, to_whole_days
 from duebook.functions.text import file_suffix
 from duebook.operators.columns import require_columns
 from duebook.operators.joins import lookup
 from duebook.sources import decoding
-from duebook.sources.layouts import Feed
+from duebook.sources.cells import read_cell
+from duebook.sources.layouts import Feed, Layout
 from duebook.workspace import materialize
 
 UNKNOWN_FEED, BAD_SUFFIX = "unknown_feed", "bad_suffix"
 UPLOAD_IDENTITY = ("file_id", "run_date", "feed", "file_path")
 
-_CELL_READERS = {"int": to_whole_days, MONEY: to_number, "date": parse_mixed_date}
-
 # The decoder is sent along with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(decoding)
 
 
-def read_cell(text: Column, dtype: str) -> Column:
-    """Read a text cell as ``dtype``; what cannot be read is null."""
-    return text if dtype == "string" else _CELL_READERS[dtype](text)
-
-
 @dataclass(frozen=True)
 class DecodedFiles:
     """The rows and verdicts of a set of files, decoded once and shared by all their readers."""
@@ -43,6 +35,7 @@ class DecodedFiles:
     feeds: Mapping[str, Feed]
     identity: Sequence[str]
     records: DataFrame
+    left_out: DataFrame | None = None
 
     def verdicts(self) -> DataFrame:
         """Each file's ``verdict`` and, if that is ``ok``, its number of ``data_rows``."""
@@ -53,21 +46,34 @@ class DecodedFiles:
         failed = self.verdicts().filter(F.col("verdict") != decoding.OK)
         return failed.select(*self.identity, F.col("verdict").alias("reason"))
 
-    def rows(self, feed: str, sheet_no: int = 0) -> DataFrame:
-        """The typed rows of one sheet of a feed's sound files, with their text in ``raw``."""
+    def without(self, files: DataFrame) -> "DecodedFiles":
+        """The same, but giving no rows of ``files``, among which the faulty ones must be."""
+        return replace(self, left_out=files)
+
+    def texts(self, feed: str, sheet_no: int = 0) -> DataFrame:
+        """The rows of one sheet of a feed's sound files, with their cells as text in ``raw``."""
         schema = self.feeds[feed].layouts[sheet_no].schema
-        cells = {name: F.col("cells")[at] for at, name in enumerate(schema)}
+        cells = [F.col("cells")[at].alias(name) for at, name in enumerate(schema)]
         on_sheet = self.records.filter((F.col("feed") == feed) & (F.col("sheet_no") == sheet_no))
         # A file can turn out to be faulty after some of its rows have been read.
         file_key = self.identity[:1]
-        return lookup(on_sheet, self.rejected().select(*file_key), file_key, "left_anti").select(
-            *self.identity,
-            "sheet_name",
-            "row_no",
-            *[read_cell(cells[name], dtype).alias(name) for name, dtype in schema.items()],
-            F.struct(*[cell.alias(name) for name, cell in cells.items()]).alias("raw"),
+        left_out = self.rejected() if self.left_out is None else self.left_out
+        return lookup(on_sheet, left_out.select(*file_key), file_key, "left_anti").select(
+            *self.identity, "sheet_name", "row_no", F.struct(*cells).alias("raw")
         )
 
+    def rows(self, feed: str, sheet_no: int = 0) -> DataFrame:
+        """Like :meth:`texts`, with a typed column for each cell."""
+        schema = self.feeds[feed].layouts[sheet_no].schema
+        typed = {name: read_cell(F.col("raw")[name], dtype) for name, dtype in schema.items()}
+        return self.texts(feed, sheet_no).withColumns(typed)
+
+    def sheets(self) -> Iterator[tuple[Layout, DataFrame]]:
+        """The layout and :meth:`texts` of every sheet of every feed."""
+        for name, feed in self.feeds.items():
+            for sheet_no, layout in enumerate(feed.layouts):
+                yield layout, self.texts(name, sheet_no)
+
 
 def decode_files(
     files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str] = UPLOAD_IDENTITY
@@ -75,10 +81,13 @@ def decode_files(
     """Decode the files of the given feeds.
 
     ``files`` needs ``feed``, ``file_path`` and ``content``. The ``identity`` columns, of which
-    the first is unique to a file and one is ``feed``, are carried onto everything decoded.
+    the first is unique to a file and one is ``feed``, are carried onto everything decoded. Rows
+    are stored by feed, so the reader of one feed does not scan the others.
     """
     wanted = files.filter(F.col("feed").isin(*feeds))
-    return DecodedFiles(feeds, identity, materialize(_records(wanted, feeds, identity), "decoded"))
+    folders = ["feed"] if len(feeds) > 1 else []
+    records = materialize(_records(wanted, feeds, identity), "decoded", folders)
+    return DecodedFiles(feeds, identity, records)
 
 
 def judge_files(files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str]) -> DataFrame:

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from duebook.functions.conditions import fill_null
 from duebook.operators.joins import lookup
+from duebook.sources.layouts import REQUIRED_FEEDS
 from duebook.sources.versioned import VersionedTable
 from duebook.streaming.runner import rederive_changed_keys, stream_table
 from duebook.workspace import new_folder
 
-REQUIRED_FEEDS = ("bounce", "cih", "hybrid", "ots", "par", "payments", "prior")
-
 _ARRIVAL_SCHEMA = {
     "run_date": "date",
     "feed": "string",

@@ -1,7 +1,7 @@
 """Working folders under ``spark.checkpoint.dir``, the shared folder that the cluster names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
@@ -25,15 +25,16 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         yield str(folder)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` on shared storage and read them back.
 
     This cuts the lineage in a way that outlives any executor and lets several readers share one
     computation. It also tells Spark the true size, so a small result is broadcast from the start.
+    Columns in ``partition_by`` become folders, and come back as the last columns.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -12,7 +12,7 @@ import pytest
 
 from duebook.errors import InputError, ManifestError, MissingColumnsError, UnknownSuffixError
 from duebook.plans.reporting.daily import daily_report_from_files
-from duebook.policy import Policy
+from duebook.policy import BRANCH_UPLOADS, Policy
 from duebook.sources import files, layouts
 from duebook.sources.manifest import PATH_COLUMNS
 from duebook.sources.sinks import export_csv, read_latest
@@ -149,6 +149,25 @@ def test_the_policy_names_date_formats_and_null_tokens(spark, landing, output_di
     assert values(report, "contract_id", "cih_reso", "emi_collected")[0] == ("CL1", "reso", 1007)
 
 
+def test_further_formats_and_null_tokens_leave_sound_cells_alone(spark, tmp_path):
+    entries = [{"contract_id": "NA", "override_date": day} for day in ("03/06/2024", "13/06/2024")]
+    save_csv(tmp_path / "a.csv", sheet(layouts.MANUAL_OVERRIDES, *entries))
+    read = files.scan_csv(spark, str(tmp_path), layouts.MANUAL_OVERRIDES, BRANCH_UPLOADS)
+    assert values(read) == [("NA", "03/06/2024"), ("NA", "2024-06-13 00:00:00")]
+
+
+def test_unreadable_rows_can_be_quarantined_instead(spark, landing, output_dir):
+    save_manifest(landing, [RUN, *LANDING_PATHS])
+    lines = [{"contract_id": "CL1", "total_late_days": days} for days in (210, "see note")]
+    (landing / "par.xlsx").write_bytes(workbook({"Arrears": sheet(layouts.PAR_LINES, *lines)}))
+    report = daily_report_from_files(spark, str(landing), output_dir, quarantine_unreadable=True)
+    assert values(report, "contract_id", "current_dpd")[0] == ("CL1", 210)
+    assert values(spark.read.parquet(f"{output_dir}/quarantine/landed_rows"), "feed", "reason") == [
+        ("manual_reso", "unreadable override_date: ?"),
+        ("par_lines", "unreadable total_late_days: see note"),
+    ]
+
+
 @pytest.mark.parametrize("layout", [layouts.PAR_LINES, layouts.PAYMENTS])
 def test_junk_in_a_vital_column_fails_the_read(spark, tmp_path, layout):
     save_csv(tmp_path / "feed.csv", sheet(layout, dict.fromkeys(layout.vital, "see note")))
