@@ -67,9 +67,12 @@ def filter_override_window(
     """Date each control-sheet entry with every ``run_date`` whose window holds it.
 
     The date as read is added as ``entered_at``. Entries without a readable date apply to no run.
+    Entries that already have a ``run_date`` were delivered for that run, and apply to no other.
     """
-    entered_at = F.col("entered_at")
-    runs = F.filter(date_array(run_dates), lambda day: entered_at.between(*override_bounds(day)))
+    entered_at, days = F.col("entered_at"), date_array(run_dates)
+    if "run_date" in entries.columns:
+        days = F.array_intersect(days, F.array("run_date"))
+    runs = F.filter(days, lambda day: entered_at.between(*override_bounds(day)))
     return (
         require_columns(entries, ["contract_id", date_column])
         .withColumn("entered_at", parse_timestamp(date_column))

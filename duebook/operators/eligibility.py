@@ -38,10 +38,14 @@ class PaymentFeeds:
 
 
 def old_payment_keys(ots_normal: DataFrame, ots_hybrid: DataFrame) -> DataFrame:
-    """Both old-payment (OTS) lists as one table of ``feed`` and ``payment_ref``."""
+    """Both old-payment (OTS) lists as one table of ``feed`` and ``payment_ref``.
+
+    Lists that have a ``run_date`` keep it, and then hold for that run alone.
+    """
 
     def keys_of(listed: DataFrame, feed: str) -> DataFrame:
-        keys = project_columns(listed, [PAYMENT_KEYS[feed]]).toDF("payment_ref")
+        run = _run_column(listed)
+        keys = project_columns(listed, [*run, PAYMENT_KEYS[feed]]).toDF(*run, "payment_ref")
         return keys.withColumn("feed", F.lit(feed))
 
     return union_feeds(keys_of(ots_normal, NORMAL_FEED), keys_of(ots_hybrid, HYBRID_FEED))
@@ -49,7 +53,7 @@ def old_payment_keys(ots_normal: DataFrame, ots_hybrid: DataFrame) -> DataFrame:
 
 def tag_ots(ledger: DataFrame, old_payments: DataFrame) -> DataFrame:
     """Add ``is_ots`` for lines that their feed's old-payment list names exactly."""
-    return mark_listed(ledger, old_payments, _PAYMENT_KEY, "is_ots")
+    return mark_listed(ledger, old_payments, _list_key(old_payments), "is_ots")
 
 
 def filter_ots_tagged(ledger: DataFrame) -> DataFrame:
@@ -183,17 +187,26 @@ def eligible_totals(
         F.sum(weighted("emi_amount")).alias("emi_collected"),
         F.sum(weighted("lpp_amount")).alias("lpp_collected"),
     )
-    exempt = lookup(sums.filter(F.col("excluded")), old_payments, _PAYMENT_KEY, "left_semi")
+    exempt = lookup(sums.filter("excluded"), old_payments, _list_key(old_payments), "left_semi")
     return combine_totals(sums.filter(~F.col("excluded")), exempt)
 
 
 def collected_totals(feeds: PaymentFeeds, policy: Policy = STANDARD) -> DataFrame:
     """The eligible money of both feeds per run and loan."""
     candidates = candidate_payments(feeds.payments, feeds.hybrid_events, policy)
-    old_payments = distinct_keys(old_payment_keys(feeds.ots_normal, feeds.ots_hybrid), _PAYMENT_KEY)
+    listed = old_payment_keys(feeds.ots_normal, feeds.ots_hybrid)
+    old_payments = distinct_keys(listed, _list_key(listed))
     return eligible_totals(candidates, old_payments, loan_states(feeds.prior_report), policy)
 
 
+def _run_column(listed: DataFrame) -> list[str]:
+    return ["run_date"] if "run_date" in listed.columns else []
+
+
+def _list_key(old_payments: DataFrame) -> list[str]:
+    return [*_run_column(old_payments), *_PAYMENT_KEY]
+
+
 def _exclude(ledger: DataFrame, applies: Column, reason: str) -> DataFrame:
     """Record ``reason`` in ``exclusion`` unless an earlier rule already excluded the line."""
     ledger = ensure_column(ledger, "exclusion", "string")

@@ -28,8 +28,15 @@ def publish_report(
     column stops the job before anything is written.
     """
     reports = report.daily_report(status_feeds, payment_feeds, policy)
-    write = partial(replace_dates, reports, _report_path(output_dir), status_feeds.run_dates)
-    writes = [write, *quarantine_writes(status_feeds, output_dir, policy)]
+    return store_reports(reports, status_feeds, output_dir, policy)
+
+
+def store_reports(
+    reports: DataFrame, feeds: StatusFeeds, output_dir: str, policy: Policy = STANDARD
+) -> DataFrame:
+    """Write the ``reports`` made from ``feeds`` with their quarantines, and read them back."""
+    write = partial(replace_dates, reports, _report_path(output_dir), feeds.run_dates)
+    writes = [write, *quarantine_writes(feeds, output_dir, policy)]
     return concurrently(reports.sparkSession, writes)[0]
 
 
