@@ -6,9 +6,11 @@ do not hide a passage. Tokens are case-folded runs of letters and digits.
 
 Every tile holds a seed, a shortest stretch. A filter of fixed size over the benchmark's seeds
 cuts each document down to the excerpt that could be part of a tile, so whole texts are never
-shuffled. Excerpts are joined to items on their seeds, and each such pair is tiled exactly.
+shuffled. Excerpts are joined to items on their seeds, and each such pair is tiled exactly. An
+excerpt meets its items in blocks, so a page that reprints a benchmark is not reread for each item.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from duebook.llm.arrays import ranges, sliding_hashes
 from duebook.llm.batches import lists_of, slices
@@ -28,14 +31,19 @@ from duebook.operators.joins import lookup
 _FILTER_WORDS = 1 << 21
 _ROUNDING = 1e-9
 _TILES = pa.list_(pa.struct(dict.fromkeys(["item_start", "doc_start", "length"], pa.int64())))
+_TILED_ITEMS = pa.list_(pa.struct({"item_id": pa.int64(), "size": pa.int64(), "tiles": _TILES}))
 
 
 @dataclass(frozen=True)
 class LeakRules:
-    """Tiles have at least ``min_match`` tokens and must cover ``min_coverage`` of an item."""
+    """Tiles have at least ``min_match`` tokens and must cover ``min_coverage`` of an item.
+
+    A document meets up to ``block_items`` items at a time, which only trades memory for shuffles.
+    """
 
     min_match: int = 4
     min_coverage: float = 0.5
+    block_items: int = 2_000
 
 
 def benchmark_leaks(
@@ -89,23 +97,25 @@ def _find(
     items = store(_items(benchmark, rules.min_match), "items")
     excerpts = store(_excerpts(docs, items, rules.min_match), "excerpts")
     seeded = excerpts.filter(F.size("seeds") > 0)
-    pairs = (
+    number = F.row_number().over(Window.partitionBy("row").orderBy("item"))
+    blocks = (
         seeded.select("row", F.explode(F.array_distinct("seeds")).alias("seed"))
         .join(_telling_seeds(items, rules), "seed")
         .select("row", "item")
         .distinct()
+        .withColumn("block", F.ceil(number / rules.block_items))
         .join(items.drop("seeds"), "item")
+        .groupBy("row", "block")
+        .agg(F.collect_list(F.struct("item_id", "item_tokens")).alias("items"))
         .join(seeded.drop("seeds"), "row")
     )
 
-    @F.arrow_udf("array<struct<item_start: bigint, doc_start: bigint, length: bigint>>")
+    @F.arrow_udf(from_arrow_type(_TILED_ITEMS))
     def tile(*columns: pa.Array) -> pa.Array:
         rows = ([cell.as_py() for cell in row] for row in zip(*columns))
-        return pa.array([_tile_excerpt(*row, rules.min_match) for row in rows], _TILES)
+        return pa.array([list(_tile_block(*row, rules.min_match)) for row in rows], _TILED_ITEMS)
 
-    tiles = tile("item_tokens", "tokens", "places").alias("tiles")
-    size = F.size("item_tokens").alias("size")
-    tiled = store(pairs.select("row", "key", "item_id", size, tiles), "tiled")
+    tiled = store(blocks.select("row", "key", F.inline(tile("items", "tokens", "places"))), "tiled")
     tokens = F.aggregate("tiles.length", F.lit(0).cast("bigint"), lambda total, n: total + n)
     covering = tiled.withColumn("coverage", tokens / F.col("size"))
     return excerpts, covering.filter(F.col("coverage") >= rules.min_coverage - _ROUNDING)
@@ -192,6 +202,26 @@ def _telling_seeds(items: DataFrame, rules: LeakRules) -> DataFrame:
     return telling.select("item", "seed").distinct()
 
 
+def _tile_block(
+    items: list[dict], tokens: list[str], places: list[int], min_match: int
+) -> Iterator[dict]:
+    """Tile each item against only those tokens of an excerpt that lie in a seed of that item."""
+    starts = defaultdict(list)
+    for start, seed in enumerate(_stretches(tokens, min_match)):
+        starts[seed].append(start)
+    for item in items:
+        wanted = item["item_tokens"]
+        hits = (at for seed in set(_stretches(wanted, min_match)) for at in starts.get(seed, ()))
+        own = sorted({at + step for at in hits for step in range(min_match)})
+        excerpt = [tokens[at] for at in own], [places[at] for at in own]
+        tiles = _tile_excerpt(wanted, *excerpt, min_match)
+        yield {"item_id": item["item_id"], "size": len(wanted), "tiles": tiles}
+
+
+def _stretches(tokens: list[str], length: int) -> Iterator[tuple[str, ...]]:
+    return zip(*(tokens[step:] for step in range(length)))
+
+
 def _tile_excerpt(item: list[str], tokens: list[str], places: list[int], min_match: int) -> list:
     """Tile an excerpt, with a gap wherever tokens were left out, and give places in the text."""
     gaps = np.flatnonzero(np.diff(places) > 1) + 1

@@ -7,7 +7,7 @@ from itertools import product
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from duebook.llm.decontamination import benchmark_leaks, contamination
+from duebook.llm.decontamination import LeakRules, benchmark_leaks, contamination
 from duebook.llm.tiling import greedy_tiles
 from tests.llm.support import documents, odd_rows, prose, stored_rows, table, text
 
@@ -69,3 +69,12 @@ def test_reordered_passages_are_caught_and_odd_rows_are_clean(spark, tmp_path):
     assert Counter(row.doc_id for row in report) == Counter(doc_id for doc_id, _ in rows)
     found = Counter(tuple(row) for row in report if row[1:] != (False, 0, None, 0.0))
     assert found == {(1, True, 2, 7, 1.0): 2, (2, True, 2, 7, 0.5): 2}
+
+
+def test_a_page_that_reprints_a_whole_benchmark_leaks_every_item(spark, tmp_path):
+    items = [(n, text(n, 40)) for n in range(3000)]
+    docs = documents(spark, tmp_path, [(1, " ".join(content for _, content in items))])
+    benchmark = table(spark, items, item_id="int64", text="string")
+    leaks = benchmark_leaks(docs, benchmark, LeakRules(block_items=700)).collect()
+    found = sorted((row.item_id, row.tiles) for row in leaks)
+    assert found == [(n, [(0, 40 * n, 40)]) for n, _ in items]
