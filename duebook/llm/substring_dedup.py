@@ -6,9 +6,11 @@ travels to that minimiser's bucket as a single packed string, about a sixteenth
 its windows hold. There the windows are sorted, and those that sort together are compared word for
 word, so no hash collision can remove anything.
 
-Two things keep buckets small. A window that an earlier document of the same slice holds is decided
-on the spot and does not travel. And the corpus's commonest runs come last in the minimiser order,
-so a frequent line does not draw all the different windows around it into one bucket.
+Three things keep buckets small. A window that an earlier document of the same slice holds is
+decided on the spot and does not travel. The corpus's commonest runs come last in the minimiser
+order, so a frequent line does not draw all the different windows around it into one bucket. And a
+window that has nothing but common runs belongs to a frequent passage, so its bucket is split into
+lanes, of which only the first occurrences meet in a second, small pass.
 """
 
 from collections.abc import Iterator
@@ -32,8 +34,8 @@ WINDOW_WORDS = 50
 _MINIMISER_WORDS = 5
 _COMMON_RUNS, _COMMON_IN_SLICE, _CELL_MASK = 1 << 16, 4, (1 << 22) - 1
 _PHRASEBOOK_BYTES, _PHRASEBOOK_SAMPLES, _SAMPLE_CHARS = 64 << 10, 2000, 1000
-_SPAN_COLUMNS = ["key", "start", "end"]
-_SPAN_SCHEMA = f"key {KEY_TYPE}, start bigint, end bigint"
+_LANES = 1024
+_SUPER_KMER_SCHEMA = f"key {KEY_TYPE}, start bigint, end bigint, minimiser bigint, packed binary"
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -75,13 +77,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """The ``key``, ``start`` and ``end`` of stretches, possibly overlapping, of words that go."""
     texts = keyed_texts(docs.filter(F.col("doc_id").isNotNull()))
     phrasebook = _phrasebook(texts)
-    buckets = (
-        _super_kmers(texts, window, phrasebook)
-        .repartition("minimiser")
-        .sortWithinPartitions("minimiser", "key.doc_id")
-    )
-    spans = buckets.mapInArrow(lambda rows: _judge(rows, window, phrasebook), _SPAN_SCHEMA)
-    return settle(spans, "repeated-spans")
+
+    def judged(buckets: DataFrame) -> DataFrame:
+        ordered = buckets.sortWithinPartitions("minimiser", "key.doc_id")
+        return ordered.mapInArrow(lambda rows: _judge(rows, window, phrasebook), _SUPER_KMER_SCHEMA)
+
+    in_lanes = settle(judged(_in_lanes(_super_kmers(texts, window, phrasebook))), "repeated-spans")
+    goes = F.col("packed").isNull()
+    across_lanes = judged(in_lanes.filter(~goes).repartition("minimiser"))
+    return in_lanes.union(across_lanes).filter(goes).select("key", "start", "end")
 
 
 def repeated_windows(words: Words, hashes: np.ndarray, ids: np.ndarray, window: int) -> np.ndarray:
@@ -117,7 +121,10 @@ def _equal_windows(words: Words, own: np.ndarray, other: np.ndarray, window: int
 
 
 def _super_kmers(texts: DataFrame, window: int, phrasebook: bytes) -> DataFrame:
-    """Stretches of windows with their ``minimiser``; ``packed`` is null if they are known to go."""
+    """Stretches of windows with their ``minimiser``, which is positive if it is a common run.
+
+    ``packed`` holds their words, or is null if they are known to go.
+    """
     width = min(_MINIMISER_WORDS, window)
     common = _common_runs(texts, width)
 
@@ -150,7 +157,13 @@ def _super_kmers(texts: DataFrame, window: int, phrasebook: bytes) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(split, f"{_SPAN_SCHEMA}, minimiser bigint, packed binary")
+    return texts.mapInArrow(split, _SUPER_KMER_SCHEMA)
+
+
+def _in_lanes(super_kmers: DataFrame) -> DataFrame:
+    """Bring each bucket into one task, but deal that of a common run to many by document."""
+    lane = F.when(F.col("minimiser") > 0, F.pmod(F.xxhash64("key"), _LANES))
+    return super_kmers.repartition("minimiser", lane)
 
 
 def _judge(
@@ -159,11 +172,12 @@ def _judge(
     """Stream through super-k-mers that are sorted by minimiser and id, and yield what repeats.
 
     Of a bucket that goes on in the next slice, only the rows with a first occurrence are carried.
+    Where the bucket may be just one lane, those rows are yielded too, with their ``packed`` words.
     """
     book = zstandard.ZstdCompressionDict(phrasebook)
     unpack = zstandard.ZstdDecompressor(dict_data=book).decompress
 
-    def judge(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    def judge(rows: pa.RecordBatch, more_follow: bool) -> tuple[pa.RecordBatch, pa.RecordBatch]:
         words = split_words(pa.array(map(unpack, objects(rows["packed"])), pa.string()))
         ids = rows["key"].field("doc_id").to_numpy()
         repeated = repeated_windows(words, words.hashes(), ids, window)
@@ -172,23 +186,25 @@ def _judge(
         firsts, counts = firsts[repeated[firsts]], counts[repeated[firsts]]
         holders = owners[firsts]
         begin = rows["start"].to_numpy()[holders] + starts[firsts] - words.offsets[holders]
+        minimisers, no_words = rows["minimiser"].to_numpy(), pa.nulls(len(holders), pa.binary())
         spans = [rows["key"].take(holders), begin, begin + counts + window - 1]
-        minimisers = rows["minimiser"].to_numpy()
+        going = pa.record_batch([*spans, minimisers[holders], no_words], schema=rows.schema)
         holds_first = np.bincount(owners[~repeated], minlength=len(rows)) > 0
-        carried = rows.filter(holds_first & (minimisers == minimisers[-1:]))
-        return pa.record_batch(spans, _SPAN_COLUMNS), carried
+        goes_on = (minimisers == minimisers[-1:]) & more_follow
+        first_in_lane = rows.filter(holds_first & ~goes_on & (minimisers > 0))
+        return pa.concat_batches([going, first_in_lane]), rows.filter(holds_first & goes_on)
 
     waiting, due = [], 0
     for batch in slices(batches, "packed"):
-        yield batch.filter(batch["packed"].is_null()).select(_SPAN_COLUMNS)
+        yield batch.filter(batch["packed"].is_null())
         waiting.append(batch.filter(batch["packed"].is_valid()))
         if sum(map(len, waiting)) > due:
-            spans, carried = judge(pa.concat_batches(waiting))
-            yield spans
+            finished, carried = judge(pa.concat_batches(waiting), more_follow=True)
+            yield finished
             # Waiting for as many new rows as were carried keeps a long bucket's cost linear.
             waiting, due = [carried], 2 * len(carried)
     if waiting:
-        yield judge(pa.concat_batches(waiting))[0]
+        yield judge(pa.concat_batches(waiting), more_follow=False)[0]
 
 
 def _common_runs(texts: DataFrame, width: int) -> np.ndarray:

@@ -11,6 +11,7 @@ from duebook.llm.corpus import keyed_texts
 from duebook.llm.substring_dedup import remove_repeated_passages, repeated_windows
 from duebook.llm.words import split_words
 from tests.llm.support import bag, documents, odd_rows, prose, text
+from tests.support import settings
 
 
 def brute_force(rows, window: int) -> Counter:
@@ -71,5 +72,22 @@ def test_a_line_in_every_document_makes_no_large_bucket(spark, tmp_path):
     assert stretches.groupBy("minimiser").count().agg(F.max("count")).first()[0] <= 5
 
 
+def test_a_passage_in_every_document_is_dealt_to_many_tasks_and_stays_once(spark, tmp_path):
+    rows = [(n * 37 % 211, f"{text(n, 3)} {text(-1, 50)}") for n in range(2, 130)]
+    docs = documents(spark, tmp_path, rows, files=4)
+    small_slices = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "4",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with settings(spark, small_slices):
+        stretches = substring_dedup._super_kmers(keyed_texts(docs), 50, b"")
+        hot = stretches.filter("minimiser > 0 AND packed IS NOT NULL")
+        tasks = bag(substring_dedup._in_lanes(hot).select("minimiser", F.spark_partition_id()))
+        result = bag(remove_repeated_passages(docs).drop("spans"))
+    assert len({minimiser for minimiser, _ in tasks}) == 1
+    assert max(tasks.values()) < tasks.total() / 3
+    assert result == brute_force(rows, 50)
+
+
 def test_an_empty_table_gives_no_rows(spark, tmp_path):
     assert remove_repeated_passages(documents(spark, tmp_path, [])).isEmpty()
