@@ -36,6 +36,7 @@ _UNSEEN_TAGS = frozenset(
     video""".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+_NEVER_WRAPPERS = _FURNITURE_TAGS - {"form"}
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SELF_ENDING_TAGS = frozenset("dd dt li td th tr".split())
 # Words in a class, id or role that mark page furniture.
@@ -53,6 +54,7 @@ _PUNCTUATION = ".,;:!?()\"'"
 _SENTENCE_ENDS = (".", "!", "?", "。")
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _PAGE, _MAIN, _ARTICLE = range(3)
+_NO_FURNITURE, _SURE_FURNITURE = 0, -1
 
 
 @dataclass(frozen=True)
@@ -68,12 +70,16 @@ class BlockRules:
 
 
 class Block(NamedTuple):
-    """A paragraph, heading, cell or list item, and where it stands."""
+    """A paragraph, heading, cell or list item, and where it stands.
+
+    ``heading`` is the tag of the heading that it is, if any. A positive ``furniture`` numbers the
+    innermost form or box around it that seems to be furniture but could be a mere wrapper.
+    """
 
     text: str
     link_density: float
-    is_heading: bool
-    in_furniture: bool
+    heading: str
+    furniture: int
     scope: int
 
 
@@ -100,10 +106,10 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     neighbours, so an article of nothing but short lines survives. A page's edges count as bad,
     unless no block is good by itself; the likely ones then stand in as good.
     """
-    blocks = _BlockReader().read(html)
-    scope = max((block.scope for block in blocks if not block.in_furniture), default=_PAGE)
+    blocks = _without_teasers(_unwrapped(_BlockReader().read(html), rules), rules)
+    scope = max((block.scope for block in blocks if not block.furniture), default=_PAGE)
     if scope != _PAGE:
-        blocks = [block for block in blocks if block.scope == scope and not block.in_furniture]
+        blocks = [block for block in blocks if block.scope == scope and not block.furniture]
     labels = [classify_alone(block, rules) for block in blocks]
     edge = BAD if scope == _PAGE and GOOD in labels else GOOD
     if GOOD not in labels:
@@ -117,10 +123,10 @@ def classify_alone(block: Block, rules: BlockRules) -> str:
 
     Few stop words do not condemn a block, since the list may not know its language.
     """
-    if block.in_furniture:
+    if block.furniture:
         return BAD
     if block.link_density > rules.max_link_density:
-        return LIKELY if block.is_heading and block.scope != _PAGE else BAD
+        return LIKELY if block.heading and block.scope != _PAGE else BAD
     if len(block.text) >= rules.short_length:
         words = [word.strip(_PUNCTUATION) for word in block.text.lower().split()]
         density = sum(map(rules.stop_words.__contains__, words)) / len(words)
@@ -128,7 +134,7 @@ def classify_alone(block: Block, rules: BlockRules) -> str:
             return GOOD
         if density >= rules.low_stop_density or len(block.text) >= rules.long_length:
             return LIKELY
-    if block.is_heading or block.scope != _PAGE:
+    if block.heading or block.scope != _PAGE:
         return LIKELY
     if block.link_density or "©" in block.text:
         return BAD
@@ -152,14 +158,50 @@ def _last_decided(labels: Iterable[str], edge: str) -> list[str]:
     return list(seen)[1:]
 
 
+def _unwrapped(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """If furniture seems to hold the whole page, acquit the box that has the title and a body."""
+
+    def is_body(block: Block) -> bool:
+        acquitted = block._replace(furniture=_NO_FURNITURE)
+        return block.scope != _PAGE or classify_alone(acquitted, rules) == GOOD
+
+    if any(is_body(block) for block in blocks if not block.furniture):
+        return blocks
+    titled = {block.furniture for block in blocks if block.heading == "h1"} - {_SURE_FURNITURE}
+    boxes = (block.furniture for block in blocks if block.furniture in titled and is_body(block))
+    wrapper = next(boxes, None)
+    return [
+        block._replace(furniture=_NO_FURNITURE) if block.furniture == wrapper else block
+        for block in blocks
+    ]
+
+
+def _without_teasers(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Take ``article`` elements for furniture if the title and most prose stand outside them."""
+    content = [block for block in blocks if not block.furniture]
+    titled = {block.scope for block in content if block.heading == "h1"}
+    if not titled or _ARTICLE in titled:
+        return blocks
+    prose = Counter()
+    for block in content:
+        if block.scope == _ARTICLE or classify_alone(block, rules) == GOOD:
+            prose[block.scope] += len(block.text)
+    if prose[max(titled)] <= prose[_ARTICLE]:
+        return blocks
+    return [
+        block._replace(furniture=_SURE_FURNITURE) if block.scope == _ARTICLE else block
+        for block in blocks
+    ]
+
+
 class _Place(NamedTuple):
     """An open element, with what it and its ancestors imply."""
 
     tag: str = ""
     unseen: bool = False
-    furniture: bool = False
+    furniture: int = _NO_FURNITURE
     link: bool = False
-    heading: bool = False
+    heading: str = ""
     scope: int = _PAGE
 
 
@@ -171,6 +213,7 @@ class _BlockReader(HTMLParser):
         self._blocks: list[Block] = []
         self._open = [_Place()]
         self._open_tags: Counter[str] = Counter()
+        self._elements = 0
         self._parts: list[str] = []
         self._linked_chars = 0
         self._after_break = False
@@ -195,7 +238,9 @@ class _BlockReader(HTMLParser):
             self._close("p")
         if tag == "a" or (tag in _SELF_ENDING_TAGS and self._open[-1].tag == tag):
             self._close(tag)
-        self._open.append(_enter(self._open[-1], tag, {name: text or "" for name, text in attrs}))
+        self._elements += 1
+        attributes = {name: text or "" for name, text in attrs}
+        self._open.append(_enter(self._open[-1], tag, attributes, self._elements))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -227,7 +272,7 @@ class _BlockReader(HTMLParser):
             self._parts, self._linked_chars = [], 0
 
 
-def _enter(parent: _Place, tag: str, attributes: dict[str, str]) -> _Place:
+def _enter(parent: _Place, tag: str, attributes: dict[str, str], number: int) -> _Place:
     kinds = {tag, attributes.get("role")}
     scope = _ARTICLE if "article" in kinds else _MAIN if "main" in kinds else _PAGE
     marks = {tag} & _FURNITURE_TAGS
@@ -239,12 +284,15 @@ def _enter(parent: _Place, tag: str, attributes: dict[str, str]) -> _Place:
         marks -= {"header"}
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     inline_furniture = bool(marks) and tag not in _BLOCK_TAGS
+    # Sites wrap whole pages in a form or a layout box, but never list ``main`` in a sidebar.
+    furniture = _NO_FURNITURE if scope == _MAIN else parent.furniture
+    if marks and furniture != _SURE_FURNITURE:
+        furniture = _SURE_FURNITURE if tag in _NEVER_WRAPPERS else number
     return _Place(
         tag,
         unseen=parent.unseen or hidden or inline_furniture or tag in _UNSEEN_TAGS,
-        # Sites wrap whole pages in a form or a layout box, but never list ``main`` in a sidebar.
-        furniture=(parent.furniture and scope != _MAIN) or bool(marks),
+        furniture=furniture,
         link=parent.link or (tag == "a" and "href" in attributes),
-        heading=parent.heading or tag in _HEADINGS,
+        heading=tag if tag in _HEADINGS else parent.heading,
         scope=max(parent.scope, scope),
     )

@@ -72,6 +72,34 @@ def test_markup_within_an_article(inside, expected):
     assert main_text(f"{MENU}<article>{inside}</article>") == expected
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form>{menu}<article>{story}</article>{box}</form>",
+        "<form>{menu}{story}{box}</form>",
+        '{menu}<article class="post comments-open">{story}{box}</article>',
+        '<div class="content-sidebar-wrap"><div>{story}</div>{box}</div>{menu}',
+    ],
+)
+def test_a_wrapper_that_looks_like_furniture_keeps_its_article(layout):
+    box = f"<div class=widget><p>{PROSE} No.</p></div>"
+    page = layout.format(menu=MENU, story=f"<h1>Boats</h1><p>{PROSE}</p>", box=box)
+    assert main_text(page) == f"Boats\n{PROSE}"
+
+
+def test_a_title_alone_acquits_no_furniture():
+    assert main_text(f"<header><h1>Site</h1><p>{PROSE}</header>") == ""
+    assert main_text(f"<div id=banner><h1>Site</h1></div><div id=cookies>{PROSE}</div>") == ""
+
+
+@pytest.mark.parametrize("wrapper", ["main", "div"])
+def test_teasers_that_are_marked_as_articles_do_not_displace_the_story(wrapper):
+    teaser = "<article><h3><a href=/next>Next</a></h3><p>Read on.</p></article>"
+    page = f"<{wrapper}><h1>Boats</h1><p>{PROSE}</p>{teaser * 3}</{wrapper}>"
+    assert main_text(page) == f"Boats\n{PROSE}"
+    assert main_text(f"<{wrapper}><h1>Site</h1><article>Brief.</article></{wrapper}>") == "Brief."
+
+
 def test_ambiguous_blocks_follow_their_nearest_decided_neighbours():
     labels = [SHORT, LIKELY, SHORT, GOOD, SHORT, BAD, LIKELY]
     assert inherit_labels(labels, edge=BAD) == [BAD, GOOD, GOOD, GOOD, BAD, BAD, BAD]
