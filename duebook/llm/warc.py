@@ -4,16 +4,18 @@ An archive that was gzipped as a whole can only be read from its start, by one t
 inflates such a stream once, rewrites every record as a gzip member of its own and lists the members
 in a sidecar index. Any record can then be fetched by offset, so reading splits freely.
 
-Archives are streamed on the executors through PyArrow's file systems, a record at a time.
+Archives are streamed on the executors through PyArrow's file systems. The normaliser holds a few
+megabytes at a time, however large a record is.
 """
 
 import gzip
 import hashlib
 import json
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import datetime, timezone
-from itertools import groupby
+from itertools import chain, groupby
 from typing import BinaryIO
 from uuid import uuid4
 
@@ -44,6 +46,7 @@ _RECORD_COLUMNS = pa.schema(
 )
 _READ_SPAN_BYTES = 4 << 20
 _MAX_LINE_BYTES = 16 << 20
+_GZIP_FRAMING = 16 + zlib.MAX_WBITS
 
 
 def write_archives(
@@ -211,11 +214,8 @@ def _rewrite(path: str, target: str, name: str) -> int:
         stream = gzip.GzipFile(fileobj=packed, mode="rb")
         while head := _read_head(stream):
             headers = _headers(head)
-            size = int(headers["content-length"]) + len(_RECORD_END)
-            rest = stream.read(max(size, 0))
-            if len(rest) != size or not rest.endswith(_RECORD_END.encode()):
-                raise ValueError(f"record {count} of {path} does not end where its length says")
-            length = archive.write(gzip.compress(head + rest, compresslevel=6, mtime=0))
+            rest = _read_rest(stream, int(headers["content-length"]), f"record {count} of {path}")
+            length = _write_member(archive, chain([head], rest))
             entry = {
                 "archive": name,
                 "offset": offset,
@@ -243,6 +243,24 @@ def _read_head(stream: BinaryIO) -> bytes:
     return b""
 
 
+def _read_rest(stream: BinaryIO, size: int, record: str) -> Iterator[bytes]:
+    """A record's block of ``size`` bytes in pieces, and then its closing blank lines."""
+    while size > 0 and (piece := stream.read(min(size, SLICE_BYTES))):
+        size -= len(piece)
+        yield piece
+    end = stream.read(len(_RECORD_END))
+    if size or end != _RECORD_END.encode():
+        raise ValueError(f"{record} does not end where its length says")
+    yield end
+
+
+def _write_member(archive: BinaryIO, pieces: Iterator[bytes]) -> int:
+    """Deflate ``pieces`` as one gzip member, and return its length."""
+    member = zlib.compressobj(wbits=_GZIP_FRAMING)
+    length = sum(archive.write(member.compress(piece)) for piece in pieces)
+    return length + archive.write(member.flush())
+
+
 def _headers(head: bytes) -> dict[str, str]:
     unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
     fields = (line.partition(":") for line in unfolded.split("\r\n")[1:] if line)

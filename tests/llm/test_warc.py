@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import tracemalloc
 import zlib
 from hashlib import sha256
 
@@ -67,6 +68,19 @@ def test_every_record_becomes_one_member_that_the_index_finds(spark, tmp_path):
         assert inflater.eof and not inflater.unused_data
 
 
+def test_a_huge_record_is_rewritten_in_little_memory(tmp_path):
+    content = record(bytes(64 << 20)) + record(b"next")
+    (tmp_path / "whole.gz").write_bytes(gzip.compress(content, 1))
+    tracemalloc.start()
+    try:
+        count = warc._rewrite(str(tmp_path / "whole.gz"), str(tmp_path), "members.gz")
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert count == 2 and peak < 16 << 20
+    assert gzip.decompress((tmp_path / "members.gz").read_bytes()) == content
+
+
 # Deliberately damaged archives.
 @pytest.mark.parametrize(
     "content",
