@@ -10,8 +10,9 @@ class InputError(ValueError):
 class MissingColumnsError(InputError):
     """A table or file lacks columns that a job needs."""
 
-    def __init__(self, missing: Sequence[str], found: Sequence[str]):
-        super().__init__(f"missing required columns {list(missing)}; found {list(found)}")
+    def __init__(self, missing: Sequence[str], found: Sequence[str], file: str | None = None):
+        where = f" in {file}" if file else ""
+        super().__init__(f"missing required columns {list(missing)}{where}; found {list(found)}")
         self.missing = list(missing)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
+from duebook.errors import MissingColumnsError
+
 # For each type a value beyond those that data holds, as SQL.
 _OUTLIERS = {
     "string": "'\U0010ffff'",
@@ -42,6 +44,14 @@ def read_common_columns(
     return rows.drop(*[name for name in rows.columns if name.lower() not in common])
 
 
+def require_in_every_file(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Fail, naming the file, if one with rows lacks a text, number or time column of ``schema``."""
+    for (file,) in _suspect_files(spark, path, schema, None).toLocalIterator():
+        found = [name.lower() for name in _columns_of(spark, path, unquote(file))]
+        if missing := [name for name in schema.names if name.lower() not in found]:
+            raise MissingColumnsError(missing, found, unquote(file))
+
+
 def _suspect_files(
     spark: SparkSession, path: str, schema: StructType, run_dates: Sequence[date] | None
 ) -> DataFrame:
@@ -65,7 +75,8 @@ def _suspect_files(
 
 def _partition_columns(rows: DataFrame) -> set[str]:
     """The columns that come from folder names; a filter that mixes them in reaches no footer."""
-    folders = rows._jdf.inputFiles()[0].split("/")[:-1]
+    files = rows._jdf.inputFiles()
+    folders = files[0].split("/")[:-1] if len(files) else []
     return {folder.partition("=")[0] for folder in folders if "=" in folder}
 
 

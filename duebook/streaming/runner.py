@@ -9,6 +9,7 @@ from duebook.functions.dates import month_start
 from duebook.operators.columns import union_feeds
 from duebook.operators.joins import drop_listed, keep_listed
 from duebook.session import allow_skew_splitting, cached
+from duebook.sources.parquet import require_in_every_file
 from duebook.sources.schemas import TABLE_SCHEMAS, ddl
 from duebook.sources.storage import SharedPath
 from duebook.sources.versioned import VersionedTable
@@ -34,11 +35,17 @@ def stream_files(
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files."""
+    """An input table as a stream of its files.
+
+    A file that lacks a column would read as nulls and never be read again, so it is refused before
+    the stream starts. Replace or withdraw it, and the next start goes on where the last one ended.
+    """
     path = f"{data_dir}/{name}.parquet"
     # The file source takes folders and globs only, so a lone file is spelt as a glob.
     source = f"{data_dir}/{{{name}.parquet}}" if SharedPath(spark, path).is_file() else path
-    return stream_files(spark, source, name)
+    stream = stream_files(spark, source, name)
+    require_in_every_file(spark, path, stream.schema)
+    return stream
 
 
 def catch_up(stream: DataFrame, table: VersionedTable, apply: Apply) -> DataFrame:

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from duebook.catalog import jobs
+from duebook.errors import MissingColumnsError
 from duebook.statements import statement
 from duebook.streaming import loans, payments, windows
+from duebook.streaming.runner import stream_table
 from tests.support import assert_matches_sql, stopped_at, values
 
 STREAMED_TABLES = {
@@ -55,6 +57,25 @@ def test_stream_survives_shuffled_deliveries_and_stops(spark, odd_dir, inputs, o
     assert_matches_sql(run(), odd_dir, statement(name))
 
 
+def test_a_file_without_a_column_is_refused_until_it_is_resent(spark, inputs, output_dir):
+    inputs.add("payments", {"excess": 1})
+    file = inputs.add("payments", {"excess": 70})
+    whole = pq.read_table(file)
+    pq.write_table(whole.drop_columns("excess"), file)
+    with pytest.raises(MissingColumnsError, match=f"excess.*{file.name}"):
+        payments.stream_payment_dedup(spark, inputs.path, output_dir)
+
+    pq.write_table(whole, file)
+    versions = payments.stream_payment_dedup(spark, inputs.path, output_dir)
+    assert values(versions, "excess") == [1, 70]
+
+
+def test_an_empty_folder_and_a_lone_file_pass_the_column_check(spark, tmp_path, small_dir):
+    (tmp_path / "payments.parquet").mkdir()
+    for folder in (tmp_path, small_dir):
+        assert stream_table(spark, str(folder), "payments").isStreaming
+
+
 def test_a_late_receipt_joins_two_sessions_across_a_month_end(spark, inputs, output_dir):
     def sessions_after(*times):
         inputs.add("payments", *[{"posted_at": time, "excess": 1} for time in times])
