@@ -13,7 +13,7 @@ from duebook.functions.numbers import to_number
 from duebook.functions.text import equals_ci, normalize_id, says_yes
 from duebook.operators.columns import filter_equals_ci, require_columns, union_feeds
 from duebook.operators.delinquency import RESOLVED, filter_book, resolution_status
-from duebook.operators.joins import drop_listed, lookup, overlay
+from duebook.operators.joins import drop_listed, merge_lookup, overlay
 from duebook.operators.runs import LOAN_KEY, date_array
 from duebook.policy import STANDARD, Policy
 
@@ -123,7 +123,7 @@ def apply_manual(book: DataFrame, overrides: DataFrame, run_dates: Sequence[date
     """Let the control sheets set ``cih_reso``, and say so in ``reason``; the roll class stays."""
     decisions = manual_decisions(overrides, run_dates).select(*LOAN_KEY, "manual_status", "reason")
     return (
-        lookup(book, decisions, LOAN_KEY)
+        merge_lookup(book, decisions, LOAN_KEY)
         .withColumn("cih_reso", F.coalesce("manual_status", "cih_reso"))
         .drop("manual_status")
     )

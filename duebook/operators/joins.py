@@ -1,12 +1,14 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-Null keys never match. Nothing here asks for a broadcast: both sides grow with the loan book, so
-that choice is left to Spark, which makes it from their measured sizes.
+Null keys never match. Both sides grow with the loan book, so nothing here asks to broadcast either
+of them, only the short list of crowded keys.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from duebook.functions.conditions import holds, override_when
@@ -19,6 +21,8 @@ from duebook.operators.columns import (
 )
 
 _COPIES_PER_STEP = 10_000
+# A key with more rows is crowded, so even a billion rows hold under 200,000 such keys.
+_CROWDED_ROWS = 5_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -35,13 +39,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return joined.drop(*theirs.values())
 
 
+def merge_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """A :func:`lookup` in which each task holds only its own share of ``table``.
+
+    Spark picks a broadcast by compressed size, and the hash table is many times larger. Where
+    ``rows`` is sorted by ``keys`` anyway, merging costs no more than a shuffle of ``table``.
+    """
+    return lookup(rows, table.hint("merge"), keys, how)
+
+
 def fan_out(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join to a ``table`` that may repeat a key any number of times.
 
-    Spark cannot split the right side of a left join. This runs as an inner join, which splits on
-    both sides, plus the rows that match nothing.
+    Spark cannot split the right side of a left join, so the keys that crowd ``table`` go through
+    an inner join, which splits on both sides. Rows are parted before their shuffle, so each is
+    shuffled and sorted once however many fan-outs follow each other. Without a crowded key,
+    adaptive execution drops the inner join and ``rows`` is also read only once.
     """
-    return union_feeds(lookup(rows, table, keys, "inner"), drop_listed(rows, table, keys))
+    rows, crowded = require_columns(rows, keys), _is_crowded(table, keys)
+    return union_feeds(
+        merge_lookup(rows.filter(~crowded), table.filter(~crowded), keys),
+        merge_lookup(rows.filter(crowded), table.filter(crowded), keys, "inner"),
+    )
 
 
 def repeat_rows(rows: DataFrame, copies: str, number: str | None = None) -> DataFrame:
@@ -92,3 +113,15 @@ def overlay(rows: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFra
     update = F.col("_update")
     replaced = {name: override_when(name, [(update.isNotNull(), update[name])]) for name in names}
     return drop_columns(joined.withColumns(replaced), ["_update"])
+
+
+def _is_crowded(table: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is one that crowds ``table``; false if it holds a null.
+
+    Spark moves such a subquery down to the scan, where it would leave a broadcast join in place.
+    """
+    counts = project_columns(table, keys).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded = rename_columns(counts.filter(F.col("_rows") > _CROWDED_ROWS), prefix="_crowded_")
+    same_keys = [F.col(f"_crowded_{key}") == F.col(key).outer() for key in keys]
+    # The alias hides the table's own key columns, which would be taken for the outer ones.
+    return F.broadcast(crowded).alias("crowded").filter(reduce(and_, same_keys)).exists()

@@ -63,6 +63,20 @@ def test_fan_out_is_a_left_join(spark):
     assert values(joined) == values(rows.join(matches, "key", "left"))
 
 
+def test_chained_fan_outs_with_crowded_keys_are_left_joins(spark):
+    keys = ["day", "key"]
+    named = [(1, "a"), (1, "a"), (2, "a"), (1, "b"), (1, "c"), (1, None)]
+    rows = table(spark, "day,key", named)
+
+    def crowded_by(column: str, key: str):
+        crowds = [(1, crowd, at) for crowd in (key, "unknown", None) for at in range(5_001)]
+        return table(spark, f"day,key,{column}", [*crowds, (2, "a", -1), (1, "b", None)])
+
+    first, second = crowded_by("x", "a"), crowded_by("y", "b")
+    joined = joins.fan_out(joins.fan_out(rows, first, keys), second, keys)
+    assert values(joined) == values(rows.join(first, keys, "left").join(second, keys, "left"))
+
+
 def test_running_total_includes_ties_and_crosses_blocks(spark):
     chance = random.Random(1)
     rows = [(chance.choice("ab"), chance.randrange(60), chance.randint(-9, 9)) for _ in range(300)]
