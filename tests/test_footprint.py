@@ -33,6 +33,7 @@ def plan_as_run(rows: DataFrame) -> str:
     "job, feeds",
     [
         (statuses.status_after_manual_overrides, 3),
+        (statuses.book_with_cash_removals, 2),
     ],
 )
 def test_the_book_is_classified_once_and_no_task_holds_a_whole_feed(spark, book_dir, job, feeds):
