@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
-from duebook.plans.portfolio import worklists
+from duebook.plans.portfolio import summaries, worklists
 from duebook.plans.reporting import daily
 from duebook.plans.steps import output, statuses
 from tests.support import RUN, plan_of
@@ -39,6 +39,7 @@ def plan_as_run(rows: DataFrame) -> str:
         (output.final_statuses, 3),
         (daily.adjusted_status, 3),
         (worklists.collector_call_list, 3),
+        (summaries.resolution_summary, 3),
     ],
 )
 def test_the_book_is_classified_once_and_no_task_holds_a_whole_feed(spark, book_dir, job, feeds):
