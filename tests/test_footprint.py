@@ -41,6 +41,7 @@ def plan_as_run(rows: DataFrame) -> str:
         (worklists.collector_call_list, 3),
         (summaries.resolution_summary, 3),
         (statuses.book_with_cash_notices, 1),
+        (statuses.status_after_cash_notices, 1),
     ],
 )
 def test_the_book_is_classified_once_and_no_task_holds_a_whole_feed(spark, book_dir, job, feeds):
