@@ -195,7 +195,8 @@ def collected_totals(feeds: PaymentFeeds, policy: Policy = STANDARD) -> DataFram
     """The eligible money of both feeds per run and loan."""
     candidates = candidate_payments(feeds.payments, feeds.hybrid_events, policy)
     listed = old_payment_keys(feeds.ots_normal, feeds.ots_hybrid)
-    old_payments = distinct_keys(listed, _list_key(listed))
+    # A broadcast would put the whole lists, and both passes over the ledger, into every task.
+    old_payments = distinct_keys(listed, _list_key(listed)).hint("merge")
     return eligible_totals(candidates, old_payments, loan_states(feeds.prior_report), policy)
 
 

@@ -48,3 +48,18 @@ def test_the_book_is_classified_once_and_no_task_holds_a_whole_feed(spark, book_
     plan = plan_as_run(job(spark, book_dir))
     assert len(re.findall(r"FileScan parquet \[[^\]]*risk_cat#", plan)) == 1
     assert plan.count("SortMergeJoin") == feeds
+
+
+@pytest.fixture
+def ledger_dir(inputs, book_dir) -> str:
+    """The book and a deep loan with two automatic debits, of which one is an old payment."""
+    inputs.add("prior_report", {"contract_id": "CL9", "coll_cat": "G=180+", "opn_dpd": 200})
+    debit = {"contract_id": "CL9", "payment_mode": "NACH", "excess": 5}
+    inputs.add("payments", {**debit, "transaction_id": "T1"}, {**debit, "transaction_id": "T2"}, {})
+    inputs.add("ots_normal", {"transaction_id": "T1"})
+    return inputs.path
+
+
+def test_no_task_of_the_totals_holds_the_whole_old_payment_lists(spark, ledger_dir):
+    plan = plan_as_run(daily.collected_totals(spark, ledger_dir))
+    assert re.findall(r"(\w+Join) .*_table_payment_ref", plan) == ["SortMergeJoin"]
