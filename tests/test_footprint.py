@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from duebook.operators import report
 from duebook.plans.portfolio import summaries, worklists
 from duebook.plans.reporting import daily
 from duebook.plans.steps import output, statuses
+from duebook.sources.tables import read_payment_feeds, read_status_feeds
 from tests.support import RUN, plan_of
 
 
@@ -63,3 +65,10 @@ def ledger_dir(inputs, book_dir) -> str:
 def test_no_task_of_the_totals_holds_the_whole_old_payment_lists(spark, ledger_dir):
     plan = plan_as_run(daily.collected_totals(spark, ledger_dir))
     assert re.findall(r"(\w+Join) .*_table_payment_ref", plan) == ["SortMergeJoin"]
+
+
+def test_a_report_classifies_the_book_once_and_merges_the_old_payment_lists(spark, ledger_dir):
+    feeds = [read(spark, ledger_dir, [RUN]) for read in (read_status_feeds, read_payment_feeds)]
+    plan = plan_as_run(report.daily_report(*feeds))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*risk_cat#", plan)) == 1
+    assert re.findall(r"(\w+Join) .*_table_payment_ref", plan) == ["SortMergeJoin"]
