@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DecimalType, StructField, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType, TimestampNTZType
 
 from duebook.errors import MissingColumnsError
 
@@ -58,6 +58,7 @@ def _suspect_files(
     """The files that give an outlier when outliers are made the defaults of missing columns.
 
     The statistics in a complete file's footer rule outliers out, so executors read no more of it.
+    Spark ignores the statistics of zone-less timestamps, so those columns are read on their own.
     """
     outliers = {field.name: sql for field in schema if (sql := _outlier(field.dataType))}
     probed = [
@@ -69,8 +70,13 @@ def _suspect_files(
     if run_dates is not None and "run_date" in lacks:
         rows = rows.filter(F.col("run_date").try_cast("date").isin(*run_dates) | lacks["run_date"])
     in_files = set(lacks) - _partition_columns(rows)
-    suspect = reduce(or_, [lacks[name] for name in sorted(in_files)], F.lit(False))
-    return rows.filter(suspect).select("_metadata.file_path").distinct()
+    zoneless = {name for name in in_files if isinstance(schema[name].dataType, TimestampNTZType)}
+
+    def lacking_any(names: set[str]) -> DataFrame:
+        suspect = reduce(or_, [lacks[name] for name in sorted(names)], F.lit(False))
+        return rows.filter(suspect).select("_metadata.file_path")
+
+    return lacking_any(in_files - zoneless).union(lacking_any(zoneless)).distinct()
 
 
 def _partition_columns(rows: DataFrame) -> set[str]:

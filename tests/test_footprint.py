@@ -9,6 +9,7 @@ from duebook.operators import report
 from duebook.plans.portfolio import summaries, worklists
 from duebook.plans.reporting import daily
 from duebook.plans.steps import output, statuses
+from duebook.sources import parquet
 from duebook.sources.tables import read_payment_feeds, read_status_feeds
 from tests.support import RUN, plan_of
 
@@ -72,3 +73,11 @@ def test_a_report_classifies_the_book_once_and_merges_the_old_payment_lists(spar
     plan = plan_as_run(report.daily_report(*feeds))
     assert len(re.findall(r"FileScan parquet \[[^\]]*risk_cat#", plan)) == 1
     assert re.findall(r"(\w+Join) .*_table_payment_ref", plan) == ["SortMergeJoin"]
+
+
+def test_a_timestamp_does_not_make_the_column_check_read_every_column(spark, ledger_dir):
+    path = f"{ledger_dir}/payments.parquet"
+    suspects = parquet._suspect_files(spark, path, spark.read.parquet(path).schema, [RUN])
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan_of(suspects))
+    (with_timestamp,) = [columns for columns in scans if "posted_at" in columns]
+    assert "narration" not in with_timestamp
