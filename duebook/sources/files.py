@@ -81,7 +81,9 @@ def scan_workbooks(
     """Read the layout's sheet from every xlsx workbook at a path, folder or glob."""
     files = spark.read.format("binaryFile").load(path)
     named = files.select(F.col("path").alias("file_path"), F.lit("sheet").alias("feed"), "content")
-    decoded = decode_files(named, {"sheet": Feed(("xlsx",), (layout,))}, ["file_path", "feed"])
+    feeds = {"sheet": Feed(("xlsx",), (layout,))}
+    # The scan packs workbooks by size, so small ones share a task and a decoded file.
+    decoded = decode_files(named, feeds, ["file_path", "feed"], files.rdd.getNumPartitions())
     if faulty := decoded.rejected().first():
         raise InputError(f"{faulty.file_path}: {faulty.reason}")
     numbers = [name for name, to in layout.schema.items() if to != "string" or name == "cih_amt"]

@@ -76,17 +76,22 @@ class DecodedFiles:
 
 
 def decode_files(
-    files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str] = UPLOAD_IDENTITY
+    files: DataFrame,
+    feeds: Mapping[str, Feed],
+    identity: Sequence[str] = UPLOAD_IDENTITY,
+    parts: int | None = None,
 ) -> DecodedFiles:
     """Decode the files of the given feeds.
 
     ``files`` needs ``feed``, ``file_path`` and ``content``. The ``identity`` columns, of which
     the first is unique to a file and one is ``feed``, are carried onto everything decoded. Rows
     are stored by feed, so the reader of one feed does not scan the others.
+
+    The work is cut into ``parts``, by default one per input file, and at least one per core.
     """
     wanted = files.filter(F.col("feed").isin(*feeds))
     folders = ["feed"] if len(feeds) > 1 else []
-    records = materialize(_records(wanted, feeds, identity), "decoded", folders)
+    records = materialize(_records(wanted, feeds, identity, parts), "decoded", folders)
     return DecodedFiles(feeds, identity, records)
 
 
@@ -95,7 +100,9 @@ def judge_files(files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[
     return _verdicts(_records(files, feeds, identity), identity)
 
 
-def _records(files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str]) -> DataFrame:
+def _records(
+    files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str], parts: int | None = None
+) -> DataFrame:
     """Decode in one scan. A file that its name turns away goes along without its content."""
     files = require_columns(files, [*identity, "feed", "file_path", "content"])
     feed, suffix = F.col("feed"), file_suffix("file_path")
@@ -108,7 +115,8 @@ def _records(files: DataFrame, feeds: Mapping[str, Feed], identity: Sequence[str
     )
 
     # Decoding costs far more per byte than moving it, so the files are first dealt out evenly.
-    tasks = max(files.sparkSession.sparkContext.defaultParallelism, len(files.inputFiles()))
+    parts = parts or len(files.inputFiles())
+    tasks = max(files.sparkSession.sparkContext.defaultParallelism, parts)
     readable = files.select(
         F.struct(*identity).alias("file"),
         feed,

@@ -248,3 +248,14 @@ def test_control_sheets_stay_as_typed(spark, tmp_path):
     save_csv(tmp_path / "sheet.csv", [["lender_id", "date"], ["007", None], [" NA", "1/2/2024"]])
     entries = files.scan_control_table(spark, str(tmp_path / "sheet.csv"))
     assert values(entries, "lender_id", "date") == [(" NA", "1/2/2024"), ("007", "")]
+
+
+def test_small_workbooks_share_their_tasks_and_decoded_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    loans = sorted(f"CL{number}" for number in range(10 * cores))
+    for loan in loans:
+        content = workbook({"Sheet1": sheet(layouts.BOUNCES, {"contract_id": loan})})
+        (tmp_path / f"{loan}.xlsx").write_bytes(content)
+    bounces = files.scan_workbooks(spark, str(tmp_path), layouts.BOUNCES)
+    assert values(bounces, "contract_id") == loans
+    assert len(bounces.inputFiles()) <= 2 * cores
