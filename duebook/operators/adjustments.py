@@ -13,7 +13,7 @@ from duebook.functions.numbers import to_number
 from duebook.functions.text import equals_ci, normalize_id, says_yes
 from duebook.operators.columns import filter_equals_ci, require_columns, union_feeds
 from duebook.operators.delinquency import RESOLVED, filter_book, resolution_status
-from duebook.operators.joins import drop_listed, merge_lookup, overlay
+from duebook.operators.joins import drop_listed, keep_listed, merge_lookup, overlay
 from duebook.operators.runs import LOAN_KEY, date_array
 from duebook.policy import STANDARD, Policy
 
@@ -136,8 +136,15 @@ def bounces_to_add(bounces: DataFrame, policy: Policy = STANDARD) -> DataFrame:
 
 
 def new_bounces(bounces: DataFrame, prior: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """The marked bounces whose loan is not in that run's book."""
-    return drop_listed(bounces_to_add(bounces, policy), filter_book(prior, policy), LOAN_KEY)
+    """The marked bounces whose loan is not in that run's book.
+
+    The book is first narrowed to the loans that bounced. Its bare keys compress so well that,
+    next to the wide rows of a report, Spark would give them all to very few tasks to sort.
+    """
+    marked = bounces_to_add(bounces, policy)
+    # Each task hashes its share of the distinct bounced loans, and the book streams past unsorted.
+    known = keep_listed(filter_book(prior, policy), marked.hint("shuffle_hash"), LOAN_KEY)
+    return drop_listed(marked, known, LOAN_KEY)
 
 
 def append_bounces(book: DataFrame, bounced: DataFrame) -> DataFrame:

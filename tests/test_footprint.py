@@ -11,7 +11,7 @@ from duebook.plans.reporting import daily
 from duebook.plans.steps import output, statuses
 from duebook.sources import parquet
 from duebook.sources.tables import read_payment_feeds, read_status_feeds
-from tests.support import RUN, plan_of
+from tests.support import RUN, plan_of, values
 
 
 @pytest.fixture
@@ -81,3 +81,13 @@ def test_a_timestamp_does_not_make_the_column_check_read_every_column(spark, led
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan_of(suspects))
     (with_timestamp,) = [columns for columns in scans if "posted_at" in columns]
     assert "narration" not in with_timestamp
+
+
+@pytest.mark.parametrize("job", [output.final_statuses])
+def test_only_the_bounced_loans_of_the_book_meet_the_bounces(spark, inputs, book_dir, job):
+    bounced = ["CL0", "CL0", "CL7", "CL7", None]
+    inputs.add("bounces", *[{"contract_id": loan, "drr_status": "Add in DRR"} for loan in bounced])
+    rows = job(spark, book_dir)
+    assert values(rows, "contract_id") == [None, "CL0", "CL1", "CL2", "CL7", "CL7"]
+    below_the_bounces = plan_as_run(rows).rpartition("LeftAnti")[2]
+    assert re.search(r"ShuffledHashJoin .* LeftSemi", below_the_bounces)
