@@ -83,7 +83,7 @@ def test_a_timestamp_does_not_make_the_column_check_read_every_column(spark, led
     assert "narration" not in with_timestamp
 
 
-@pytest.mark.parametrize("job", [output.final_statuses])
+@pytest.mark.parametrize("job", [output.final_statuses, daily.adjusted_status])
 def test_only_the_bounced_loans_of_the_book_meet_the_bounces(spark, inputs, book_dir, job):
     bounced = ["CL0", "CL0", "CL7", "CL7", None]
     inputs.add("bounces", *[{"contract_id": loan, "drr_status": "Add in DRR"} for loan in bounced])
