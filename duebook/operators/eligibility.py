@@ -183,12 +183,19 @@ def eligible_totals(
     lines = exclude_pre_bounce(exclude_auto_debit(lookup(candidates, states, LOAN_KEY), policy))
     excluded = F.col("exclusion").isNotNull()
     payment = [F.when(excluded, F.col(name)).alias(name) for name in _PAYMENT_KEY]
-    sums = lines.groupBy(*LOAN_KEY, excluded.alias("excluded"), *payment).agg(
-        F.sum(weighted("emi_amount")).alias("emi_collected"),
-        F.sum(weighted("lpp_amount")).alias("lpp_collected"),
+    amounts = lines.select(
+        *LOAN_KEY,
+        excluded.alias("excluded"),
+        *payment,
+        weighted("emi_amount").alias("emi_collected"),
+        weighted("lpp_amount").alias("lpp_collected"),
     )
-    exempt = lookup(sums.filter("excluded"), old_payments, _list_key(old_payments), "left_semi")
-    return combine_totals(sums.filter(~F.col("excluded")), exempt)
+    sums = [F.sum(name).alias(name) for name in TOTAL_COLUMNS]
+    by_payment = amounts.filter("excluded").groupBy(*LOAN_KEY, *_PAYMENT_KEY).agg(*sums)
+    exempt = lookup(by_payment, old_payments, _list_key(old_payments), "left_semi")
+    # The second test drops nothing. Both passes must use the same columns to share one shuffle.
+    counted = amounts.filter(~F.col("excluded") & F.coalesce(*_PAYMENT_KEY).isNull())
+    return combine_totals(counted, exempt)
 
 
 def collected_totals(feeds: PaymentFeeds, policy: Policy = STANDARD) -> DataFrame:

@@ -91,3 +91,11 @@ def test_only_the_bounced_loans_of_the_book_meet_the_bounces(spark, inputs, book
     assert values(rows, "contract_id") == [None, "CL0", "CL1", "CL2", "CL7", "CL7"]
     below_the_bounces = plan_as_run(rows).rpartition("LeftAnti")[2]
     assert re.search(r"ShuffledHashJoin .* LeftSemi", below_the_bounces)
+
+
+def test_payments_that_no_rule_excludes_are_summed_only_once(spark, inputs, ledger_dir):
+    inputs.add("payments", *[{"contract_id": "CL9", "payment_mode": "CASH", "excess": 7}] * 2)
+    totals = daily.collected_totals(spark, ledger_dir)
+    assert ("CL9", 19) in values(totals, "contract_id", "emi_collected")
+    groupings = re.findall(r"keys=\[([^\]]*)\], functions=\[partial_sum", plan_as_run(totals))
+    assert ["payment_ref" in keys for keys in groupings] == [False, True]
